@@ -20,9 +20,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwatch.session import spread
+
 ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format",
                "readOnly", "writeOnly", "deprecated"}
 KEYWORDS = {"type", "required", "properties", "additionalProperties", "enum", "const", "minimum", "maximum",
@@ -40,20 +42,19 @@ def parse_document(text: Column) -> Column:
     """Parse JSON text into a VARIANT, NULL unless it is exactly one JSON value.
 
     ``try_parse_json`` stops after the first value and accepts text after it, so the
-    text is also parsed wrapped in brackets: a single value gives a one-element
-    array, while trailing text or a second value gives an error or a longer array.
+    text is parsed wrapped in brackets: a single value gives an array with an
+    element 0 and no element 1, while a second value either breaks the array or
+    becomes element 1. One parse per row serves both purposes.
     """
-    v = F.try_parse_json(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    single = F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
-    return F.when(single, v)
+    first = F.variant_get(wrapped, "$[0]", "variant")
+    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), first)
 
 
-def kind(v: Column) -> Column:
-    """The variant's JSON type name, or NULL for a missing value."""
-    s = F.schema_of_variant(v)
+def kind_of(s: Column) -> Column:
+    """The JSON type name for a variant type string, NULL for a missing value."""
     return (
-        F.when(v.isNull(), F.lit(None))
+        F.when(s.isNull(), F.lit(None))
         .when(s.startswith("OBJECT"), F.lit("object"))
         .when(s.startswith("ARRAY"), F.lit("array"))
         .when(s == "STRING", F.lit("string"))
@@ -67,8 +68,9 @@ def _num(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
-def is_integer(v: Column) -> Column:
-    s = F.schema_of_variant(v)
+def is_integer(v: Column, s: Column) -> Column:
+    """Whether a number is integral: an integer type, a decimal of scale 0, or a
+    floating value without fraction."""
     d = _num(v)
     return (
         s.isin(*INT_TYPES)
@@ -77,19 +79,15 @@ def is_integer(v: Column) -> Column:
     )
 
 
-def _type_ok(v: Column, name: str) -> Column:
-    k = kind(v)
+def _type_ok(v: Column, s: Column, name: str) -> Column:
+    k = kind_of(s)
     if name == "integer":
-        return (k == "number") & is_integer(v)
+        return (k == "number") & is_integer(v, s)
     if name in ("object", "array", "string", "boolean", "null", "number"):
         return k == name
     raise UnsupportedSchema(f"unknown type {name!r}")
 
 
-def _json_text(v: Column) -> Column:
-    return F.to_json(v)
-
-
 def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
@@ -103,13 +101,20 @@ def _java_pattern(pattern: str) -> str:
 
 
 Rule = tuple[str, Column]
+Value = tuple[Column, Column]
+
+
+def _value(v: Column) -> Value:
+    return v, F.schema_of_variant(v)
 
 
-def compile_rules(schema, v: Column, where: str = "$") -> list[Rule]:
-    """Rules of ``schema`` applied to the variant ``v``: (description, passes) pairs.
+def compile_rules(schema, value: Value, where: str = "$", props: dict[str, Value] | None = None) -> list[Rule]:
+    """Rules of ``schema`` for ``value``, a (variant, type string) pair: a list of
+    (description, passes) pairs.
 
-    ``passes`` is true or false, never NULL, for a present value; rules on a value's
-    properties pass when the property is absent (``required`` tests presence).
+    ``passes`` is never NULL for a present value; rules on a property pass when the
+    property is absent (``required`` tests presence). ``props`` may supply the
+    property values already computed, so they are not extracted again per rule.
     """
     if schema is True or schema == {}:
         return []
@@ -118,8 +123,9 @@ def compile_rules(schema, v: Column, where: str = "$") -> list[Rule]:
     unknown = set(schema) - KEYWORDS - ANNOTATIONS
     if unknown:
         raise UnsupportedSchema(f"unsupported keywords at {where}: {sorted(unknown)}")
+    v, s = value
+    k = kind_of(s)
     rules: list[Rule] = []
-    k = kind(v)
 
     def add(desc: str, ok: Column) -> None:
         rules.append((f"{where}: {desc}", F.coalesce(ok, F.lit(False))))
@@ -131,13 +137,13 @@ def compile_rules(schema, v: Column, where: str = "$") -> list[Rule]:
         types = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
         ok = F.lit(False)
         for t in types:
-            ok = ok | _type_ok(v, t)
+            ok = ok | _type_ok(v, s, t)
         add(f"must be of type {'/'.join(types)}", ok)
     if "enum" in schema:
         texts = [json.dumps(x, separators=(",", ":")) for x in schema["enum"]]
-        add("must be one of the enumerated values", _json_text(v).isin(*texts))
+        add("must be one of the enumerated values", F.to_json(v).isin(*texts))
     if "const" in schema:
-        add("must equal the constant", _json_text(v) == json.dumps(schema["const"], separators=(",", ":")))
+        add("must equal the constant", F.to_json(v) == json.dumps(schema["const"], separators=(",", ":")))
     for key, op, desc in (
         ("minimum", lambda d, b: d >= b, "at least"),
         ("maximum", lambda d, b: d <= b, "at most"),
@@ -156,17 +162,20 @@ def compile_rules(schema, v: Column, where: str = "$") -> list[Rule]:
     if "pattern" in schema:
         add(f"must match {schema['pattern']}",
             when_kind("string", text.rlike(_java_pattern(schema["pattern"]))))
-    props = schema.get("properties", {})
+    declared = schema.get("properties", {})
+    children = {name: (props or {}).get(name) or _value(F.variant_get(v, _path(name), "variant"))
+                for name in set(declared) | set(schema.get("required", []))}
     for name in schema.get("required", []):
-        add(f"requires property {name}", when_kind("object", F.variant_get(v, _path(name), "variant").isNotNull()))
-    for name, sub in props.items():
-        child = F.variant_get(v, _path(name), "variant")
+        add(f"requires property {name}", when_kind("object", children[name][0].isNotNull()))
+    for name, sub in declared.items():
+        child = children[name]
         for desc, ok in compile_rules(sub, child, f"{where}.{name}"):
-            rules.append((desc, F.when((k == "object") & child.isNotNull(), ok).otherwise(F.lit(True))))
+            rules.append((desc, F.when((k == "object") & child[0].isNotNull(), ok).otherwise(F.lit(True))))
     extra = schema.get("additionalProperties", True)
     if extra is not True:
         obj = F.try_variant_get(v, "$", "map<string,variant>")
-        others = F.filter(F.map_keys(obj), lambda key: ~key.isin(*props.keys()) if props else F.lit(True))
+        names = list(declared)
+        others = F.filter(F.map_keys(obj), lambda key: ~key.isin(*names) if names else F.lit(True))
         if extra is False:
             add("allows no other properties", when_kind("object", F.size(others) == 0))
         else:
@@ -182,7 +191,7 @@ def compile_rules(schema, v: Column, where: str = "$") -> list[Rule]:
     if "maxItems" in schema:
         add(f"must have at most {schema['maxItems']} items", when_kind("array", F.size(arr) <= schema["maxItems"]))
     for sub in schema.get("allOf", []):
-        rules.extend(compile_rules(sub, v, where))
+        rules.extend(compile_rules(sub, value, where, props))
     if "anyOf" in schema:
         ok = F.lit(False)
         for sub in schema["anyOf"]:
@@ -201,26 +210,53 @@ def compile_rules(schema, v: Column, where: str = "$") -> list[Rule]:
 def _all_rules(schema, where: str) -> Callable[[Column], Column]:
     def ok(v: Column) -> Column:
         result = F.lit(True)
-        for _, passes in compile_rules(schema, v, where):
+        for _, passes in compile_rules(schema, _value(v), where):
             result = result & passes
         return result
 
     return ok
 
 
-def validate(text: Column, schema: dict) -> tuple[Column, Column]:
-    """``(is_valid, error)`` for a column of JSON text: valid exactly when the text is
-    one well-formed JSON value satisfying every rule. ``error`` names the first
-    failed rule, and is NULL for valid documents; NULL or malformed text is invalid.
-    """
-    v = parse_document(text)
-    rules = compile_rules(schema, v)
-    error = F.when(v.isNull(), F.lit("not a single well-formed JSON document"))
+def _combine(rules: list[Rule], doc: Column) -> tuple[Column, Column]:
+    error = F.when(doc.isNull(), F.lit("not a single well-formed JSON document"))
     for desc, passes in rules:
         error = error.when(~passes, F.lit(desc))
     return error.isNull(), error
 
 
+def validate(text: Column, schema: dict) -> tuple[Column, Column]:
+    """``(is_valid, error)`` columns for JSON text, as plain expressions.
+
+    Valid exactly when the text is one well-formed JSON value satisfying every
+    rule; ``error`` names the first failed rule and is NULL for valid documents.
+    Prefer :func:`validate_frame` on large tables: it parses each document once.
+    """
+    doc = parse_document(text)
+    return _combine(compile_rules(schema, _value(doc)), doc)
+
+
+def validate_frame(df: DataFrame, text_col: str, schema: dict, valid_col: str = "is_valid",
+                   error_col: str = "error") -> DataFrame:
+    """``df`` with ``valid_col`` and ``error_col`` for the JSON text in ``text_col``.
+
+    The document, its type and each top-level property's value and type are
+    computed once, in their own projections, and every rule reads those columns;
+    this keeps the per-row work to one parse however many rules the schema has.
+    """
+    names = list(dict.fromkeys(list(schema.get("properties", {})) + list(schema.get("required", []))))
+    staged = spread(df).withColumn("__doc", parse_document(F.col(text_col)))
+    staged = staged.select(
+        "*",
+        F.schema_of_variant(F.col("__doc")).alias("__doc_t"),
+        *[F.variant_get(F.col("__doc"), _path(n), "variant").alias(f"__p{i}") for i, n in enumerate(names)],
+    )
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"__p{i}")).alias(f"__t{i}") for i in range(len(names))])
+    props = {n: (F.col(f"__p{i}"), F.col(f"__t{i}")) for i, n in enumerate(names)}
+    ok, error = _combine(compile_rules(schema, (F.col("__doc"), F.col("__doc_t")), props=props), F.col("__doc"))
+    helpers = ["__doc", "__doc_t"] + [f"__p{i}" for i in range(len(names))] + [f"__t{i}" for i in range(len(names))]
+    return staged.select("*", ok.alias(valid_col), error.alias(error_col)).drop(*helpers)
+
+
 # The JSON payload every receipt carries: the file's name, record count, size in
 # bytes and MD5 checksum are required; other keys may hold anything.
 RECEIPT_PAYLOAD_SCHEMA = {
@@ -233,3 +269,31 @@ RECEIPT_PAYLOAD_SCHEMA = {
         "checksum_md5": {"type": "string", "pattern": "^[0-9a-f]{32}$"},
     },
 }
+
+
+# Reference SQL for the receipt payload rule in the DuckDB dialect, stated with
+# DuckDB's own JSON functions; the tests compare it with the compiled columns.
+RECEIPT_PAYLOAD_VALID_SQL = """
+WITH p AS (SELECT batch_txn_dtl_sk, batch_txn_json_dtl AS j,
+                  coalesce(json_valid(batch_txn_json_dtl), false) AS ok FROM batch_txn_dtl),
+q AS (SELECT batch_txn_dtl_sk, ok,
+             CASE WHEN ok THEN json_type(j) END AS t,
+             CASE WHEN ok THEN json_type(j, '$.file_name') END AS fn_t,
+             CASE WHEN ok THEN json_extract_string(j, '$.file_name') END AS fn,
+             CASE WHEN ok THEN json_type(j, '$.record_count') END AS rc_t,
+             CASE WHEN ok THEN json_extract(j, '$.record_count') END AS rc,
+             CASE WHEN ok THEN json_type(j, '$.file_size_bytes') END AS fs_t,
+             CASE WHEN ok THEN json_extract(j, '$.file_size_bytes') END AS fs,
+             CASE WHEN ok THEN json_type(j, '$.checksum_md5') END AS ck_t,
+             CASE WHEN ok THEN json_extract_string(j, '$.checksum_md5') END AS ck
+      FROM p)
+SELECT batch_txn_dtl_sk,
+       coalesce(ok AND t = 'OBJECT'
+         AND fn_t = 'VARCHAR' AND length(fn) >= 1
+         AND rc_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(rc AS DOUBLE) = floor(CAST(rc AS DOUBLE))
+             AND CAST(rc AS DOUBLE) >= 0
+         AND fs_t IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(fs AS DOUBLE) = floor(CAST(fs AS DOUBLE))
+             AND CAST(fs AS DOUBLE) >= 0
+         AND ck_t = 'VARCHAR' AND regexp_full_match(ck, '[0-9a-f]{32}'), false) AS is_valid
+FROM q
+"""

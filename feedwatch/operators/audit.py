@@ -269,3 +269,115 @@ def feed_status_report(
             F.coalesce(F.col("is_delayed"), F.lit(False)).alias("is_delayed"),
         )
     )
+
+
+# Reference SQL for the reports above, in the DuckDB dialect over views named
+# after the tables; the tests compare it with the Spark plans. Placeholders:
+# {open} batch status, {active} feed status, {flag} check flag.
+
+DUPLICATE_RECEIPTS_SQL = """
+SELECT batch_txn_sk, batch_config_dtl_sk, min(batch_config_sk) AS batch_config_sk, count(*) AS receipt_rows,
+       count(DISTINCT batch_txn_dtl_sk) AS distinct_receipts
+FROM batch_txn_dtl WHERE batch_config_dtl_sk IS NOT NULL
+GROUP BY batch_txn_sk, batch_config_dtl_sk HAVING count(*) > 1
+"""
+UNEXPECTED_RECEIPTS_SQL = """
+SELECT DISTINCT ON (batch_txn_dtl_sk) batch_txn_dtl_sk, batch_txn_sk, batch_config_sk, batch_config_dtl_sk
+FROM batch_txn_dtl r
+WHERE NOT EXISTS (SELECT 1 FROM batch_config_dtl m WHERE m.batch_config_sk = r.batch_config_sk
+                  AND m.batch_config_dtl_sk = r.batch_config_dtl_sk)
+"""
+FILE_COUNT_MISMATCH_SQL = """
+WITH s AS (SELECT batch_txn_sk, min(batch_config_sk) AS batch_config_sk, max(batch_txn_recv_file_cnt) AS stored_count
+           FROM batch_txn WHERE batch_txn_sk IS NOT NULL GROUP BY batch_txn_sk),
+c AS (SELECT r.batch_txn_sk, count(DISTINCT r.batch_config_dtl_sk) AS n FROM batch_txn_dtl r
+      WHERE EXISTS (SELECT 1 FROM batch_config_dtl m WHERE m.batch_config_sk = r.batch_config_sk
+                    AND m.batch_config_dtl_sk = r.batch_config_dtl_sk)
+      GROUP BY r.batch_txn_sk)
+SELECT s.batch_txn_sk, s.batch_config_sk, s.stored_count, coalesce(c.n, 0) AS received_count
+FROM s LEFT JOIN c ON s.batch_txn_sk = c.batch_txn_sk
+WHERE s.stored_count IS NULL OR s.stored_count <> coalesce(c.n, 0)
+"""
+FEEDS_WITHOUT_MANIFEST_SQL = """
+SELECT bc.batch_config_sk, bc.batch_config_nm,
+       EXISTS (SELECT 1 FROM batch_txn b WHERE b.batch_config_sk = bc.batch_config_sk
+               AND b.batch_txn_sts_sk = {open}) AS has_open_batch
+FROM batch_config bc
+WHERE NOT EXISTS (SELECT 1 FROM batch_config_dtl m WHERE m.batch_config_sk = bc.batch_config_sk)
+"""
+ORPHAN_BATCHES_SQL = """
+SELECT batch_config_sk, count(*) AS batch_rows, count(*) FILTER (WHERE batch_txn_sts_sk = {open}) AS open_rows
+FROM batch_txn b
+WHERE NOT EXISTS (SELECT 1 FROM batch_config bc WHERE bc.batch_config_sk = b.batch_config_sk)
+GROUP BY batch_config_sk
+"""
+NEVER_LOADED_FEEDS_SQL = """
+SELECT batch_config_sk, batch_config_nm FROM batch_config bc
+WHERE batch_config_sts_sk = {active} AND batch_config_excp_chk_ind = '{flag}'
+AND NOT EXISTS (SELECT 1 FROM batch_txn b WHERE b.batch_config_sk = bc.batch_config_sk)
+"""
+UNKNOWN_CODES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS INTEGER) AS code,
+    count(*) AS row_count FROM {table}
+    WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT look_up_typ_val_sk FROM look_up_typ_val)
+    GROUP BY {column}"""
+    for table, column in CODE_COLUMNS
+)
+DUPLICATE_MANIFEST_ENTRIES_SQL = """
+SELECT batch_config_sk, batch_config_dtl_src_file_nm, count(*) AS entries,
+       count(DISTINCT batch_config_dtl_sk) AS key_count
+FROM batch_config_dtl WHERE batch_config_dtl_src_file_nm IS NOT NULL
+GROUP BY batch_config_sk, batch_config_dtl_src_file_nm HAVING count(*) > 1
+"""
+STALE_OPEN_BATCHES_SQL = """
+WITH k AS (SELECT batch_config_sk, batch_txn_sk, max(batch_txn_wndw_end_dt) AS wndw_end,
+                  bool_or(batch_txn_sts_sk = {open}) AS is_open
+           FROM batch_txn WHERE batch_txn_sk IS NOT NULL GROUP BY batch_config_sk, batch_txn_sk)
+SELECT a.batch_config_sk, a.batch_txn_sk, a.wndw_end,
+       (SELECT count(*) FROM k b WHERE b.batch_config_sk = a.batch_config_sk AND b.batch_txn_sk > a.batch_txn_sk)
+           AS newer_batches
+FROM k a WHERE a.is_open AND a.batch_txn_sk < (SELECT max(batch_txn_sk) FROM k c
+                                               WHERE c.batch_config_sk = a.batch_config_sk)
+"""
+BATCH_STATUS_COUNTS_SQL = """
+SELECT b.batch_txn_sts_sk, (SELECT max(v.look_up_typ_val) FROM look_up_typ_val v
+                            WHERE v.look_up_typ_val_sk = b.batch_txn_sts_sk) AS status_name,
+       count(*) AS batch_rows, count(DISTINCT batch_txn_sk) AS distinct_batches
+FROM batch_txn b GROUP BY b.batch_txn_sts_sk
+"""
+LATE_RECEIPTS_SQL = """
+WITH d AS (SELECT batch_txn_sk, max(batch_txn_wndw_end_dt + batch_txn_max_wait_hours * INTERVAL 1 HOUR) AS deadline
+           FROM batch_txn WHERE batch_txn_sk IS NOT NULL GROUP BY batch_txn_sk HAVING deadline IS NOT NULL)
+SELECT r.batch_config_sk, count(DISTINCT r.batch_txn_dtl_sk) AS late_receipts,
+       max(epoch_us(r.crt_dttm) - epoch_us(d.deadline)) / 3600000000.0 AS max_hours_late
+FROM batch_txn_dtl r JOIN d ON r.batch_txn_sk = d.batch_txn_sk
+WHERE r.crt_dttm > d.deadline GROUP BY r.batch_config_sk
+"""
+WAIT_HOURS_SQL = """
+WITH e AS (SELECT batch_txn_sk, max(batch_txn_wndw_end_dt) AS wndw_end FROM batch_txn
+           WHERE batch_txn_sk IS NOT NULL GROUP BY batch_txn_sk)
+SELECT r.batch_config_sk, count(*) AS receipts,
+       quantile_disc((epoch_us(r.crt_dttm) - epoch_us(e.wndw_end)) / 3600000000.0, 0.5) AS p50_hours,
+       quantile_disc((epoch_us(r.crt_dttm) - epoch_us(e.wndw_end)) / 3600000000.0, 0.95) AS p95_hours
+FROM batch_txn_dtl r JOIN e ON r.batch_txn_sk = e.batch_txn_sk GROUP BY r.batch_config_sk
+"""
+
+# The next two build on the delay check's reference SQL.
+DELAY_ALERT_RECIPIENTS_SQL = L.LATEST_MONITORED_CTES + """
+SELECT DISTINCT batch_config_sk, lower(trim(piece)) AS address
+FROM (SELECT batch_config_sk, unnest(string_split(batch_config_alert_email_list, ';')) AS piece
+      FROM lm WHERE sla < {as_of} - {grace_days} * INTERVAL 1 DAY)
+WHERE lower(trim(piece)) <> ''
+"""
+FEED_STATUS_REPORT_SQL = C.OPEN_CHECK_CTES.rstrip() + ", " + L.LATEST_MONITORED_CTES.strip()[len("WITH "):] + """
+SELECT bc.batch_config_sk,
+       (SELECT max(b.batch_txn_sk) FROM batch_txn b WHERE b.batch_config_sk = bc.batch_config_sk)
+           AS latest_batch_txn_sk,
+       (SELECT count(DISTINCT b.batch_txn_sk) FROM batch_txn b WHERE b.batch_config_sk = bc.batch_config_sk
+        AND b.batch_txn_sts_sk = {open}) AS open_batches,
+       coalesce((SELECT s.missing_count FROM summary s WHERE s.batch_config_sk = bc.batch_config_sk), 0)
+           AS missing_count,
+       EXISTS (SELECT 1 FROM lm WHERE lm.batch_config_sk = bc.batch_config_sk
+               AND lm.sla < {as_of} - {grace_days} * INTERVAL 1 DAY) AS is_delayed
+FROM batch_config bc
+"""

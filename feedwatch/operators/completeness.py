@@ -277,3 +277,98 @@ def open_batch_status_per_batch(
         .withColumn("file_rcvd", F.col("receipt_rows") > 0)
         .select(BATCH, FEED, ENTRY, NAME, "receipt_rows", "file_rcvd")
     )
+
+
+# Reference SQL for the results above, written in the DuckDB dialect over views
+# named after the tables. Each states the result directly, the way the database
+# query of a single-machine monitor would, and the tests compare it with the Spark
+# plan. Placeholders: {open} is the open batch status code.
+
+OPEN_BATCHES_SQL = """
+SELECT batch_txn_sk, batch_config_sk, batch_txn_wndw_end_dt
+FROM batch_txn WHERE batch_txn_sts_sk = {open}
+"""
+
+OPEN_CHECK_CTES = """
+WITH ob AS (SELECT batch_txn_sk, batch_config_sk FROM batch_txn WHERE batch_txn_sts_sk = {open}),
+om AS (SELECT batch_config_dtl_sk, batch_config_sk, batch_config_dtl_src_file_nm FROM batch_config_dtl
+       WHERE batch_config_sk IN (SELECT batch_config_sk FROM ob)),
+orc AS (SELECT batch_txn_dtl_sk, batch_config_dtl_sk, batch_txn_sk, batch_config_sk FROM batch_txn_dtl
+        WHERE batch_txn_sk IN (SELECT batch_txn_sk FROM ob)),
+recon AS (SELECT m.batch_config_sk, m.batch_config_dtl_sk, m.batch_config_dtl_src_file_nm,
+                 r.batch_txn_dtl_sk, r.batch_txn_sk
+          FROM om m LEFT JOIN orc r
+          ON m.batch_config_sk = r.batch_config_sk AND m.batch_config_dtl_sk = r.batch_config_dtl_sk),
+status AS (SELECT bt.batch_txn_sk, m.batch_config_sk, bt.batch_txn_sts_sk, bt.batch_txn_data_extract_dt,
+                  bt.batch_txn_wndw_bgn_dt, bt.batch_txn_wndw_end_dt, bt.batch_txn_expct_file_cnt,
+                  bt.batch_txn_recv_file_cnt, m.batch_config_dtl_sk, m.batch_config_dtl_src_file_nm,
+                  bc.batch_config_nm, bc.batch_config_trgt_app, bc.batch_config_trgt_obj_nm,
+                  bc.batch_config_trgt_scrpt, m.batch_txn_dtl_sk IS NOT NULL AS file_rcvd
+           FROM recon m
+           LEFT JOIN batch_txn bt ON m.batch_txn_sk = bt.batch_txn_sk
+           LEFT JOIN batch_config bc ON m.batch_config_sk = bc.batch_config_sk),
+summary AS (SELECT batch_config_sk, count(*) FILTER (WHERE NOT file_rcvd) AS missing_count,
+                   coalesce(list(batch_config_dtl_src_file_nm ORDER BY batch_config_dtl_sk NULLS FIRST,
+                                 batch_config_dtl_src_file_nm NULLS FIRST) FILTER (WHERE NOT file_rcvd),
+                            []::VARCHAR[]) AS missing_files
+            FROM status GROUP BY batch_config_sk),
+newest AS (SELECT batch_config_sk, max(batch_txn_sk) AS k FROM status GROUP BY batch_config_sk),
+header AS (SELECT n.batch_config_sk,
+                  (SELECT max(s.batch_txn_data_extract_dt) FROM status s
+                   WHERE s.batch_config_sk = n.batch_config_sk AND s.batch_txn_sk = n.k) AS extract_dt,
+                  bc.batch_config_nm, bc.batch_config_trgt_scrpt, bc.batch_config_trgt_app
+           FROM newest n LEFT JOIN batch_config bc ON n.batch_config_sk = bc.batch_config_sk)
+"""
+
+OPEN_RECEIPTS_SQL = OPEN_CHECK_CTES + "SELECT * FROM orc"
+OPEN_MANIFEST_SQL = OPEN_CHECK_CTES + "SELECT * FROM om"
+RECONCILE_MANIFEST_SQL = OPEN_CHECK_CTES + "SELECT * FROM recon"
+FILE_RECEIVED_SQL = OPEN_CHECK_CTES + """
+SELECT batch_config_sk, batch_config_dtl_sk, batch_txn_dtl_sk, batch_txn_dtl_sk IS NOT NULL AS file_rcvd FROM recon
+"""
+ATTACH_BATCH_SQL = OPEN_CHECK_CTES + """
+SELECT r.batch_config_sk, r.batch_config_dtl_sk, r.batch_txn_dtl_sk, bt.batch_txn_sk, bt.batch_txn_sts_sk,
+       bt.batch_txn_data_extract_dt, bt.batch_txn_wndw_end_dt
+FROM recon r LEFT JOIN batch_txn bt ON r.batch_txn_sk = bt.batch_txn_sk
+"""
+ATTACH_FEED_SQL = OPEN_CHECK_CTES + """
+SELECT r.batch_config_sk, r.batch_config_dtl_sk, r.batch_txn_dtl_sk, bc.batch_config_nm, bc.batch_config_trgt_app,
+       bc.batch_config_trgt_obj_nm, bc.batch_config_trgt_scrpt
+FROM recon r LEFT JOIN batch_config bc ON r.batch_config_sk = bc.batch_config_sk
+"""
+OPEN_BATCH_STATUS_SQL = OPEN_CHECK_CTES + "SELECT * FROM status"
+MISSING_FILES_SQL = OPEN_CHECK_CTES + """
+SELECT batch_config_sk, batch_config_dtl_sk, batch_config_dtl_src_file_nm FROM om m
+WHERE NOT EXISTS (SELECT 1 FROM orc r WHERE r.batch_config_sk = m.batch_config_sk
+                  AND r.batch_config_dtl_sk = m.batch_config_dtl_sk)
+"""
+MISSING_SUMMARY_SQL = OPEN_CHECK_CTES + "SELECT * FROM summary"
+FEED_HEADER_SQL = OPEN_CHECK_CTES + "SELECT * FROM header"
+GROUP_BY_FEED_SQL = OPEN_CHECK_CTES + """
+SELECT batch_config_sk,
+       list({'batch_config_dtl_sk': batch_config_dtl_sk, 'batch_config_dtl_src_file_nm': batch_config_dtl_src_file_nm,
+             'batch_txn_sk': batch_txn_sk, 'file_rcvd': file_rcvd}
+            ORDER BY batch_config_dtl_sk NULLS FIRST, batch_config_dtl_src_file_nm NULLS FIRST,
+                     batch_txn_sk NULLS FIRST, file_rcvd NULLS FIRST) AS status_rows,
+       count(*) AS row_count
+FROM status GROUP BY batch_config_sk
+"""
+OPEN_BATCH_STATUS_PER_BATCH_SQL = """
+WITH ok AS (SELECT DISTINCT batch_txn_sk, batch_config_sk FROM batch_txn
+            WHERE batch_txn_sts_sk = {open} AND batch_txn_sk IS NOT NULL)
+SELECT *, receipt_rows > 0 AS file_rcvd FROM (
+  SELECT ok.batch_txn_sk, ok.batch_config_sk, m.batch_config_dtl_sk, m.batch_config_dtl_src_file_nm,
+         (SELECT count(*) FROM batch_txn_dtl d WHERE d.batch_txn_sk = ok.batch_txn_sk
+          AND d.batch_config_sk = ok.batch_config_sk AND d.batch_config_dtl_sk = m.batch_config_dtl_sk) AS receipt_rows
+  FROM ok JOIN batch_config_dtl m ON m.batch_config_sk = ok.batch_config_sk)
+"""
+OPEN_PAST_WINDOW_SQL = """
+WITH ob AS (SELECT batch_txn_sk, batch_config_sk FROM batch_txn
+            WHERE batch_txn_sts_sk = {open} AND batch_txn_wndw_end_dt < {as_of})
+SELECT m.batch_config_sk,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM batch_txn_dtl r
+           WHERE r.batch_txn_sk IN (SELECT batch_txn_sk FROM ob)
+           AND r.batch_config_sk = m.batch_config_sk AND r.batch_config_dtl_sk = m.batch_config_dtl_sk)) AS missing_count
+FROM batch_config_dtl m WHERE m.batch_config_sk IN (SELECT batch_config_sk FROM ob)
+GROUP BY m.batch_config_sk
+"""

@@ -171,3 +171,49 @@ def delayed_batches(
     """
     rows = latest_monitored(feeds, batches, codes).filter(F.col("sla") < cutoff(as_of, grace_days))
     return rows.select(*FEED_COLUMNS, "batch_txn_data_extract_dt", "sla")
+
+
+# Reference SQL for the results above, in the DuckDB dialect over views named
+# after the tables; the tests compare it with the Spark plan. Placeholders:
+# {active} feed status, {flag} check flag, {as_of} run time literal, {grace_days}.
+
+SLA_DEADLINE_SQL = """
+SELECT batch_txn_sk, batch_config_sk, batch_txn_wndw_end_dt + batch_txn_max_wait_hours * INTERVAL 1 HOUR AS sla
+FROM batch_txn
+"""
+OVERDUE_BATCHES_SQL = """
+SELECT * FROM (""" + SLA_DEADLINE_SQL + """) WHERE sla < {as_of} - {grace_days} * INTERVAL 1 DAY
+"""
+RANK_BATCHES_SQL = """
+SELECT batch_txn_sk, batch_config_sk,
+       CAST(rank() OVER (PARTITION BY batch_config_sk ORDER BY batch_txn_sk DESC NULLS FIRST) AS INTEGER) AS batch_rank
+FROM batch_txn
+"""
+LATEST_BATCH_SQL = """
+SELECT batch_txn_sk, batch_config_sk, batch_txn_wndw_end_dt, batch_txn_max_wait_hours, batch_txn_data_extract_dt
+FROM (SELECT *, rank() OVER (PARTITION BY batch_config_sk ORDER BY batch_txn_sk DESC NULLS FIRST) AS r
+      FROM batch_txn) WHERE r = 1
+"""
+MONITORED_FEEDS_SQL = """
+SELECT batch_config_sk, batch_config_nm, batch_config_trgt_app, batch_config_trgt_obj_nm, batch_config_trgt_scrpt,
+       batch_config_alert_email_list
+FROM batch_config WHERE batch_config_sts_sk = {active} AND batch_config_excp_chk_ind = '{flag}'
+"""
+LATEST_MONITORED_CTES = """
+WITH latest AS (SELECT *, batch_txn_wndw_end_dt + batch_txn_max_wait_hours * INTERVAL 1 HOUR AS sla
+                FROM (SELECT *, rank() OVER (PARTITION BY batch_config_sk ORDER BY batch_txn_sk DESC NULLS FIRST) AS r
+                      FROM batch_txn) WHERE r = 1),
+lm AS (SELECT bc.batch_config_sk, l.batch_txn_sk, bc.batch_config_nm, bc.batch_config_trgt_app,
+              bc.batch_config_trgt_obj_nm, bc.batch_config_trgt_scrpt, bc.batch_config_alert_email_list,
+              l.batch_txn_data_extract_dt, l.sla
+       FROM latest l JOIN batch_config bc ON l.batch_config_sk = bc.batch_config_sk
+       WHERE bc.batch_config_sts_sk = {active} AND bc.batch_config_excp_chk_ind = '{flag}')
+"""
+LATEST_MONITORED_SQL = LATEST_MONITORED_CTES + """
+SELECT batch_config_sk, batch_txn_sk, batch_config_nm, batch_txn_data_extract_dt, sla FROM lm
+"""
+DELAYED_BATCHES_SQL = LATEST_MONITORED_CTES + """
+SELECT batch_config_sk, batch_config_nm, batch_config_trgt_app, batch_config_trgt_obj_nm, batch_config_trgt_scrpt,
+       batch_config_alert_email_list, batch_txn_data_extract_dt, sla
+FROM lm WHERE sla < {as_of} - {grace_days} * INTERVAL 1 DAY
+"""

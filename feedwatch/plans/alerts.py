@@ -15,9 +15,12 @@ from feedwatch.functions.envelope import business_envelope, envelope_json, rando
 from feedwatch.functions.text import delay_message, format_timestamp, open_message
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
+from feedwatch.operators.completeness import OPEN_CHECK_CTES
+from feedwatch.operators.lateness import LATEST_MONITORED_CTES
 from feedwatch.schemas import ENVELOPE_FIELDS
 from feedwatch.session import as_of_text
 from feedwatch.sources.tables import MonitorTables
+from feedwatch.sqltext import name_list, text_or_none, ts_text
 
 ALERT_COLUMNS = ("alert_kind", "batch_config_sk", "message", "feed_name", "application", "extract_text")
 
@@ -145,3 +148,56 @@ def run_alerts(
         return alerts.select("alert_kind", "batch_config_sk", "message", body.alias("body"), "alert_id")
     body = envelope_json(alert_envelope_column(as_of, random_id()))
     return alerts.select("alert_kind", "batch_config_sk", "message", body.alias("body"))
+
+
+# Reference SQL for the alert texts, in the DuckDB dialect; the tests compare it
+# with the plans above. It builds on the open-batch reference SQL.
+
+_OPEN_MESSAGE = (
+    "'Feed ' || s.batch_config_sk || ' has an open batch waiting for ' || s.missing_count || ' file(s) ' || "
+    + name_list("s.missing_files")
+    + " || ' (extract time ' || "
+    + ts_text("h.extract_dt")
+    + " || '); workflow ' || "
+    + text_or_none("h.batch_config_trgt_scrpt")
+    + " || ' on ' || "
+    + text_or_none("h.batch_config_trgt_app")
+    + " || ' has not started.'"
+)
+_DELAY_MESSAGE = (
+    "'Feed ' || batch_config_sk || ' last loaded extract ' || "
+    + ts_text("batch_txn_data_extract_dt")
+    + " || ' and its next files were due by ' || "
+    + ts_text("sla")
+    + " || '; workflow ' || "
+    + text_or_none("batch_config_trgt_scrpt")
+    + " || ' on ' || "
+    + text_or_none("batch_config_trgt_app")
+    + " || ' has not started.'"
+)
+
+OPEN_MESSAGE_SQL = OPEN_CHECK_CTES + f"""
+SELECT s.batch_config_sk, {_OPEN_MESSAGE} AS message
+FROM summary s JOIN header h ON s.batch_config_sk = h.batch_config_sk
+"""
+FORMAT_NAME_LIST_SQL = OPEN_CHECK_CTES + f"""
+SELECT s.batch_config_sk, {name_list("s.missing_files")} AS missing_list FROM summary s
+"""
+DELAY_MESSAGE_SQL = LATEST_MONITORED_CTES + f"""
+SELECT batch_config_sk, {_DELAY_MESSAGE} AS message
+FROM lm WHERE sla < {{as_of}} - {{grace_days}} * INTERVAL 1 DAY
+"""
+UNION_ALERTS_SQL = (
+    OPEN_CHECK_CTES.rstrip()
+    + ", "
+    + LATEST_MONITORED_CTES.strip()[len("WITH "):]
+    + f"""
+SELECT 'open' AS alert_kind, s.batch_config_sk, {_OPEN_MESSAGE} AS message
+FROM summary s JOIN header h ON s.batch_config_sk = h.batch_config_sk
+UNION ALL
+SELECT 'delayed', batch_config_sk, {_DELAY_MESSAGE} FROM lm
+WHERE sla < {{as_of}} - {{grace_days}} * INTERVAL 1 DAY
+"""
+)
+FORMAT_TIMESTAMP_SQL = f"SELECT batch_txn_sk, {ts_text('batch_txn_data_extract_dt')} AS extract_text FROM batch_txn"
+EVENT_TIME_SQL = "SELECT tick_sk, strftime(tick_ts, '%Y-%m-%d %H:%M:%S') AS event_time FROM monitor_ticks"

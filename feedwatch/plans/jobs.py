@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedwatch.codes import DEFAULT_CODES, DEFAULT_FIFO_QUEUES, DEFAULT_GRACE_DAYS, DEFAULT_QUEUE
 from feedwatch.functions import text as TX
 from feedwatch.functions.envelope import envelope_json, random_id
-from feedwatch.functions.jsonschema import RECEIPT_PAYLOAD_SCHEMA, validate
+from feedwatch.functions.jsonschema import RECEIPT_PAYLOAD_SCHEMA, RECEIPT_PAYLOAD_VALID_SQL, validate_frame
 from feedwatch.operators import audit as A
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
@@ -32,6 +32,7 @@ from feedwatch.sources.tables import (
     stage_snapshot,
     stream_path,
     table_row_counts,
+    TABLE_ROW_COUNTS_SQL,
 )
 from feedwatch.streaming import monitor as S
 
@@ -370,9 +371,8 @@ def exception_alerts(spark, root, as_of=None):
 
 def validate_json(spark, root):
     """Whether each receipt's JSON payload satisfies the payload schema."""
-    receipts = read_table(spark, root, "batch_txn_dtl")
-    ok, _ = validate(F.col("batch_txn_json_dtl"), RECEIPT_PAYLOAD_SCHEMA)
-    return receipts.select("batch_txn_dtl_sk", ok.alias("is_valid"))
+    receipts = read_table(spark, root, "batch_txn_dtl").select("batch_txn_dtl_sk", "batch_txn_json_dtl")
+    return validate_frame(receipts, "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA).select("batch_txn_dtl_sk", "is_valid")
 
 
 def validate_receipt_payloads(spark, root, validated_path=None, quarantine_path=None):
@@ -382,9 +382,8 @@ def validate_receipt_payloads(spark, root, validated_path=None, quarantine_path=
     one of them; the returned rows are read back from the two tables.
     """
     receipts = read_table(spark, root, "batch_txn_dtl")
-    ok, error = validate(F.col("batch_txn_json_dtl"), RECEIPT_PAYLOAD_SCHEMA)
     checked_path = new_run_folder(spark, "validation")
-    receipts.select("*", ok.alias("is_valid"), error.alias("error")).write.partitionBy("is_valid").parquet(
+    validate_frame(receipts, "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA).write.partitionBy("is_valid").parquet(
         checked_path
     )
     checked = spark.read.parquet(checked_path)
@@ -545,3 +544,53 @@ def open_status_stream(spark, root, received_path=None, checkpoint_location=None
     )
     q.awaitTermination()
     return S.open_status_results(spark, t, received_path)
+
+
+# Reference SQL of each job whose result SQL can state, in the DuckDB dialect with
+# the tables as views under their own names; fill it with feedwatch.sqltext.fill_sql.
+REFERENCE_SQL = {
+    "open_batches": C.OPEN_BATCHES_SQL,
+    "open_receipts": C.OPEN_RECEIPTS_SQL,
+    "open_manifest": C.OPEN_MANIFEST_SQL,
+    "reconcile_manifest": C.RECONCILE_MANIFEST_SQL,
+    "file_received": C.FILE_RECEIVED_SQL,
+    "attach_batch": C.ATTACH_BATCH_SQL,
+    "attach_feed": C.ATTACH_FEED_SQL,
+    "open_batch_status": C.OPEN_BATCH_STATUS_SQL,
+    "open_batch_status_per_batch": C.OPEN_BATCH_STATUS_PER_BATCH_SQL,
+    "open_batch_alerts_past_window": C.OPEN_PAST_WINDOW_SQL,
+    "missing_files": C.MISSING_FILES_SQL,
+    "missing_summary": C.MISSING_SUMMARY_SQL,
+    "feed_header": C.FEED_HEADER_SQL,
+    "group_by_feed": C.GROUP_BY_FEED_SQL,
+    "sla_deadline": L.SLA_DEADLINE_SQL,
+    "overdue_batches": L.OVERDUE_BATCHES_SQL,
+    "rank_batches": L.RANK_BATCHES_SQL,
+    "latest_batch": L.LATEST_BATCH_SQL,
+    "monitored_feeds": L.MONITORED_FEEDS_SQL,
+    "latest_monitored": L.LATEST_MONITORED_SQL,
+    "delayed_batches": L.DELAYED_BATCHES_SQL,
+    "format_timestamp": AL.FORMAT_TIMESTAMP_SQL,
+    "event_time": AL.EVENT_TIME_SQL,
+    "format_name_list": AL.FORMAT_NAME_LIST_SQL,
+    "open_message": AL.OPEN_MESSAGE_SQL,
+    "delay_message": AL.DELAY_MESSAGE_SQL,
+    "union_alerts": AL.UNION_ALERTS_SQL,
+    "load_monitor_tables": TABLE_ROW_COUNTS_SQL,
+    "validate_json": RECEIPT_PAYLOAD_VALID_SQL,
+    "duplicate_receipts": A.DUPLICATE_RECEIPTS_SQL,
+    "unexpected_receipts": A.UNEXPECTED_RECEIPTS_SQL,
+    "file_count_mismatch": A.FILE_COUNT_MISMATCH_SQL,
+    "feeds_without_manifest": A.FEEDS_WITHOUT_MANIFEST_SQL,
+    "orphan_batches": A.ORPHAN_BATCHES_SQL,
+    "never_loaded_feeds": A.NEVER_LOADED_FEEDS_SQL,
+    "unknown_codes": A.UNKNOWN_CODES_SQL,
+    "duplicate_manifest_entries": A.DUPLICATE_MANIFEST_ENTRIES_SQL,
+    "stale_open_batches": A.STALE_OPEN_BATCHES_SQL,
+    "batch_status_counts": A.BATCH_STATUS_COUNTS_SQL,
+    "late_receipts": A.LATE_RECEIPTS_SQL,
+    "delay_alert_recipients": A.DELAY_ALERT_RECIPIENTS_SQL,
+    "feed_status_report": A.FEED_STATUS_REPORT_SQL,
+    "alert_counts_by_tick": TK.ALERT_COUNTS_BY_TICK_SQL,
+    "delay_alert_changes": TK.DELAY_ALERT_CHANGES_SQL,
+}

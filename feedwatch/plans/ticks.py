@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from feedwatch.codes import DEFAULT_CODES, DEFAULT_GRACE_DAYS, MonitorCodes
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
+from feedwatch.operators.lateness import LATEST_MONITORED_CTES
 from feedwatch.session import as_of_text
 from feedwatch.sources.tables import MonitorTables
 
@@ -103,3 +104,34 @@ def delay_alert_changes(
     return first.join(_ticks_frame(spark, times), "idx", "inner").select(
         "tick_ts", L.FEED, F.lit("new").alias("change")
     )
+
+
+# Reference SQL in the DuckDB dialect: the runs at each tick evaluated one by one,
+# with no shortcut, for the tests to compare with the plans above.
+
+_TICK_CTES = (
+    LATEST_MONITORED_CTES.rstrip()
+    + """,
+t AS (SELECT DISTINCT tick_ts FROM monitor_ticks WHERE tick_ts IS NOT NULL),
+delayed AS (SELECT t.tick_ts, lm.batch_config_sk FROM t JOIN lm
+            ON lm.sla < t.tick_ts - {grace_days} * INTERVAL 1 DAY)
+"""
+)
+ALERT_COUNTS_BY_TICK_SQL = _TICK_CTES + """
+SELECT t.tick_ts,
+       (SELECT count(DISTINCT m.batch_config_sk) FROM batch_config_dtl m
+        WHERE m.batch_config_sk IN (SELECT batch_config_sk FROM batch_txn WHERE batch_txn_sts_sk = {open}))
+           AS open_alerts,
+       (SELECT count(*) FROM delayed d WHERE d.tick_ts = t.tick_ts) AS delayed_alerts
+FROM t
+"""
+DELAY_ALERT_CHANGES_SQL = _TICK_CTES + """,
+ordered AS (SELECT tick_ts, lag(tick_ts) OVER (ORDER BY tick_ts) AS prev_ts FROM t),
+sets AS (SELECT DISTINCT tick_ts, batch_config_sk FROM delayed)
+SELECT o.tick_ts, s.batch_config_sk, 'new' AS change FROM ordered o JOIN sets s ON s.tick_ts = o.tick_ts
+WHERE o.prev_ts IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sets p WHERE p.tick_ts = o.prev_ts AND p.batch_config_sk = s.batch_config_sk)
+UNION ALL
+SELECT o.tick_ts, p.batch_config_sk, 'cleared' FROM ordered o JOIN sets p ON p.tick_ts = o.prev_ts
+WHERE NOT EXISTS (SELECT 1 FROM sets s WHERE s.tick_ts = o.tick_ts AND s.batch_config_sk = p.batch_config_sk)
+"""

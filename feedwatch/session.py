@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings that suit the monitor's plans: adaptive execution re-plans joins by
@@ -96,3 +96,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread evenly over the cluster's cores when its scan yields fewer
+    partitions than there are cores, for CPU-heavy per-row work. Large inputs
+    already have enough partitions and are returned as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -120,3 +120,9 @@ def table_row_counts(tables: MonitorTables) -> DataFrame:
 
 def with_tables(tables: MonitorTables, **changes: DataFrame) -> MonitorTables:
     return replace(tables, **changes)
+
+
+# Reference SQL for the row counts of the control tables, in the DuckDB dialect.
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in schemas.CONTROL_TABLES
+)
