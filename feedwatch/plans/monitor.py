@@ -39,8 +39,9 @@ def outbox_rows(tables: MonitorTables, as_of, grace_days: int = DEFAULT_GRACE_DA
 def store_run(spark: SparkSession, tables: MonitorTables, outbox_path: str, as_of,
               grace_days: int = DEFAULT_GRACE_DAYS, codes: MonitorCodes = DEFAULT_CODES) -> DataFrame:
     """Write a run's alerts to the outbox (replacing that run) and return the stored rows."""
-    write_outbox(outbox_rows(tables, as_of, grace_days, codes), outbox_path, as_of_text(as_of))
-    return read_outbox(spark, outbox_path, as_of_text(as_of)).select(*OUTBOX_COLUMNS)
+    rows = outbox_rows(tables, as_of, grace_days, codes)
+    write_outbox(rows, outbox_path, as_of_text(as_of))
+    return read_outbox(spark, outbox_path, as_of_text(as_of), rows.schema).select(*OUTBOX_COLUMNS)
 
 
 @dataclass

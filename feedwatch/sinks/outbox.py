@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RUN_PART = "run"
 
@@ -36,9 +37,13 @@ def write_outbox(alerts: DataFrame, path: str, run) -> None:
     write_partition(alerts, path, RUN_PART, run_key(run))
 
 
-def read_outbox(spark: SparkSession, path: str, run=None) -> DataFrame:
-    """The stored outbox rows, of one run or of all."""
-    df = spark.read.parquet(path)
+def read_outbox(spark: SparkSession, path: str, run=None, schema: T.StructType | None = None) -> DataFrame:
+    """The stored outbox rows, of one run or of all. With the rows' ``schema`` an
+    outbox that holds no rows yet reads as empty."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(RUN_PART, T.StringType())]))
+    df = reader.parquet(path)
     if run is not None:
         df = df.filter(F.col(RUN_PART) == run_key(run))
     return df
