@@ -383,10 +383,9 @@ def validate_receipt_payloads(spark, root, validated_path=None, quarantine_path=
     """
     receipts = read_table(spark, root, "batch_txn_dtl")
     checked_path = new_run_folder(spark, "validation")
-    validate_frame(receipts, "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA).write.partitionBy("is_valid").parquet(
-        checked_path
-    )
-    checked = spark.read.parquet(checked_path)
+    checked = validate_frame(receipts, "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA)
+    checked.write.partitionBy("is_valid").parquet(checked_path)
+    checked = spark.read.schema(checked.schema).parquet(checked_path)
     validated_path = validated_path or new_run_folder(spark, "validated")
     quarantine_path = quarantine_path or new_run_folder(spark, "quarantine")
     checked.filter(F.col("is_valid")).drop("error").write.mode("error").parquet(validated_path)
