@@ -172,11 +172,22 @@ def missing_files(manifest: DataFrame, receipts: DataFrame, open_rows: DataFrame
     return entries.join(got, [FEED, ENTRY], "left_anti")
 
 
+def entry_receipts(receipts: DataFrame) -> DataFrame:
+    """Per (feed, manifest key) carried by a receipt: ``newest_batch``, the highest
+    batch key among those receipts. Partial aggregation combines a busy entry's
+    receipts before the shuffle."""
+    return (
+        receipts.filter(F.col(ENTRY).isNotNull())
+        .groupBy(FEED, ENTRY)
+        .agg(F.max(BATCH).alias("newest_batch"), F.lit(True).alias("received"))
+    )
+
+
 def entry_status(manifest: DataFrame, receipts: DataFrame, open_rows: DataFrame) -> DataFrame:
-    """One row per manifest entry of an open feed with ``received``, without
-    expanding the entry by its receipts."""
+    """One row per manifest entry of an open feed with ``received`` and the newest
+    batch key that delivered it, without expanding the entry by its receipts."""
     entries = open_manifest(manifest, open_rows).select(FEED, ENTRY, NAME)
-    got = received_entries(open_receipts(receipts, open_rows)).withColumn("received", F.lit(True))
+    got = entry_receipts(open_receipts(receipts, open_rows))
     return entries.join(got, [FEED, ENTRY], "left").withColumn(
         "received", F.coalesce(F.col("received"), F.lit(False))
     )
@@ -185,7 +196,8 @@ def entry_status(manifest: DataFrame, receipts: DataFrame, open_rows: DataFrame)
 def missing_summary(manifest: DataFrame, receipts: DataFrame, open_rows: DataFrame) -> DataFrame:
     """Per open feed with a manifest: ``missing_count`` and ``missing_files``, the
     missing entries' names ordered by manifest key (NULL first), then name (NULL
-    first). Feeds with nothing missing get 0 and an empty list.
+    first). Feeds with nothing missing get 0 and an empty list. ``newest_batch`` is
+    the highest batch key among receipts that matched one of the feed's entries.
 
     Each feed's list is collected from its missing entries only, so its size is
     bounded by the manifest.
@@ -198,6 +210,25 @@ def missing_summary(manifest: DataFrame, receipts: DataFrame, open_rows: DataFra
             F.sort_array(F.collect_list(F.when(missing, F.struct(F.col(ENTRY).alias("k"), F.col(NAME).alias("n"))))),
             lambda s: s["n"],
         ).alias("missing_files"),
+        F.max("newest_batch").alias("newest_batch"),
+    )
+
+
+def header_from_summary(summary: DataFrame, batches: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Feed header values for :func:`missing_summary` rows: ``extract_dt``, the
+    greatest extract time over the batch rows of the feed's newest matched batch key
+    (NULL without a match), and the feed's name, workflow and target application."""
+    b = batches.select(F.col(BATCH).alias("newest_batch"), "batch_txn_data_extract_dt")
+    extract = (
+        summary.select(FEED, "newest_batch")
+        .filter(F.col("newest_batch").isNotNull())
+        .join(b, "newest_batch", "inner")
+        .groupBy(FEED)
+        .agg(F.max("batch_txn_data_extract_dt").alias("extract_dt"))
+    )
+    return (
+        summary.join(extract, FEED, "left")
+        .join(feeds.select(FEED, "batch_config_nm", "batch_config_trgt_scrpt", "batch_config_trgt_app"), FEED, "left")
     )
 
 
@@ -215,18 +246,9 @@ def feed_header(
     one of the feed's open manifest entries; its extract time is the greatest over
     that key's batch rows, NULL when there is no match or no value.
     """
-    entries = open_manifest(manifest, open_rows).select(FEED, ENTRY)
-    matched = open_receipts(receipts, open_rows).join(entries.distinct(), [FEED, ENTRY], "left_semi")
-    newest = matched.groupBy(FEED).agg(F.max(BATCH).alias("_newest"))
-    b = batches.select(F.col(BATCH).alias("_newest"), "batch_txn_data_extract_dt")
-    extract = newest.join(b, "_newest", "inner").groupBy(FEED).agg(
-        F.max("batch_txn_data_extract_dt").alias("extract_dt")
-    )
-    return (
-        entries.select(FEED)
-        .distinct()
-        .join(extract, FEED, "left")
-        .join(feeds.select(FEED, "batch_config_nm", "batch_config_trgt_scrpt", "batch_config_trgt_app"), FEED, "left")
+    summary = missing_summary(manifest, receipts, open_rows)
+    return header_from_summary(summary, batches, feeds).select(
+        FEED, "extract_dt", "batch_config_nm", "batch_config_trgt_scrpt", "batch_config_trgt_app"
     )
 
 

@@ -149,7 +149,9 @@ def missing_files(spark, root):
 def missing_summary(spark, root):
     """Per open feed, the number and names of missing files."""
     t = _tables(spark, root)
-    return C.missing_summary(t.batch_config_dtl, t.batch_txn_dtl, _open(t))
+    return C.missing_summary(t.batch_config_dtl, t.batch_txn_dtl, _open(t)).select(
+        "batch_config_sk", "missing_count", "missing_files"
+    )
 
 
 def feed_header(spark, root):

@@ -7,6 +7,7 @@ so a file with other columns or types fails the job rather than being coerced.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +91,19 @@ def stage_snapshot(spark: SparkSession, tables: MonitorTables, prune: bool = Tru
     the lineage to the source.
     """
     folder = new_run_folder(spark, "snapshots")
-    staged = {}
-    for name, df in tables.items():
+
+    def stage(item):
+        name, df = item
         if prune:
             df = df.select(*schemas.MONITOR_COLUMNS[name])
         path = f"{folder}/{name}"
         df.write.mode("error").parquet(path)
-        staged[name] = spark.read.schema(df.schema).parquet(path)
+        return name, spark.read.schema(df.schema).parquet(path)
+
+    # The four writes are independent jobs; submitting them together lets the
+    # scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(tables.items())) as pool:
+        staged = dict(pool.map(stage, tables.items()))
     return MonitorTables(**staged)
 
 
