@@ -18,7 +18,7 @@ from feedwatch.operators import lateness as L
 from feedwatch.operators.completeness import OPEN_CHECK_CTES
 from feedwatch.operators.lateness import LATEST_MONITORED_CTES
 from feedwatch.schemas import ENVELOPE_FIELDS
-from feedwatch.session import as_of_text
+from feedwatch.session import as_of_literal, as_of_text_column
 from feedwatch.sources.tables import MonitorTables
 from feedwatch.sqltext import name_list, text_or_none, ts_text
 
@@ -53,7 +53,12 @@ def delayed_alert_rows(
 ) -> DataFrame:
     """One row per delayed latest batch row with the delayed-batch sentence."""
     rows = L.delayed_batches(tables.batch_config, tables.batch_txn, as_of, grace_days, codes)
+    return _delayed_alert_select(rows)
+
+
+def _delayed_alert_select(rows: DataFrame, *extra: Column) -> DataFrame:
     return rows.select(
+        *extra,
         F.lit(KIND_DELAYED).alias("alert_kind"),
         L.FEED,
         "sla",
@@ -102,9 +107,7 @@ def union_alerts(
 def with_alert_id(alerts: DataFrame, as_of) -> DataFrame:
     """Alerts with ``alert_id``, a function of (kind, sentence, run time) only, so
     identical alerts of a run share it and a rerun reproduces it."""
-    return alerts.withColumn(
-        "alert_id", stable_id(F.col("alert_kind"), F.col("message"), F.lit(as_of_text(as_of)))
-    )
+    return alerts.withColumn("alert_id", stable_id(F.col("alert_kind"), F.col("message"), as_of_text_column(as_of)))
 
 
 def alert_envelope(
@@ -147,6 +150,30 @@ def run_alerts(
     return alerts.select("alert_kind", "batch_config_sk", "message", body.alias("body"))
 
 
+def alerts_at_times(
+    tables: MonitorTables,
+    times,
+    grace_days: int = DEFAULT_GRACE_DAYS,
+    codes: MonitorCodes = DEFAULT_CODES,
+) -> DataFrame:
+    """The alerts of runs at several times in one plan: one row per alert per run
+    time (``run_ts``), with its stable id and JSON body.
+
+    Open-batch alerts do not depend on the run time, so they are computed once and
+    repeated for each time; a delayed latest row is repeated for each time it is
+    overdue at. The result is the union of the single runs at those times.
+    """
+    arr = F.array(*[as_of_literal(t) for t in times])
+    grace = F.make_dt_interval(F.lit(int(grace_days)))
+    opened = open_alert_rows(tables, codes).select(F.explode(arr).alias("run_ts"), *ALERT_COLUMNS)
+    latest = L.latest_monitored(tables.batch_config, tables.batch_txn, codes)
+    due = F.explode(F.filter(arr, lambda t: F.col("sla") < t - grace)).alias("run_ts")
+    delayed = _delayed_alert_select(latest, due).select("run_ts", *ALERT_COLUMNS)
+    alerts = with_alert_id(opened.unionByName(delayed), F.col("run_ts"))
+    body = envelope_json(alert_envelope_column(F.col("run_ts"), F.col("alert_id")))
+    return alerts.select("run_ts", "alert_kind", "batch_config_sk", "message", "alert_id", body.alias("body"))
+
+
 # Reference SQL for the alert texts, in the DuckDB dialect; the tests compare it
 # with the plans above. It builds on the open-batch reference SQL.
 

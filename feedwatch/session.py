@@ -37,11 +37,21 @@ def as_of_text(as_of: datetime | str) -> str:
     return text
 
 
-def as_of_literal(as_of: datetime | str) -> Column:
-    """A ``TIMESTAMP_NTZ`` literal for the run time, folded into the plan as a constant."""
+def as_of_literal(as_of) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal for the run time, folded into the plan as a constant.
+    A column (one run time per row) is passed through."""
+    if isinstance(as_of, Column):
+        return as_of
     return F.expr(f"TIMESTAMP_NTZ '{as_of_text(as_of)}'")
 
 
+def as_of_text_column(as_of) -> Column:
+    """The run time as text, for a literal run time or a column of them."""
+    if isinstance(as_of, Column):
+        return as_of.cast("timestamp_ntz").cast("string")
+    return F.lit(as_of_text(as_of))
+
+
 def now_utc() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 

@@ -32,6 +32,23 @@ def write_partition(df: DataFrame, path: str, part_col: str, part_value: str, fm
     )
 
 
+def run_key_column(run_ts) -> "F.Column":
+    """:func:`run_key` of a column of run times."""
+    return F.translate(run_ts.cast("timestamp_ntz").cast("string"), " :", "T-")
+
+
+def write_runs(alerts: DataFrame, path: str, run_col: str = "run_ts") -> None:
+    """Store the alerts of several runs at once, each under its run's partition,
+    replacing earlier copies of those runs only."""
+    (
+        alerts.withColumn(RUN_PART, run_key_column(F.col(run_col)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RUN_PART)
+        .parquet(path)
+    )
+
+
 def write_outbox(alerts: DataFrame, path: str, run) -> None:
     """Store a run's alerts in the outbox, replacing any earlier copy of that run."""
     write_partition(alerts, path, RUN_PART, run_key(run))

@@ -2,9 +2,9 @@
 
 * :func:`start_monitor_stream` is driven by a stream of ticks, not by arrivals:
   lateness is the absence of data, so a feed that sends nothing must still be
-  found. Each micro-batch re-reads the control tables and runs the monitor at each
-  of its tick times; a tick's alerts replace that tick's outbox partition, so a
-  replayed micro-batch adds nothing.
+  found. Each micro-batch re-reads the control tables and evaluates the monitor at
+  all of its tick times in one plan; each tick's alerts replace that tick's outbox
+  partition, so a replayed micro-batch adds nothing.
 * :func:`start_exception_stream` forwards control-system exception messages as
   they arrive, each event once. Copies of an event are dropped by a streaming
   de-duplication whose state is bounded by a watermark on arrival time.
@@ -29,9 +29,9 @@ from feedwatch.codes import CONTROL_TARGET, DEFAULT_CODES, DEFAULT_GRACE_DAYS, M
 from feedwatch.operators import completeness as C
 from feedwatch.plans.exceptions import exception_envelope
 from feedwatch.functions.envelope import envelope_json
-from feedwatch.plans.monitor import outbox_rows
+from feedwatch.plans.alerts import alerts_at_times
 from feedwatch.session import as_of_text, path_exists
-from feedwatch.sinks.outbox import RUN_PART, run_key, write_partition
+from feedwatch.sinks.outbox import RUN_PART, run_key, write_partition, write_runs
 from feedwatch.sources.tables import MonitorTables
 
 TableLoader = Callable[[], MonitorTables]
@@ -68,10 +68,9 @@ def start_monitor_stream(
         if not times:
             return
         tables = load_tables()
-        for t in times:
-            rows = outbox_rows(tables, t, grace_days, codes)
-            write_partition(rows, outbox_path, RUN_PART, run_key(as_of_text(t)))
-            if on_tick is not None:
+        write_runs(alerts_at_times(tables, times, grace_days, codes), outbox_path)
+        if on_tick is not None:
+            for t in times:
                 stored = spark.read.parquet(outbox_path).filter(F.col(RUN_PART) == run_key(as_of_text(t)))
                 on_tick(as_of_text(t), stored)
 
