@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedwatch.codes import DEFAULT_CODES, MonitorCodes
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
+from feedwatch.session import as_of_literal
 
 FEED = "batch_config_sk"
 BATCH = "batch_txn_sk"
@@ -184,9 +185,14 @@ def batch_status_counts(batches: DataFrame, lookup_values: DataFrame) -> DataFra
 
 
 def hours_between(start: str, end: str):
-    """Fractional hours from ``start`` to ``end``, exact to the microsecond."""
-    micros = F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
-    return micros / F.lit(3_600_000_000.0)
+    """Fractional hours from ``start`` to ``end``, exact to the microsecond. The
+    difference of two wall-clock values is taken without any time zone, so a
+    daylight-saving change in the session zone does not shift it."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3_600_000_000.0)
+
+
+def _col(c):
+    return F.col(c) if isinstance(c, str) else c
 
 
 def late_receipts(batches: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -381,3 +387,78 @@ SELECT bc.batch_config_sk,
                AND lm.sla < {as_of} - {grace_days} * INTERVAL 1 DAY) AS is_delayed
 FROM batch_config bc
 """
+
+
+def open_batch_age(
+    manifest: DataFrame, receipts: DataFrame, batches: DataFrame, as_of, codes: MonitorCodes = DEFAULT_CODES
+) -> DataFrame:
+    """Per open batch: how many hours have passed since its window ended at the run
+    time, and how many of its feed's expected files this batch itself still lacks,
+    to rank the oldest gaps first.
+
+    The missing count comes from reconciling each open batch alone, so a file that
+    only another open batch delivered still counts as missing here.
+    """
+    per_batch = C.open_batch_status_per_batch(manifest, receipts, batches, codes)
+    missing = per_batch.groupBy(BATCH).agg(F.count_if(~F.col("file_rcvd")).alias("missing_files"))
+    open_keys = (
+        C.open_batches(batches, codes)
+        .filter(F.col(BATCH).isNotNull())
+        .groupBy(FEED, BATCH)
+        .agg(F.max("batch_txn_wndw_end_dt").alias("wndw_end"))
+    )
+    return (
+        open_keys.join(missing, BATCH, "left")
+        .select(
+            FEED,
+            BATCH,
+            "wndw_end",
+            hours_between("wndw_end", as_of_literal(as_of)).alias("hours_open"),
+            F.coalesce(F.col("missing_files"), F.lit(0)).cast("bigint").alias("missing_files"),
+        )
+    )
+
+
+def receipt_lateness_by_week(batches: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per feed and week of arrival (weeks start on Monday): receipts whose batch has a
+    deadline, how many of them arrived after it, and the late share, to spot feeds
+    drifting towards delay."""
+    deadlines = (
+        L.sla_deadline(batches.filter(F.col(BATCH).isNotNull()))
+        .filter(F.col("sla").isNotNull())
+        .groupBy(BATCH)
+        .agg(F.max("sla").alias("deadline"))
+    )
+    rows = receipts.select(BATCH, FEED, "crt_dttm").join(deadlines, BATCH, "inner")
+    return (
+        rows.groupBy(FEED, F.trunc(F.to_date("crt_dttm"), "week").cast("timestamp_ntz").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.count_if(F.col("crt_dttm") > F.col("deadline")).alias("late_receipts"),
+        )
+        .withColumn("late_share", F.col("late_receipts") / F.col("receipts"))
+    )
+
+
+OPEN_BATCH_AGE_SQL = """
+WITH ok AS (SELECT batch_config_sk, batch_txn_sk, max(batch_txn_wndw_end_dt) AS wndw_end FROM batch_txn
+            WHERE batch_txn_sts_sk = {open} AND batch_txn_sk IS NOT NULL GROUP BY batch_config_sk, batch_txn_sk),
+pairs AS (SELECT DISTINCT batch_txn_sk, batch_config_sk FROM ok)
+SELECT ok.batch_config_sk, ok.batch_txn_sk, ok.wndw_end,
+       (epoch_us({as_of}) - epoch_us(ok.wndw_end)) / 3600000000.0 AS hours_open,
+       (SELECT count(*) FROM pairs p JOIN batch_config_dtl m ON m.batch_config_sk = p.batch_config_sk
+        WHERE p.batch_txn_sk = ok.batch_txn_sk
+          AND NOT EXISTS (SELECT 1 FROM batch_txn_dtl d WHERE d.batch_txn_sk = p.batch_txn_sk
+                          AND d.batch_config_sk = p.batch_config_sk
+                          AND d.batch_config_dtl_sk = m.batch_config_dtl_sk)) AS missing_files
+FROM ok
+"""
+RECEIPT_LATENESS_BY_WEEK_SQL = """
+WITH d AS (SELECT batch_txn_sk, max(batch_txn_wndw_end_dt + batch_txn_max_wait_hours * INTERVAL 1 HOUR) AS deadline
+           FROM batch_txn WHERE batch_txn_sk IS NOT NULL GROUP BY batch_txn_sk HAVING deadline IS NOT NULL)
+SELECT r.batch_config_sk, CAST(date_trunc('week', r.crt_dttm) AS TIMESTAMP) AS week_start, count(*) AS receipts,
+       count(*) FILTER (WHERE r.crt_dttm > d.deadline) AS late_receipts,
+       count(*) FILTER (WHERE r.crt_dttm > d.deadline) / count(*) AS late_share
+FROM batch_txn_dtl r JOIN d ON r.batch_txn_sk = d.batch_txn_sk
+GROUP BY r.batch_config_sk, week_start
+"""

@@ -486,6 +486,17 @@ def open_batch_alerts_past_window(spark, root, as_of=None):
     return C.missing_summary(t.batch_config_dtl, t.batch_txn_dtl, o).select("batch_config_sk", "missing_count")
 
 
+def open_batch_age(spark, root, as_of=None):
+    """Per open batch, hours since its window ended and the files it still lacks."""
+    t = _tables(spark, root)
+    return A.open_batch_age(t.batch_config_dtl, t.batch_txn_dtl, t.batch_txn, _as_of(spark, root, as_of))
+
+
+def receipt_lateness_by_week(spark, root):
+    """Per feed and week of arrival, receipts, late receipts and the late share."""
+    return A.receipt_lateness_by_week(read_table(spark, root, "batch_txn"), read_table(spark, root, "batch_txn_dtl"))
+
+
 # Ticks -----------------------------------------------------------------------------
 
 
@@ -592,6 +603,8 @@ REFERENCE_SQL = {
     "late_receipts": A.LATE_RECEIPTS_SQL,
     "delay_alert_recipients": A.DELAY_ALERT_RECIPIENTS_SQL,
     "feed_status_report": A.FEED_STATUS_REPORT_SQL,
+    "open_batch_age": A.OPEN_BATCH_AGE_SQL,
+    "receipt_lateness_by_week": A.RECEIPT_LATENESS_BY_WEEK_SQL,
     "alert_counts_by_tick": TK.ALERT_COUNTS_BY_TICK_SQL,
     "delay_alert_changes": TK.DELAY_ALERT_CHANGES_SQL,
 }

@@ -76,3 +76,14 @@ def test_report_columns(spark):
     assert jobs.file_count_mismatch(spark, root).columns == ["batch_txn_sk", "batch_config_sk", "stored_count",
                                                             "received_count"]
     assert A.CODE_COLUMNS[0] == ("batch_config", "batch_config_sts_sk")
+
+
+def test_hours_ignore_session_zone(spark):
+    from feedwatch.operators.audit import hours_between
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 01:00:00' AS a, TIMESTAMP_NTZ'2024-03-10 05:30:00' AS b")
+        assert df.select(hours_between("a", "b")).first()[0] == 4.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
