@@ -81,7 +81,3 @@ def business_envelope(
 def envelope_json(env: Column) -> Column:
     """Compact UTF-8 JSON of an envelope; NULL fields are written as null, not dropped."""
     return F.to_json(env, {"ignoreNullFields": "false"})
-
-
-def envelope_columns() -> list[str]:
-    return list(ENVELOPE_FIELDS)

@@ -68,10 +68,10 @@ def _num(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
-def is_integer(v: Column, s: Column) -> Column:
-    """Whether a number is integral: an integer type, a decimal of scale 0, or a
-    floating value without fraction."""
-    d = _num(v)
+def is_integer(s: Column, d: Column) -> Column:
+    """Whether a number is integral, from its variant type string ``s`` and its value
+    as a double ``d``: an integer type, a decimal of scale 0, or a floating value
+    without fraction."""
     return (
         s.isin(*INT_TYPES)
         | (s.startswith("DECIMAL") & s.endswith(",0)"))
@@ -79,12 +79,24 @@ def is_integer(v: Column, s: Column) -> Column:
     )
 
 
-def _type_ok(v: Column, s: Column, name: str) -> Column:
-    k = kind_of(s)
+class Value:
+    """A JSON value under test: the variant and the derived columns rules read. Any
+    derived column not given is computed from the variant."""
+
+    def __init__(self, v: Column, s: Column | None = None, k: Column | None = None,
+                 d: Column | None = None, x: Column | None = None):
+        self.v = v
+        self.s = s if s is not None else F.schema_of_variant(v)
+        self.k = k if k is not None else kind_of(self.s)
+        self.d = d if d is not None else _num(v)
+        self.x = x if x is not None else F.try_variant_get(v, "$", "string")
+
+
+def _type_ok(value: Value, name: str) -> Column:
     if name == "integer":
-        return (k == "number") & is_integer(v, s)
+        return (value.k == "number") & is_integer(value.s, value.d)
     if name in ("object", "array", "string", "boolean", "null", "number"):
-        return k == name
+        return value.k == name
     raise UnsupportedSchema(f"unknown type {name!r}")
 
 
@@ -101,11 +113,10 @@ def _java_pattern(pattern: str) -> str:
 
 
 Rule = tuple[str, Column]
-Value = tuple[Column, Column]
 
 
 def _value(v: Column) -> Value:
-    return v, F.schema_of_variant(v)
+    return Value(v)
 
 
 def compile_rules(schema, value: Value, where: str = "$", props: dict[str, Value] | None = None) -> list[Rule]:
@@ -123,8 +134,7 @@ def compile_rules(schema, value: Value, where: str = "$", props: dict[str, Value
     unknown = set(schema) - KEYWORDS - ANNOTATIONS
     if unknown:
         raise UnsupportedSchema(f"unsupported keywords at {where}: {sorted(unknown)}")
-    v, s = value
-    k = kind_of(s)
+    v, k = value.v, value.k
     rules: list[Rule] = []
 
     def add(desc: str, ok: Column) -> None:
@@ -137,7 +147,7 @@ def compile_rules(schema, value: Value, where: str = "$", props: dict[str, Value
         types = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
         ok = F.lit(False)
         for t in types:
-            ok = ok | _type_ok(v, s, t)
+            ok = ok | _type_ok(value, t)
         add(f"must be of type {'/'.join(types)}", ok)
     if "enum" in schema:
         texts = [json.dumps(x, separators=(",", ":")) for x in schema["enum"]]
@@ -151,8 +161,8 @@ def compile_rules(schema, value: Value, where: str = "$", props: dict[str, Value
         ("exclusiveMaximum", lambda d, b: d < b, "less than"),
     ):
         if key in schema:
-            add(f"must be {desc} {schema[key]}", when_kind("number", op(_num(v), F.lit(float(schema[key])))))
-    text = F.try_variant_get(v, "$", "string")
+            add(f"must be {desc} {schema[key]}", when_kind("number", op(value.d, F.lit(float(schema[key])))))
+    text = value.x
     if "minLength" in schema:
         add(f"must have at least {schema['minLength']} characters",
             when_kind("string", F.char_length(text) >= schema["minLength"]))
@@ -166,11 +176,11 @@ def compile_rules(schema, value: Value, where: str = "$", props: dict[str, Value
     children = {name: (props or {}).get(name) or _value(F.variant_get(v, _path(name), "variant"))
                 for name in set(declared) | set(schema.get("required", []))}
     for name in schema.get("required", []):
-        add(f"requires property {name}", when_kind("object", children[name][0].isNotNull()))
+        add(f"requires property {name}", when_kind("object", children[name].v.isNotNull()))
     for name, sub in declared.items():
         child = children[name]
         for desc, ok in compile_rules(sub, child, f"{where}.{name}"):
-            rules.append((desc, F.when((k == "object") & child[0].isNotNull(), ok).otherwise(F.lit(True))))
+            rules.append((desc, F.when((k == "object") & child.v.isNotNull(), ok).otherwise(F.lit(True))))
     extra = schema.get("additionalProperties", True)
     if extra is not True:
         obj = F.try_variant_get(v, "$", "map<string,variant>")
@@ -250,10 +260,24 @@ def validate_frame(df: DataFrame, text_col: str, schema: dict, valid_col: str =
         F.schema_of_variant(F.col("__doc")).alias("__doc_t"),
         *[F.variant_get(F.col("__doc"), _path(n), "variant").alias(f"__p{i}") for i, n in enumerate(names)],
     )
-    staged = staged.select("*", *[F.schema_of_variant(F.col(f"__p{i}")).alias(f"__t{i}") for i in range(len(names))])
-    props = {n: (F.col(f"__p{i}"), F.col(f"__t{i}")) for i, n in enumerate(names)}
-    ok, error = _combine(compile_rules(schema, (F.col("__doc"), F.col("__doc_t")), props=props), F.col("__doc"))
-    helpers = ["__doc", "__doc_t"] + [f"__p{i}" for i in range(len(names))] + [f"__t{i}" for i in range(len(names))]
+    staged = staged.select(
+        "*",
+        kind_of(F.col("__doc_t")).alias("__doc_k"),
+        *[F.schema_of_variant(F.col(f"__p{i}")).alias(f"__t{i}") for i in range(len(names))],
+        *[_num(F.col(f"__p{i}")).alias(f"__d{i}") for i in range(len(names))],
+        *[F.try_variant_get(F.col(f"__p{i}"), "$", "string").alias(f"__x{i}") for i in range(len(names))],
+    )
+    staged = staged.select("*", *[kind_of(F.col(f"__t{i}")).alias(f"__k{i}") for i in range(len(names))])
+    props = {
+        n: Value(F.col(f"__p{i}"), F.col(f"__t{i}"), F.col(f"__k{i}"), F.col(f"__d{i}"), F.col(f"__x{i}"))
+        for i, n in enumerate(names)
+    }
+    doc = Value(F.col("__doc"), F.col("__doc_t"), F.col("__doc_k"), F.lit(None).cast("double"),
+                F.lit(None).cast("string"))
+    ok, error = _combine(compile_rules(schema, doc, props=props), F.col("__doc"))
+    helpers = ["__doc", "__doc_t", "__doc_k"] + [
+        f"__{p}{i}" for p in "ptdxk" for i in range(len(names))
+    ]
     return staged.select("*", ok.alias(valid_col), error.alias(error_col)).drop(*helpers)
 
 

@@ -23,7 +23,7 @@ from feedwatch.plans import alerts as AL
 from feedwatch.plans import exceptions as EX
 from feedwatch.plans import monitor as MON
 from feedwatch.plans import ticks as TK
-from feedwatch.session import new_run_folder, resolve_as_of
+from feedwatch.session import new_run_folder, path_exists, resolve_as_of
 from feedwatch.sinks import delivery as D
 from feedwatch.sources.tables import (
     MonitorTables,
@@ -31,6 +31,7 @@ from feedwatch.sources.tables import (
     read_table,
     stage_snapshot,
     stream_path,
+    table_path,
     table_row_counts,
     TABLE_ROW_COUNTS_SQL,
 )
@@ -44,10 +45,7 @@ def _tables(spark: SparkSession, root: str) -> MonitorTables:
 def _as_of(spark: SparkSession, root: str, as_of):
     if as_of is not None or spark.conf.get("feedwatch.asOf", None):
         return resolve_as_of(spark, None, as_of)
-    try:
-        ticks = read_table(spark, root, "monitor_ticks")
-    except Exception:
-        ticks = None
+    ticks = read_table(spark, root, "monitor_ticks") if path_exists(spark, table_path(root, "monitor_ticks")) else None
     return resolve_as_of(spark, ticks, None)
 
 

@@ -113,6 +113,8 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than there are cores, for CPU-heavy per-row work. Large inputs
     already have enough partitions and are returned as they are, without a shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -113,6 +113,10 @@ class SpoolSender:
     a folder, standing in for a queue in development and tests."""
 
     def __init__(self, folder: str):
+        if folder.startswith("file:"):
+            folder = folder[len("file:"):]
+        if "://" in folder:
+            raise ValueError(f"the spool sender writes to a local folder, not {folder}")
         os.makedirs(folder, exist_ok=True)
         self._file = open(os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
 

@@ -8,7 +8,7 @@ so a file with other columns or types fails the job rather than being coerced.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,9 +125,6 @@ def table_row_counts(tables: MonitorTables) -> DataFrame:
     return out
 
 
-def with_tables(tables: MonitorTables, **changes: DataFrame) -> MonitorTables:
-    return replace(tables, **changes)
-
 
 # Reference SQL for the row counts of the control tables, in the DuckDB dialect.
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
