@@ -302,9 +302,9 @@ def open_batch_status_per_batch(
 
 
 # Reference SQL for the results above, written in the DuckDB dialect over views
-# named after the tables. Each states the result directly, the way the database
-# query of a single-machine monitor would, and the tests compare it with the Spark
-# plan. Placeholders: {open} is the open batch status code.
+# named after the tables. Each states the result directly as one SQL query, and the
+# tests compare it with the Spark plan. Placeholders: {open} is the open batch
+# status code.
 
 OPEN_BATCHES_SQL = """
 SELECT batch_txn_sk, batch_config_sk, batch_txn_wndw_end_dt

@@ -9,6 +9,9 @@ The order of the steps is what makes a run safe to repeat:
    the delivery statuses are stored in the same job;
 4. failed deliveries are read from the stored statuses, and the run fails if any
    exist. A run without alerts sends nothing.
+
+Exception messages for the control system take the same path in
+:func:`forward_exceptions`.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_CODES, DEFAULT_FIFO_QUEUES, DEFAULT_GRACE_DAYS, DEFAULT_QUEUE, MonitorCodes
 from feedwatch.plans.alerts import run_alerts
+from feedwatch.plans.exceptions import exception_alerts
 from feedwatch.session import as_of_literal, as_of_text, new_run_folder
 from feedwatch.sinks.delivery import DeliveryFailed, Sender, failed_deliveries, publish_alerts, route_messages
 from feedwatch.sinks.outbox import read_outbox, write_outbox
@@ -75,11 +79,58 @@ def run_monitor(
     count = stored.count()
     if count == 0:
         return RunResult(stored, None, None, 0, 0)
+    results = deliver(spark, stored, sender_factory, new_run_folder(spark, "deliveries"), queue, fifo_queues)
+    failures = failed_deliveries(results)
+    failure_count = failures.count()
+    if failure_count and raise_on_failure:
+        raise DeliveryFailed(f"{failure_count} of {count} alert messages were not delivered")
+    return RunResult(stored, results, failures, count, failure_count)
+
+
+def deliver(
+    spark: SparkSession,
+    stored: DataFrame,
+    sender_factory: Callable[[], Sender],
+    results_path: str,
+    queue: str = DEFAULT_QUEUE,
+    fifo_queues=DEFAULT_FIFO_QUEUES,
+) -> DataFrame:
+    """Send stored outbox rows (``body`` and ``alert_id``) and store a delivery row per
+    message at ``results_path``; returns the stored deliveries."""
     routed = route_messages(stored.select("body", F.col("alert_id").alias("message_id")), queue, fifo_queues,
                             stable_ids=True)
-    results = publish_alerts(spark, routed, sender_factory, new_run_folder(spark, "deliveries"))
+    return publish_alerts(spark, routed, sender_factory, results_path)
+
+
+def forward_exceptions(
+    spark: SparkSession,
+    events: DataFrame,
+    feeds: DataFrame,
+    outbox_path: str,
+    sender_factory: Callable[[], Sender],
+    as_of,
+    queue: str = DEFAULT_QUEUE,
+    raise_on_failure: bool = True,
+) -> RunResult:
+    """Store the control alerts of the exception messages in the outbox under the run,
+    replacing an earlier copy of it, send them to the control queue, and report or
+    raise on failed sends. An event's alert id is its event key, so a resent alert
+    keeps its id."""
+    alerts = exception_alerts(events, feeds, as_of).select(
+        as_of_literal(as_of).alias("run_ts"),
+        "event_sk",
+        "batch_config_sk",
+        F.col("event_sk").cast("string").alias("alert_id"),
+        "body",
+    )
+    write_outbox(alerts, outbox_path, as_of_text(as_of))
+    stored = read_outbox(spark, outbox_path, as_of_text(as_of), alerts.schema).drop("run")
+    count = stored.count()
+    if count == 0:
+        return RunResult(stored, None, None, 0, 0)
+    results = deliver(spark, stored, sender_factory, new_run_folder(spark, "deliveries"), queue)
     failures = failed_deliveries(results)
     failure_count = failures.count()
     if failure_count and raise_on_failure:
-        raise DeliveryFailed(f"{failure_count} of {count} alert messages were not delivered")
+        raise DeliveryFailed(f"{failure_count} of {count} exception alerts were not delivered")
     return RunResult(stored, results, failures, count, failure_count)

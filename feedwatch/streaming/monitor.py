@@ -31,7 +31,8 @@ from feedwatch.plans.exceptions import exception_envelope
 from feedwatch.functions.envelope import envelope_json
 from feedwatch.plans.alerts import alerts_at_times
 from feedwatch.session import as_of_text, path_exists
-from feedwatch.sinks.outbox import RUN_PART, run_key, write_partition, write_runs
+from feedwatch.plans.monitor import deliver
+from feedwatch.sinks.outbox import RUN_PART, read_outbox, run_key, write_partition, write_runs
 from feedwatch.sources.tables import MonitorTables
 
 TableLoader = Callable[[], MonitorTables]
@@ -52,11 +53,15 @@ def start_monitor_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     on_tick: Callable[[str, DataFrame], None] | None = None,
+    sender_factory=None,
+    deliveries_path: str | None = None,
 ) -> StreamingQuery:
     """Run the monitor at every distinct tick time arriving at ``ticks_path``.
 
-    ``on_tick(tick, stored_rows)`` is called after a tick's alerts are stored, for
-    instance to send them; it sees the stored rows of that tick only.
+    With ``sender_factory`` and ``deliveries_path``, each tick's stored alerts are
+    sent once: a tick whose deliveries are already recorded (a replayed micro-batch)
+    is not sent again. ``on_tick(tick, stored_rows)`` is called after a tick's
+    alerts are stored and sent.
     """
     reader = spark.readStream.schema(schemas.MONITOR_TICKS)
     if max_files_per_trigger:
@@ -68,10 +73,16 @@ def start_monitor_stream(
         if not times:
             return
         tables = load_tables()
-        write_runs(alerts_at_times(tables, times, grace_days, codes), outbox_path)
-        if on_tick is not None:
-            for t in times:
-                stored = spark.read.parquet(outbox_path).filter(F.col(RUN_PART) == run_key(as_of_text(t)))
+        rows = alerts_at_times(tables, times, grace_days, codes)
+        write_runs(rows, outbox_path)
+        for t in times:
+            key = run_key(as_of_text(t))
+            stored = read_outbox(spark, outbox_path, as_of_text(t), rows.schema)
+            if sender_factory is not None and deliveries_path:
+                done = f"{deliveries_path.rstrip('/')}/{RUN_PART}={key}"
+                if not path_exists(spark, done) and stored.count() > 0:
+                    deliver(spark, stored, sender_factory, done)
+            if on_tick is not None:
                 on_tick(as_of_text(t), stored)
 
     writer = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)

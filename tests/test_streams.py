@@ -97,3 +97,45 @@ def test_open_status_stream_with_restart(spark, root):
     open_rows = C.open_batches(tables.batch_txn)
     want = C.missing_files(tables.batch_config_dtl, tables.batch_txn_dtl, open_rows).collect()
     assert bag(got) == bag(want)
+
+
+def test_monitor_stream_sends_each_tick_once(spark, root):
+    import functools
+
+    from senders import FolderSender, sent_messages
+
+    ticks = read_table(spark, root, "monitor_ticks").filter(F.col("tick_sk") >= 100)
+    landing, outbox, ckpt, deliveries, sent = (tempfile.mkdtemp(prefix=p) for p in (
+        "ticks-", "outbox-", "ckpt-", "deliveries-", "sent-"))
+    land(ticks, landing, [F.lit(True)])
+
+    def start(checkpoint):
+        return S.start_monitor_stream(spark, landing, lambda: load_tables(spark, root), outbox, checkpoint,
+                                      sender_factory=functools.partial(FolderSender, sent),
+                                      deliveries_path=deliveries)
+
+    run(start(ckpt))
+    first = len(sent_messages(sent))
+    # A fresh checkpoint replays every tick: the outbox is rewritten, nothing is resent.
+    run(start(tempfile.mkdtemp(prefix="ckpt-")))
+    stored = S.monitor_stream_results(spark, outbox).count()
+    assert first == stored > 0
+    assert len(sent_messages(sent)) == first
+
+
+def test_forward_exceptions(spark, root):
+    import functools
+
+    from feedwatch.plans.monitor import forward_exceptions
+    from senders import FolderSender, sent_messages
+
+    events = read_table(spark, root, "exception_events")
+    feeds = read_table(spark, root, "batch_config")
+    sent, outbox = tempfile.mkdtemp(prefix="sent-"), tempfile.mkdtemp(prefix="outbox-")
+    result = forward_exceptions(spark, events, feeds, outbox, functools.partial(FolderSender, sent),
+                                "2026-07-01 00:00:00")
+    want = EX.exception_alerts(events, feeds, "2026-07-01 00:00:00").count()
+    assert result.alert_count == want == len(sent_messages(sent))
+    again = forward_exceptions(spark, events, feeds, outbox, functools.partial(FolderSender, sent),
+                               "2026-07-01 00:00:00")
+    assert again.alerts.count() == want
