@@ -74,7 +74,7 @@ def run_monitor(
 
     Raises :class:`DeliveryFailed` after trying every message if any send failed.
     """
-    snap = stage_snapshot(spark, tables) if stage else tables
+    snap = stage_snapshot(spark, tables, open_receipts_only=True, open_status=codes.batch_open) if stage else tables
     stored = store_run(spark, snap, outbox_path, as_of, grace_days, codes)
     count = stored.count()
     if count == 0:

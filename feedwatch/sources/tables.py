@@ -81,29 +81,41 @@ def load_tables(spark: SparkSession, root: str) -> MonitorTables:
     return MonitorTables(*[read_table(spark, root, name) for name in schemas.CONTROL_TABLES])
 
 
-def stage_snapshot(spark: SparkSession, tables: MonitorTables, prune: bool = True) -> MonitorTables:
+def stage_snapshot(
+    spark: SparkSession,
+    tables: MonitorTables,
+    prune: bool = True,
+    open_receipts_only: bool = False,
+    open_status: int = 100011,
+) -> MonitorTables:
     """Write the tables once to a fresh folder under ``spark.checkpoint.dir`` and read
     them back, so every check of a run sees the same rows even when the source keeps
     changing (a live database read through JDBC, a folder that receives files).
 
     With ``prune`` only the columns the checks use are written, which leaves out the
-    receipts' JSON payload, by far their widest column. The staged copy also cuts
-    the lineage to the source.
+    receipts' JSON payload, by far their widest column. With ``open_receipts_only``
+    only receipts of batches that are open in the staged batch table are written:
+    the delay check reads no receipts and the open check only those, so a run
+    copies a small slice of the largest table instead of all of it. The staged copy
+    also cuts the lineage to the source.
     """
     folder = new_run_folder(spark, "snapshots")
 
-    def stage(item):
-        name, df = item
+    def stage(name: str, df: DataFrame) -> DataFrame:
         if prune:
             df = df.select(*schemas.MONITOR_COLUMNS[name])
         path = f"{folder}/{name}"
         df.write.mode("error").parquet(path)
-        return name, spark.read.schema(df.schema).parquet(path)
-
-    # The four writes are independent jobs; submitting them together lets the
-    # scheduler run their tasks side by side.
-    with ThreadPoolExecutor(max_workers=len(tables.items())) as pool:
-        staged = dict(pool.map(stage, tables.items()))
+        return spark.read.schema(df.schema).parquet(path)
+
+    first = [(n, df) for n, df in tables.items() if not (open_receipts_only and n == "batch_txn_dtl")]
+    # The writes are independent jobs; submitting them together lets the scheduler
+    # run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        staged = dict(zip([n for n, _ in first], pool.map(lambda item: stage(*item), first)))
+    if open_receipts_only:
+        open_keys = staged["batch_txn"].filter(F.col("batch_txn_sts_sk") == open_status).select("batch_txn_sk")
+        staged["batch_txn_dtl"] = stage("batch_txn_dtl", tables.batch_txn_dtl.join(open_keys, "batch_txn_sk", "left_semi"))
     return MonitorTables(**staged)
 
 

@@ -87,3 +87,14 @@ def test_hours_ignore_session_zone(spark):
         assert df.select(hours_between("a", "b")).first()[0] == 4.5
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_snapshot_of_open_receipts_gives_same_alerts(spark):
+    from feedwatch.plans import alerts as AL
+
+    tables = load_tables(spark, data_dir("sf0.01"))
+    snap = stage_snapshot(spark, tables, open_receipts_only=True)
+    a = AL.union_alerts(tables, "2026-07-01 00:00:00").collect()
+    b = AL.union_alerts(snap, "2026-07-01 00:00:00").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert snap.batch_txn_dtl.count() < tables.batch_txn_dtl.count()
