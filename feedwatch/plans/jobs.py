@@ -23,10 +23,11 @@ from feedwatch.plans import alerts as AL
 from feedwatch.plans import exceptions as EX
 from feedwatch.plans import monitor as MON
 from feedwatch.plans import ticks as TK
-from feedwatch.session import new_run_folder, path_exists, resolve_as_of
+from feedwatch.session import latest_tick, new_run_folder, path_exists, resolve_as_of
 from feedwatch.sinks import delivery as D
 from feedwatch.sources.tables import (
     MonitorTables,
+    TableFolder,
     load_tables,
     read_table,
     stage_snapshot,
@@ -38,15 +39,19 @@ from feedwatch.sources.tables import (
 from feedwatch.streaming import monitor as S
 
 
-def _tables(spark: SparkSession, root: str) -> MonitorTables:
-    return load_tables(spark, root)
+def _tables(spark: SparkSession, root: str) -> TableFolder:
+    return TableFolder(spark, root)
 
 
 def _as_of(spark: SparkSession, root: str, as_of):
     if as_of is not None or spark.conf.get("feedwatch.asOf", None):
         return resolve_as_of(spark, None, as_of)
-    ticks = read_table(spark, root, "monitor_ticks") if path_exists(spark, table_path(root, "monitor_ticks")) else None
-    return resolve_as_of(spark, ticks, None)
+    path = table_path(root, "monitor_ticks")
+    if path_exists(spark, path):
+        latest = latest_tick(spark, path, lambda: read_table(spark, root, "monitor_ticks"))
+        if latest is not None:
+            return latest
+    return resolve_as_of(spark, None, None)
 
 
 def _open(t: MonitorTables) -> DataFrame:

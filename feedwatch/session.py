@@ -75,6 +75,33 @@ def resolve_as_of(spark: SparkSession, ticks=None, as_of: datetime | str | None
     return as_of_text(now_utc())
 
 
+_LATEST_TICKS: dict[tuple, str | None] = {}
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(file, size, modification time) of every file under ``path``: it changes
+    whenever a file is added, replaced or removed."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def latest_tick(spark: SparkSession, path: str, read) -> str | None:
+    """The latest tick time of the tick table at ``path`` (``read()`` gives its
+    DataFrame), computed once per version of its files."""
+    key = (path, files_fingerprint(spark, path))
+    if key not in _LATEST_TICKS:
+        latest = read().agg(F.max("tick_ts").alias("t")).first()["t"]
+        _LATEST_TICKS[key] = as_of_text(latest) if latest is not None else None
+    return _LATEST_TICKS[key]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged data: the session's ``spark.checkpoint.dir``.
 

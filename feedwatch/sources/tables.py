@@ -77,8 +77,45 @@ class MonitorTables:
 
 
 def load_tables(spark: SparkSession, root: str) -> MonitorTables:
-    """Read the four control tables under ``root`` with declared schemas."""
-    return MonitorTables(*[read_table(spark, root, name) for name in schemas.CONTROL_TABLES])
+    """Read the four control tables under ``root`` with declared schemas. The four
+    footer reads and checks run side by side."""
+    with ThreadPoolExecutor(max_workers=len(schemas.CONTROL_TABLES)) as pool:
+        return MonitorTables(*pool.map(lambda name: read_table(spark, root, name), schemas.CONTROL_TABLES))
+
+
+class TableFolder:
+    """The tables under one folder, each read and checked on first use, so a job
+    touches only the tables it needs. Offers the attributes of
+    :class:`MonitorTables`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._read: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
+
+    @property
+    def batch_config(self) -> DataFrame:
+        return self.table("batch_config")
+
+    @property
+    def batch_config_dtl(self) -> DataFrame:
+        return self.table("batch_config_dtl")
+
+    @property
+    def batch_txn(self) -> DataFrame:
+        return self.table("batch_txn")
+
+    @property
+    def batch_txn_dtl(self) -> DataFrame:
+        return self.table("batch_txn_dtl")
+
+    def items(self):
+        return [(name, self.table(name)) for name in schemas.CONTROL_TABLES]
 
 
 def stage_snapshot(
