@@ -214,20 +214,23 @@ def missing_summary(manifest: DataFrame, receipts: DataFrame, open_rows: DataFra
     )
 
 
-def header_from_summary(summary: DataFrame, batches: DataFrame, feeds: DataFrame) -> DataFrame:
+def header_from_summary(summary: DataFrame, batches: DataFrame, feeds: DataFrame, open_rows: DataFrame) -> DataFrame:
     """Feed header values for :func:`missing_summary` rows: ``extract_dt``, the
     greatest extract time over the batch rows of the feed's newest matched batch key
-    (NULL without a match), and the feed's name, workflow and target application."""
-    b = batches.select(F.col(BATCH).alias("newest_batch"), "batch_txn_data_extract_dt")
+    (NULL without a match), and the feed's name, workflow and target application.
+
+    A matched receipt belongs to an open batch, so the newest matched key is an open
+    key: extract times are taken per open key only and joined to the summary, which
+    is computed once.
+    """
     extract = (
-        summary.select(FEED, "newest_batch")
-        .filter(F.col("newest_batch").isNotNull())
-        .join(b, "newest_batch", "inner")
-        .groupBy(FEED)
+        batches.join(open_rows.select(BATCH), BATCH, "left_semi")
+        .groupBy(BATCH)
         .agg(F.max("batch_txn_data_extract_dt").alias("extract_dt"))
+        .withColumnRenamed(BATCH, "newest_batch")
     )
     return (
-        summary.join(extract, FEED, "left")
+        summary.join(extract, "newest_batch", "left")
         .join(feeds.select(FEED, "batch_config_nm", "batch_config_trgt_scrpt", "batch_config_trgt_app"), FEED, "left")
     )
 
@@ -247,7 +250,7 @@ def feed_header(
     that key's batch rows, NULL when there is no match or no value.
     """
     summary = missing_summary(manifest, receipts, open_rows)
-    return header_from_summary(summary, batches, feeds).select(
+    return header_from_summary(summary, batches, feeds, open_rows).select(
         FEED, "extract_dt", "batch_config_nm", "batch_config_trgt_scrpt", "batch_config_trgt_app"
     )
 

@@ -32,7 +32,7 @@ def open_alert_rows(
     values and the open-batch sentence."""
     open_rows = C.open_batches(tables.batch_txn, codes) if open_rows is None else open_rows
     summary = C.missing_summary(tables.batch_config_dtl, tables.batch_txn_dtl, open_rows)
-    rows = C.header_from_summary(summary, tables.batch_txn, tables.batch_config)
+    rows = C.header_from_summary(summary, tables.batch_txn, tables.batch_config, open_rows)
     return rows.select(
         F.lit(KIND_OPEN).alias("alert_kind"),
         C.FEED,
