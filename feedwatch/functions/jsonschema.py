@@ -79,6 +79,18 @@ def is_integer(s: Column, d: Column) -> Column:
     )
 
 
+def count_field(doc: Column, key: str) -> Column:
+    """The top-level ``key`` of a parsed document (see :func:`parse_document`) as a
+    BIGINT when it is a non-negative JSON integer (``1.0`` included), else NULL:
+    strings, fractions, negative numbers, absent keys and documents that are not
+    objects give NULL."""
+    v = F.variant_get(doc, _path(key), "variant")
+    s = F.schema_of_variant(v)
+    d = _num(v)
+    usable = (kind_of(s) == "number") & is_integer(s, d) & (d >= 0)
+    return F.when(usable, F.try_variant_get(v, "$", "bigint"))
+
+
 class Value:
     """A JSON value under test: the variant and the derived columns rules read. Any
     derived column not given is computed from the variant."""

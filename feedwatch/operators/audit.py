@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_CODES, MonitorCodes
+from feedwatch.functions.jsonschema import count_field, parse_document
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
 from feedwatch.session import as_of_literal
@@ -440,6 +441,70 @@ def receipt_lateness_by_week(batches: DataFrame, receipts: DataFrame) -> DataFra
     )
 
 
+def receipt_payload_checks(
+    receipts: DataFrame, ratio: float = 0.5, min_peers: int = 3, accuracy: int = 10000
+) -> DataFrame:
+    """Every receipt with its payload's record count and file size beside the
+    typical values of the same expected file, flagging loads that look truncated.
+
+    A value is usable when the payload is one JSON document whose ``record_count``
+    (``file_size_bytes``) is a non-negative integer. The typical value of a file is
+    the approximate median of the usable values over all receipts of its (feed,
+    manifest key), this one included; ``record_peers`` and ``size_peers`` count
+    them. ``short_records`` (``short_size``) is true when the value is below
+    ``ratio`` times the typical one, false when it is not, and NULL when the value
+    is unusable, the receipt has no manifest key, or the file has fewer than
+    ``min_peers`` usable values. ``truncated`` is true when either flag is.
+
+    The medians come from mergeable sketches aggregated map-side per file, so a
+    file receiving a large share of all receipts never gathers its values in one
+    task; receipts then meet their file's single statistics row in a join whose
+    receipts side adaptive execution can split.
+    """
+    values = receipts.select(
+        RECEIPT, BATCH, FEED, ENTRY, parse_document(F.col("batch_txn_json_dtl")).alias("_doc")
+    ).select(
+        RECEIPT,
+        BATCH,
+        FEED,
+        ENTRY,
+        count_field(F.col("_doc"), "record_count").alias("record_count"),
+        count_field(F.col("_doc"), "file_size_bytes").alias("file_size_bytes"),
+    )
+    typical = (
+        values.filter(F.col(ENTRY).isNotNull())
+        .groupBy(FEED, ENTRY)
+        .agg(
+            F.percentile_approx("record_count", 0.5, accuracy).alias("typical_record_count"),
+            F.count("record_count").alias("record_peers"),
+            F.percentile_approx("file_size_bytes", 0.5, accuracy).alias("typical_file_size_bytes"),
+            F.count("file_size_bytes").alias("size_peers"),
+        )
+    )
+
+    def short(value: str, typical_value: str, peers: str):
+        judged = F.col(value).isNotNull() & (F.col(peers) >= F.lit(min_peers))
+        return F.when(judged, F.col(value) < F.lit(ratio) * F.col(typical_value))
+
+    rows = values.join(typical, [FEED, ENTRY], "left").select(
+        RECEIPT,
+        BATCH,
+        FEED,
+        ENTRY,
+        "record_count",
+        "typical_record_count",
+        F.coalesce(F.col("record_peers"), F.lit(0)).alias("record_peers"),
+        "file_size_bytes",
+        "typical_file_size_bytes",
+        F.coalesce(F.col("size_peers"), F.lit(0)).alias("size_peers"),
+        short("record_count", "typical_record_count", "record_peers").alias("short_records"),
+        short("file_size_bytes", "typical_file_size_bytes", "size_peers").alias("short_size"),
+    )
+    return rows.withColumn(
+        "truncated", F.coalesce(F.col("short_records"), F.lit(False)) | F.coalesce(F.col("short_size"), F.lit(False))
+    )
+
+
 OPEN_BATCH_AGE_SQL = """
 WITH ok AS (SELECT batch_config_sk, batch_txn_sk, max(batch_txn_wndw_end_dt) AS wndw_end FROM batch_txn
             WHERE batch_txn_sts_sk = {open} AND batch_txn_sk IS NOT NULL GROUP BY batch_config_sk, batch_txn_sk),

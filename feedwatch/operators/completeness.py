@@ -92,7 +92,10 @@ def reconcile_manifest(manifest: DataFrame, receipts: DataFrame) -> DataFrame:
     first kind.
 
     ``manifest`` and ``receipts`` are normally the open manifest and the open
-    receipts.
+    receipts. Matched and unmatched entries are found by an inner join and an anti
+    join against the distinct received keys rather than one left join: adaptive
+    execution can split a skewed receipts side (one entry receiving a large share
+    of all receipts) only in the inner join, at the cost of a second receipts scan.
     """
     m = manifest.select(FEED, ENTRY, NAME)
     r = receipts.select(FEED, ENTRY, RECEIPT, BATCH)
