@@ -3,45 +3,31 @@
 With the control tables as they stand, an open-batch alert does not depend on the
 run time, and a delayed latest row stays delayed from the first tick later than its
 deadline plus the grace period. So instead of re-running the checks per tick, each
-alert is placed at the first tick at which it fires and the counts are accumulated
-over the ticks in order. The tick table is a small fixed-size schedule, so its
-sorted times travel to the executors as a literal array.
+alert becomes a point in time (open alerts at the start of time, delayed ones at
+their deadline plus the grace) and each tick counts the points before it. The
+counts are running totals over the time line (:mod:`feedwatch.operators.running`),
+so neither the tick table nor the alerts pass through the driver, however long the
+schedule grows.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedwatch.codes import DEFAULT_CODES, DEFAULT_GRACE_DAYS, MonitorCodes
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
 from feedwatch.operators.lateness import LATEST_MONITORED_CTES
-from feedwatch.session import as_of_text
+from feedwatch.operators.running import TIME, sum_before
 from feedwatch.sources.tables import MonitorTables
 
-
-def tick_times(ticks: DataFrame) -> list[datetime]:
-    """The distinct tick times in ascending order (the schedule is small)."""
-    rows = ticks.select("tick_ts").filter(F.col("tick_ts").isNotNull()).distinct().collect()
-    return sorted(r["tick_ts"] for r in rows)
-
-
-def first_tick_index(threshold: Column, times: list[datetime]) -> Column:
-    """Index of the first tick strictly after ``threshold`` (``len(times)`` if none);
-    NULL thresholds never fire."""
-    arr = F.array(*[F.expr(f"TIMESTAMP_NTZ '{as_of_text(t)}'") for t in times])
-    return F.when(threshold.isNull(), F.lit(len(times))).otherwise(
-        F.size(F.filter(arr, lambda t: t <= threshold))
-    )
+# A time before any tick: open-batch alerts fire at every tick.
+START_OF_TIME = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def _ticks_frame(spark: SparkSession, times: list[datetime]) -> DataFrame:
-    schema = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("tick_ts", T.TimestampNTZType())])
-    return spark.createDataFrame([(i, t) for i, t in enumerate(times)], schema)
+def _tick_times(ticks: DataFrame) -> DataFrame:
+    return ticks.select(F.col("tick_ts").alias(TIME)).filter(F.col(TIME).isNotNull()).distinct()
 
 
 def _delay_threshold(grace_days: int) -> Column:
@@ -56,26 +42,23 @@ def alert_counts_by_tick(
     codes: MonitorCodes = DEFAULT_CODES,
 ) -> DataFrame:
     """Per distinct tick time: the number of open-batch and delayed-batch alerts a run
-    at that time raises; a tick without alerts has zeros."""
-    times = tick_times(ticks)
+    at that time raises; a tick without alerts has zeros.
+
+    A delayed row fires at a tick when its deadline plus the grace is strictly before
+    the tick; a NULL deadline never fires.
+    """
     open_rows = C.open_batches(tables.batch_txn, codes)
-    opened = (
-        C.missing_summary(tables.batch_config_dtl, tables.batch_txn_dtl, open_rows)
-        .select(F.lit(0).alias("idx"), F.lit(1).alias("o"), F.lit(0).alias("d"))
+    opened = C.missing_summary(tables.batch_config_dtl, tables.batch_txn_dtl, open_rows).select(
+        F.expr(START_OF_TIME).alias(TIME), F.lit(1).alias("o"), F.lit(0).alias("d")
     )
     delayed = L.latest_monitored(tables.batch_config, tables.batch_txn, codes).select(
-        first_tick_index(_delay_threshold(grace_days), times).alias("idx"), F.lit(0).alias("o"), F.lit(1).alias("d")
+        _delay_threshold(grace_days).alias(TIME), F.lit(0).alias("o"), F.lit(1).alias("d")
     )
-    steps = opened.unionByName(delayed).groupBy("idx").agg(F.sum("o").alias("o"), F.sum("d").alias("d"))
-    upto = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        _ticks_frame(spark, times)
-        .join(steps, "idx", "left")
-        .select(
-            "tick_ts",
-            F.sum(F.coalesce(F.col("o"), F.lit(0))).over(upto).cast("bigint").alias("open_alerts"),
-            F.sum(F.coalesce(F.col("d"), F.lit(0))).over(upto).cast("bigint").alias("delayed_alerts"),
-        )
+    counts = sum_before(opened.unionByName(delayed), _tick_times(ticks), ["o", "d"])
+    return counts.select(
+        F.col(TIME).alias("tick_ts"),
+        F.coalesce(F.col("o"), F.lit(0)).cast("bigint").alias("open_alerts"),
+        F.coalesce(F.col("d"), F.lit(0)).cast("bigint").alias("delayed_alerts"),
     )
 
 
@@ -92,16 +75,22 @@ def delay_alert_changes(
     delayed set at the first tick after its earliest deadline plus the grace and,
     with the tables unchanged, stays there: no delay clears between ticks. A feed
     already delayed at the first tick gives no row.
+
+    Each tick's position is the number of ticks before it; a feed's first delayed
+    tick is the one whose position equals the number of ticks at or before the
+    feed's threshold.
     """
-    times = tick_times(ticks)
-    first = (
+    times = _tick_times(ticks)
+    ones = times.select(TIME, F.lit(1).alias("n"))
+    positions = sum_before(ones, times, ["n"]).select(F.col(TIME).alias("tick_ts"), F.col("n").alias("position"))
+    thresholds = (
         L.latest_monitored(tables.batch_config, tables.batch_txn, codes)
         .groupBy(L.FEED)
-        .agg(F.min(_delay_threshold(grace_days)).alias("threshold"))
-        .select(L.FEED, first_tick_index(F.col("threshold"), times).alias("idx"))
-        .filter((F.col("idx") >= 1) & (F.col("idx") < len(times)))
+        .agg(F.min(_delay_threshold(grace_days)).alias(TIME))
+        .filter(F.col(TIME).isNotNull())
     )
-    return first.join(_ticks_frame(spark, times), "idx", "inner").select(
+    first = sum_before(ones, thresholds, ["n"], inclusive=True).filter(F.col("n") >= 1)
+    return first.join(positions, first["n"] == positions["position"], "inner").select(
         "tick_ts", L.FEED, F.lit("new").alias("change")
     )
 

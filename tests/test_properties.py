@@ -129,3 +129,31 @@ def test_later_run_never_clears_a_delay(spark, later_days):
     later = {r["batch_config_sk"] for r in L.delayed_batches(
         t.batch_config, t.batch_txn, AS_OF + timedelta(days=later_days)).collect()}
     assert now <= later
+
+
+# Times on a few days with repeats, so points and probes share times and days.
+times_st = st.one_of(st.none(), st.builds(lambda d, h: datetime(2024, 1, 1) + timedelta(days=d, hours=h),
+                                          st.integers(0, 3), st.sampled_from([0, 6, 23])))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(times_st, st.integers(0, 3)), max_size=12), st.lists(times_st, max_size=6),
+       st.booleans())
+def test_sum_before_matches_plain_counts(spark, points, probes, inclusive):
+    from pyspark.sql import types as T
+
+    from feedwatch.operators.running import sum_before
+
+    p = spark.createDataFrame(points, T.StructType([T.StructField("t", T.TimestampNTZType()),
+                                                    T.StructField("w", T.IntegerType())]))
+    q = spark.createDataFrame([(i, t) for i, t in enumerate(probes)],
+                              T.StructType([T.StructField("id", T.IntegerType()),
+                                            T.StructField("t", T.TimestampNTZType())]))
+    got = {r["id"]: r["w"] for r in sum_before(p, q, ["w"], inclusive=inclusive).collect()}
+    want = {}
+    for i, t in enumerate(probes):
+        if t is None:
+            want[i] = None
+        else:
+            want[i] = sum(w for pt, w in points if pt is not None and (pt <= t if inclusive else pt < t))
+    assert got == want
