@@ -121,18 +121,26 @@ def unknown_codes(tables: dict[str, DataFrame], lookup_values: DataFrame) -> Dat
     """Non-NULL code values that match no lookup value, per table and column, with the
     number of rows carrying each.
 
-    Each column is counted per distinct code first; the handful of distinct codes is
-    then matched against the lookup.
+    Each table is scanned once: its code columns become (column, code) pairs that
+    are counted per distinct code map-side, and the handful of distinct codes of all
+    tables is matched against the lookup in one anti join.
     """
     known = lookup_values.select(F.col("look_up_typ_val_sk").alias("code")).distinct()
-    parts = []
+    columns_of: dict[str, list[str]] = {}
     for table, column in CODE_COLUMNS:
+        columns_of.setdefault(table, []).append(column)
+    parts = []
+    for table, columns in columns_of.items():
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("code")) for c in columns])
+        )
         parts.append(
             tables[table]
-            .filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("int").alias("code"))
+            .select(pairs.alias("p"))
+            .select(F.lit(table).alias("table_name"), "p.column_name", "p.code")
+            .filter(F.col("code").isNotNull())
+            .groupBy("table_name", "column_name", "code")
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "code", "row_count")
         )
     counts = parts[0]
     for part in parts[1:]:
