@@ -298,7 +298,7 @@ def stable_alert_ids(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
 
 def run_monitor(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     """Every alert of one run, on one staged snapshot, as (kind, feed, sentence, body)."""
-    snap = stage_snapshot(spark, _tables(spark, root), open_receipts_only=True)
+    snap = stage_snapshot(spark, _tables(spark, root), run_rows_only=True)
     return AL.run_alerts(snap, _as_of(spark, root, as_of), grace_days)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwatch import schemas
+from feedwatch.operators.lateness import latest_keys
 from feedwatch.session import new_run_folder
 
 
@@ -124,6 +125,7 @@ def stage_snapshot(
     prune: bool = True,
     open_receipts_only: bool = False,
     open_status: int = 100011,
+    run_rows_only: bool = False,
 ) -> MonitorTables:
     """Write the tables once to a fresh folder under ``spark.checkpoint.dir`` and read
     them back, so every check of a run sees the same rows even when the source keeps
@@ -135,6 +137,13 @@ def stage_snapshot(
     the delay check reads no receipts and the open check only those, so a run
     copies a small slice of the largest table instead of all of it. The staged copy
     also cuts the lineage to the source.
+
+    With ``run_rows_only`` (which implies ``open_receipts_only``) the batch table is
+    cut to the rows a monitor run reads: open rows, every row carrying an open batch
+    key, and each feed's latest-key rows, repeats kept. Finding them reads the batch
+    source three times in the staging job; a Parquet folder gives the same files to
+    all three (its listing is taken once), a live database may not, so keep the
+    full copy there.
     """
     folder = new_run_folder(spark, "snapshots")
 
@@ -145,7 +154,11 @@ def stage_snapshot(
         df.write.mode("error").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    first = [(n, df) for n, df in tables.items() if not (open_receipts_only and n == "batch_txn_dtl")]
+    sources = dict(tables.items())
+    if run_rows_only:
+        open_receipts_only = True
+        sources["batch_txn"] = run_batch_rows(tables.batch_txn, open_status)
+    first = [(n, df) for n, df in sources.items() if not (open_receipts_only and n == "batch_txn_dtl")]
     # The writes are independent jobs; submitting them together lets the scheduler
     # run their tasks side by side.
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
@@ -156,6 +169,31 @@ def stage_snapshot(
     return MonitorTables(**staged)
 
 
+def run_batch_rows(batches: DataFrame, open_status: int = 100011) -> DataFrame:
+    """The batch rows both checks read: rows with the open status, every row whose key
+    is the key of an open row (the open check takes extract times from them), and
+    each feed's rows with its latest key, NULL-safe (the delay check). Repeated rows
+    are kept as they are.
+
+    Both lookups have one row per key (distinct open keys, one latest key per feed),
+    so the left joins never multiply a batch row, and the batch side, which adaptive
+    execution may split when one feed is skewed, is the preserved side.
+    """
+    feed, key = "batch_config_sk", "batch_txn_sk"
+    open_keys = (
+        batches.filter((F.col("batch_txn_sts_sk") == open_status) & F.col(key).isNotNull())
+        .select(key)
+        .distinct()
+        .withColumn("_open_key", F.lit(True))
+    )
+    latest = latest_keys(batches).select(F.col(feed).alias("_latest_feed"), F.col("latest_key").alias("_latest_key"))
+    b = batches.join(open_keys, key, "left").join(
+        latest, (F.col(feed) == F.col("_latest_feed")) & F.col(key).eqNullSafe(F.col("_latest_key")), "left"
+    )
+    keep = (F.col("batch_txn_sts_sk") == open_status) | F.col("_open_key").isNotNull() | F.col("_latest_feed").isNotNull()
+    return b.filter(keep).select(*batches.columns)
+
+
 def table_row_counts(tables: MonitorTables) -> DataFrame:
     """One row per table with the number of rows read, repeats and NULL keys included.
 

@@ -98,3 +98,25 @@ def test_snapshot_of_open_receipts_gives_same_alerts(spark):
     b = AL.union_alerts(snap, "2026-07-01 00:00:00").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert snap.batch_txn_dtl.count() < tables.batch_txn_dtl.count()
+
+
+def test_run_batch_rows_keep_what_the_checks_read(spark):
+    from collections import Counter
+
+    from feedwatch.sources.tables import run_batch_rows
+
+    root = data_dir("odd")
+    cols = "batch_txn_sk, batch_config_sk, batch_txn_sts_sk, batch_txn_data_extract_dt, batch_txn_wndw_end_dt"
+    got = run_batch_rows(read_table(spark, root, "batch_txn")).selectExpr(*cols.split(", ")).collect()
+    want = duckdb.sql(f"""
+        WITH b AS (SELECT * FROM read_parquet('{root}/batch_txn.parquet')),
+        l AS (SELECT batch_config_sk, CASE WHEN bool_or(batch_txn_sk IS NULL) THEN NULL ELSE max(batch_txn_sk) END AS k
+              FROM b GROUP BY batch_config_sk)
+        SELECT {cols} FROM b
+        WHERE batch_txn_sts_sk = 100011
+           OR batch_txn_sk IN (SELECT batch_txn_sk FROM b WHERE batch_txn_sts_sk = 100011)
+           OR EXISTS (SELECT 1 FROM l WHERE l.batch_config_sk = b.batch_config_sk
+                      AND l.k IS NOT DISTINCT FROM b.batch_txn_sk)""").fetchall()
+    assert Counter(tuple(r) for r in got) == Counter(want)
+    full = read_table(spark, root, "batch_txn").count()
+    assert 0 < len(got) < full
