@@ -1,7 +1,7 @@
 """Command line for scheduled runs, for example with spark-submit:
 
     spark-submit --py-files feedwatch.zip -m feedwatch run \\
-        --tables s3://bucket/control --outbox s3://bucket/outbox --spool /var/spool/feedwatch
+        --tables s3://bucket/control --outbox s3://bucket/outbox --spool /mnt/shared/feedwatch-spool
 
 ``run`` performs one monitor run (snapshot, both checks, outbox, delivery) and exits
 with status 1 when any message could not be delivered. ``report`` writes one of the
@@ -28,7 +28,8 @@ def main(argv=None) -> int:
     run = sub.add_parser("run", help="one monitor run")
     run.add_argument("--tables", required=True, help="folder holding the control tables")
     run.add_argument("--outbox", required=True, help="outbox table folder")
-    run.add_argument("--spool", required=True, help="local folder the spool sender writes messages to")
+    run.add_argument("--spool", required=True, help="folder the spool sender writes messages to; on a cluster, a mount shared "
+                     "by every executor")
     run.add_argument("--as-of", default=None, help="run time, YYYY-MM-DD HH:MM:SS (default: now)")
     run.add_argument("--grace-days", type=int, default=65)
     report = sub.add_parser("report", help="write one job's result")
@@ -42,7 +43,7 @@ def main(argv=None) -> int:
         as_of = resolve_as_of(spark, None, args.as_of)
         try:
             result = run_monitor(spark, load_tables(spark, args.tables), args.outbox, spool_factory(args.spool),
-                                 as_of, grace_days=args.grace_days)
+                                 as_of, grace_days=args.grace_days, run_rows_only=True)
         except DeliveryFailed as exc:
             print(f"feedwatch: {exc}", file=sys.stderr)
             return 1

@@ -69,12 +69,22 @@ def run_monitor(
     fifo_queues=DEFAULT_FIFO_QUEUES,
     stage: bool = True,
     raise_on_failure: bool = True,
+    run_rows_only: bool = False,
 ) -> RunResult:
     """Run both checks on one snapshot, store the alerts, send them and report failures.
 
-    Raises :class:`DeliveryFailed` after trying every message if any send failed.
+    ``run_rows_only`` stages only the batch rows the checks read (see
+    :func:`feedwatch.sources.tables.stage_snapshot`); use it for tables read from
+    files. Raises :class:`DeliveryFailed` after trying every message if any send
+    failed.
     """
-    snap = stage_snapshot(spark, tables, open_receipts_only=True, open_status=codes.batch_open) if stage else tables
+    snap = (
+        stage_snapshot(
+            spark, tables, open_receipts_only=True, open_status=codes.batch_open, run_rows_only=run_rows_only
+        )
+        if stage
+        else tables
+    )
     stored = store_run(spark, snap, outbox_path, as_of, grace_days, codes)
     count = stored.count()
     if count == 0:

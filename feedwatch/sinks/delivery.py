@@ -110,7 +110,9 @@ class DeliveryFailed(RuntimeError):
 
 class SpoolSender:
     """A sender that appends each message as one JSON line to a file of its own under
-    a folder, standing in for a queue in development and tests."""
+    a folder, standing in for a queue in development and tests. Each task writes
+    with plain file access, so on a cluster the folder must be a mount every
+    executor shares."""
 
     def __init__(self, folder: str):
         if folder.startswith("file:"):

@@ -120,3 +120,21 @@ def test_run_batch_rows_keep_what_the_checks_read(spark):
     assert Counter(tuple(r) for r in got) == Counter(want)
     full = read_table(spark, root, "batch_txn").count()
     assert 0 < len(got) < full
+
+
+def test_command_line_run_sends_every_alert(spark):
+    import glob
+    import json
+
+    from feedwatch.__main__ import main
+
+    root = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="cli-")
+    as_of = "2026-07-01 00:00:00"
+    status = main(["run", "--tables", root, "--outbox", os.path.join(work, "outbox"),
+                   "--spool", os.path.join(work, "spool"), "--as-of", as_of])
+    assert status == 0
+    lines = [json.loads(line) for f in glob.glob(os.path.join(work, "spool", "*.jsonl")) for line in open(f)]
+    want = jobs.run_monitor(spark, root, as_of=as_of).count()
+    assert want > 0 and len(lines) == want
+    assert all(json.loads(m["body"]) for m in lines)
