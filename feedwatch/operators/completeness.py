@@ -114,11 +114,17 @@ def file_received(reconciled: DataFrame) -> DataFrame:
     return reconciled.withColumn("file_rcvd", F.col("matched"))
 
 
-def attach_batch(reconciled: DataFrame, batches: DataFrame) -> DataFrame:
+def attach_batch(reconciled: DataFrame, batches: DataFrame, open_rows: DataFrame | None = None) -> DataFrame:
     """Each reconciled row with the batch rows of its receipt's batch key (a repeated
     batch row repeats it). Rows without a receipt, or whose key has no batch row,
     keep NULL batch columns. The batch is reached through the receipt only.
+
+    When the receipts are those of ``open_rows``, passing ``open_rows`` cuts the
+    batch table to rows of open keys before the join, so only that slice is
+    shuffled or broadcast rather than the whole table.
     """
+    if open_rows is not None:
+        batches = batches.join(open_rows.select(BATCH), BATCH, "left_semi")
     b = batches.select(F.col(BATCH).alias("_batch_key"), *BATCH_DETAIL)
     hit = reconciled.filter(F.col("matched"))
     miss = reconciled.filter(~F.col("matched"))
@@ -152,7 +158,7 @@ def open_batch_status(
     """
     open_rows = open_batches(batches, codes) if open_rows is None else open_rows
     recon = reconcile_manifest(open_manifest(manifest, open_rows), open_receipts(receipts, open_rows))
-    rows = attach_feed(attach_batch(recon, batches), feeds)
+    rows = attach_feed(attach_batch(recon, batches, open_rows), feeds)
     return rows.select(
         F.col("batch_txn_sk_joined").alias("batch_txn_sk"),
         FEED,

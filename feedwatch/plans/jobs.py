@@ -105,7 +105,7 @@ def file_received(spark, root):
 def attach_batch(spark, root):
     """Reconciled files with the batch rows of their receipt."""
     t = _tables(spark, root)
-    rows = C.attach_batch(_reconciled(t), t.batch_txn)
+    rows = C.attach_batch(_reconciled(t), t.batch_txn, _open(t))
     return rows.select(
         "batch_config_sk",
         "batch_config_dtl_sk",
