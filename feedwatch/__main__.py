@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from feedwatch.plans import jobs
 from feedwatch.plans.monitor import run_monitor
-from feedwatch.session import resolve_as_of
+from feedwatch.session import apply_recommended, resolve_as_of
 from feedwatch.sinks.delivery import DeliveryFailed, spool_factory
 from feedwatch.sources.tables import load_tables
 
@@ -38,7 +38,7 @@ def main(argv=None) -> int:
     report.add_argument("--output", required=True, help="Parquet folder to write")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"feedwatch-{args.command}").getOrCreate()
+    spark = apply_recommended(SparkSession.builder.appName(f"feedwatch-{args.command}").getOrCreate())
     if args.command == "run":
         as_of = resolve_as_of(spark, None, args.as_of)
         try:

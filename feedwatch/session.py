@@ -23,6 +23,16 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+def apply_recommended(spark: SparkSession) -> SparkSession:
+    """Set :data:`RECOMMENDED_CONF` on the session where the application's
+    configuration (``spark-submit --conf``, the builder) leaves a key unset."""
+    given = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_CONF.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
 AS_OF_CONF = "feedwatch.asOf"
 
 
