@@ -149,9 +149,15 @@ def spread(df: DataFrame) -> DataFrame:
     """``df`` spread evenly over the cluster's cores when its scan yields fewer
     partitions than there are cores, for CPU-heavy per-row work. Large inputs
     already have enough partitions and are returned as they are, without a shuffle.
+
+    Only a plan without a shuffle is inspected: asking a shuffled plan for its
+    partitions would run its shuffles ahead of the real job, and its partitions
+    already follow the shuffle settings.
     """
     if df.isStreaming:
         return df
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
