@@ -140,10 +140,10 @@ def stage_snapshot(
 
     With ``run_rows_only`` (which implies ``open_receipts_only``) the batch table is
     cut to the rows a monitor run reads: open rows, every row carrying an open batch
-    key, and each feed's latest-key rows, repeats kept. Finding them reads the batch
-    source three times in the staging job; a Parquet folder gives the same files to
-    all three (its listing is taken once), a live database may not, so keep the
-    full copy there.
+    key, and each feed's latest-key rows, repeats kept, and the open receipts are
+    written alongside. This reads the batch source several times; a Parquet folder
+    gives the same files to every read (its listing is taken once), a live database
+    may not, so keep the full copy there.
     """
     folder = new_run_folder(spark, "snapshots")
 
@@ -154,18 +154,23 @@ def stage_snapshot(
         df.write.mode("error").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
+    def open_receipts(batches: DataFrame) -> DataFrame:
+        open_keys = batches.filter(F.col("batch_txn_sts_sk") == open_status).select("batch_txn_sk")
+        return tables.batch_txn_dtl.join(open_keys, "batch_txn_sk", "left_semi")
+
     sources = dict(tables.items())
     if run_rows_only:
-        open_receipts_only = True
+        # A file source gives every read the same files, so the open receipts can be
+        # cut by the source's open batches and written alongside the other tables.
         sources["batch_txn"] = run_batch_rows(tables.batch_txn, open_status)
-    first = [(n, df) for n, df in sources.items() if not (open_receipts_only and n == "batch_txn_dtl")]
+        sources["batch_txn_dtl"] = open_receipts(tables.batch_txn)
+    first = [(n, df) for n, df in sources.items() if run_rows_only or not (open_receipts_only and n == "batch_txn_dtl")]
     # The writes are independent jobs; submitting them together lets the scheduler
     # run their tasks side by side.
     with ThreadPoolExecutor(max_workers=len(first)) as pool:
         staged = dict(zip([n for n, _ in first], pool.map(lambda item: stage(*item), first)))
-    if open_receipts_only:
-        open_keys = staged["batch_txn"].filter(F.col("batch_txn_sts_sk") == open_status).select("batch_txn_sk")
-        staged["batch_txn_dtl"] = stage("batch_txn_dtl", tables.batch_txn_dtl.join(open_keys, "batch_txn_sk", "left_semi"))
+    if open_receipts_only and not run_rows_only:
+        staged["batch_txn_dtl"] = stage("batch_txn_dtl", open_receipts(staged["batch_txn"]))
     return MonitorTables(**staged)
 
 
