@@ -85,7 +85,8 @@ def resolve_as_of(spark: SparkSession, ticks=None, as_of: datetime | str | None
     return as_of_text(now_utc())
 
 
-_LATEST_TICKS: dict[tuple, str | None] = {}
+# Per tick-table path: the fingerprint of its files and the latest tick they hold.
+_LATEST_TICKS: dict[str, tuple[tuple, str | None]] = {}
 
 
 def files_fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -105,11 +106,13 @@ def files_fingerprint(spark: SparkSession, path: str) -> tuple:
 def latest_tick(spark: SparkSession, path: str, read) -> str | None:
     """The latest tick time of the tick table at ``path`` (``read()`` gives its
     DataFrame), computed once per version of its files."""
-    key = (path, files_fingerprint(spark, path))
-    if key not in _LATEST_TICKS:
+    fingerprint = files_fingerprint(spark, path)
+    cached = _LATEST_TICKS.get(path)
+    if cached is None or cached[0] != fingerprint:
         latest = read().agg(F.max("tick_ts").alias("t")).first()["t"]
-        _LATEST_TICKS[key] = as_of_text(latest) if latest is not None else None
-    return _LATEST_TICKS[key]
+        cached = (fingerprint, as_of_text(latest) if latest is not None else None)
+        _LATEST_TICKS[path] = cached
+    return cached[1]
 
 
 def checkpoint_root(spark: SparkSession) -> str:

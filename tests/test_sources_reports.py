@@ -138,3 +138,24 @@ def test_command_line_run_sends_every_alert(spark):
     want = jobs.run_monitor(spark, root, as_of=as_of).count()
     assert want > 0 and len(lines) == want
     assert all(json.loads(m["body"]) for m in lines)
+
+
+def test_latest_tick_follows_new_tick_files(spark):
+    from datetime import datetime
+
+    from feedwatch.session import latest_tick
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="ticks-"), "monitor_ticks.parquet")
+    schema = schemas.TABLES["monitor_ticks"]
+
+    def add(ts):
+        spark.createDataFrame([(1, ts)], schema).write.mode("append").parquet(folder)
+
+    def read():
+        return spark.read.schema(schema).parquet(folder)
+
+    add(datetime(2026, 6, 1))
+    assert latest_tick(spark, folder, read) == "2026-06-01 00:00:00"
+    add(datetime(2026, 6, 2, 12, 30))
+    assert latest_tick(spark, folder, read) == "2026-06-02 12:30:00"
+    assert latest_tick(spark, folder, read) == "2026-06-02 12:30:00"
