@@ -117,3 +117,17 @@ def test_payload_checks_keep_every_receipt(spark):
     total = spark.read.parquet(f"{root}/batch_txn_dtl.parquet").count()
     assert got.count() == total
     assert got.filter("truncated AND short_records IS NULL AND short_size IS NULL").count() == 0
+
+
+def test_payload_checks_on_odd_tables(spark):
+    root = data_dir("odd")
+    got = jobs.receipt_payload_checks(spark, root)
+    total = spark.read.parquet(f"{root}/batch_txn_dtl.parquet").count()
+    assert got.count() == total
+    bad = got.filter(
+        "(record_count < 0) OR (file_size_bytes < 0)"
+        " OR (short_records IS NOT NULL AND record_count IS NULL)"
+        " OR (record_peers < 3 AND short_records IS NOT NULL)"
+        " OR (batch_config_dtl_sk IS NULL AND typical_record_count IS NOT NULL)"
+    )
+    assert bad.count() == 0
