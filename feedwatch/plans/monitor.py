@@ -104,12 +104,16 @@ def deliver(
     results_path: str,
     queue: str = DEFAULT_QUEUE,
     fifo_queues=DEFAULT_FIFO_QUEUES,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Send stored outbox rows (``body`` and ``alert_id``) and store a delivery row per
-    message at ``results_path``; returns the stored deliveries."""
-    routed = route_messages(stored.select("body", F.col("alert_id").alias("message_id")), queue, fifo_queues,
-                            stable_ids=True)
-    return publish_alerts(spark, routed, sender_factory, results_path)
+    message at ``results_path``; returns the stored deliveries. With
+    ``partition_col`` the deliveries are stored partitioned by that column of
+    ``stored`` (see :func:`feedwatch.sinks.delivery.publish_alerts`)."""
+    extra = [partition_col] if partition_col is not None else []
+    routed = route_messages(stored.select("body", F.col("alert_id").alias("message_id"), *extra), queue,
+                            fifo_queues, stable_ids=True)
+    return publish_alerts(spark, routed, sender_factory, results_path, partition_col=partition_col)
 
 
 def forward_exceptions(

@@ -56,7 +56,7 @@ def route_messages(
     )
 
 
-def _sending(factory: Callable[[], Sender], id_col: str):
+def _sending(factory: Callable[[], Sender], id_col: str, partition_col: str | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sender = None
         for pdf in batches:
@@ -70,9 +70,10 @@ def _sending(factory: Callable[[], Sender], id_col: str):
                 except Exception as exc:
                     statuses.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {"queue": pdf["queue"], "message_id": pdf[id_col], "status": statuses, "error": errors}
-            ).astype({"status": "Int32"})
+            out = {"queue": pdf["queue"], "message_id": pdf[id_col], "status": statuses, "error": errors}
+            if partition_col is not None:
+                out[partition_col] = pdf[partition_col]
+            yield pd.DataFrame(out).astype({"status": "Int32"})
 
     return run
 
@@ -83,20 +84,34 @@ def publish_alerts(
     factory: Callable[[], Sender],
     results_path: str,
     id_col: str = "message_id",
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Send every routed message and store one delivery row per message at
     ``results_path``; returns the stored rows. A sender exception is recorded as a
-    failed delivery, and every message is tried."""
+    failed delivery, and every message is tried.
+
+    With ``partition_col`` (a string column of ``routed``), the deliveries are stored
+    partitioned by it, replacing only the partitions this call writes, so the
+    deliveries of several runs can be sent and recorded in one job.
+    """
     # Ship this module's code with the task, so executors need not have the
     # package installed to run the send loop.
     register_pickle_by_value(sys.modules[__name__])
     if id_col not in routed.columns:
         routed = routed.withColumn(id_col, F.coalesce(F.col("dedup_id"), stable_id(F.col("body"))))
-    sent = routed.select("queue", "body", "group_id", "dedup_id", id_col).mapInPandas(
-        _sending(factory, id_col), DELIVERY_SCHEMA
-    )
-    sent.write.mode("overwrite").parquet(results_path)
-    return spark.read.parquet(results_path)
+    schema = DELIVERY_SCHEMA
+    columns = ["queue", "body", "group_id", "dedup_id", id_col]
+    if partition_col is not None:
+        schema += f", {partition_col} string"
+        columns.append(partition_col)
+    sent = routed.select(*columns).mapInPandas(_sending(factory, id_col, partition_col), schema)
+    if partition_col is None:
+        sent.write.mode("overwrite").parquet(results_path)
+    else:
+        sent.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(
+            results_path
+        )
+    return spark.read.schema(schema).parquet(results_path)
 
 
 def failed_deliveries(results: DataFrame) -> DataFrame:

@@ -59,8 +59,10 @@ def start_monitor_stream(
     """Run the monitor at every distinct tick time arriving at ``ticks_path``.
 
     With ``sender_factory`` and ``deliveries_path``, each tick's stored alerts are
-    sent once: a tick whose deliveries are already recorded (a replayed micro-batch)
-    is not sent again. ``on_tick(tick, stored_rows)`` is called after a tick's
+    sent once: the ticks of a micro-batch whose deliveries are not yet recorded are
+    sent in one job and recorded under one partition per tick, and a tick whose
+    deliveries are recorded (a replayed micro-batch) is not sent again.
+    ``on_tick(tick, stored_rows)`` is called for each tick after the micro-batch's
     alerts are stored and sent.
     """
     reader = spark.readStream.schema(schemas.MONITOR_TICKS)
@@ -75,15 +77,18 @@ def start_monitor_stream(
         tables = load_tables()
         rows = alerts_at_times(tables, times, grace_days, codes)
         write_runs(rows, outbox_path)
-        for t in times:
-            key = run_key(as_of_text(t))
-            stored = read_outbox(spark, outbox_path, as_of_text(t), rows.schema)
-            if sender_factory is not None and deliveries_path:
-                done = f"{deliveries_path.rstrip('/')}/{RUN_PART}={key}"
-                if not path_exists(spark, done) and stored.count() > 0:
-                    deliver(spark, stored, sender_factory, done)
-            if on_tick is not None:
-                on_tick(as_of_text(t), stored)
+        if sender_factory is not None and deliveries_path:
+            root = deliveries_path.rstrip("/")
+            keys = [run_key(as_of_text(t)) for t in times]
+            pending = [k for k in keys if not path_exists(spark, f"{root}/{RUN_PART}={k}")]
+            if pending:
+                # One job sends the alerts of every tick not yet delivered and records
+                # them under their tick's partition.
+                stored = read_outbox(spark, outbox_path, None, rows.schema).filter(F.col(RUN_PART).isin(pending))
+                deliver(spark, stored, sender_factory, root, partition_col=RUN_PART)
+        if on_tick is not None:
+            for t in times:
+                on_tick(as_of_text(t), read_outbox(spark, outbox_path, as_of_text(t), rows.schema))
 
     writer = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     return _trigger(writer, trigger).start()

@@ -121,6 +121,10 @@ def test_monitor_stream_sends_each_tick_once(spark, root):
     stored = S.monitor_stream_results(spark, outbox).count()
     assert first == stored > 0
     assert len(sent_messages(sent)) == first
+    recorded = spark.read.parquet(deliveries)
+    assert recorded.count() == first
+    ticks_with_alerts = S.monitor_stream_results(spark, outbox).select("tick_ts").distinct().count()
+    assert recorded.select("run").distinct().count() == ticks_with_alerts
 
 
 def test_forward_exceptions(spark, root):
