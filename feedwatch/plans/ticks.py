@@ -48,8 +48,13 @@ def alert_counts_by_tick(
     the tick; a NULL deadline never fires.
     """
     open_rows = C.open_batches(tables.batch_txn, codes)
-    opened = C.missing_summary(tables.batch_config_dtl, tables.batch_txn_dtl, open_rows).select(
-        F.expr(START_OF_TIME).alias(TIME), F.lit(1).alias("o"), F.lit(0).alias("d")
+    # One open-batch alert per feed with an open batch and a manifest: counting them
+    # needs the manifest only, not the receipts.
+    opened = (
+        C.open_manifest(tables.batch_config_dtl, open_rows)
+        .select(C.FEED)
+        .distinct()
+        .select(F.expr(START_OF_TIME).alias(TIME), F.lit(1).alias("o"), F.lit(0).alias("d"))
     )
     delayed = L.latest_monitored(tables.batch_config, tables.batch_txn, codes).select(
         _delay_threshold(grace_days).alias(TIME), F.lit(0).alias("o"), F.lit(1).alias("d")
