@@ -405,17 +405,36 @@ def open_batch_age(
     time, and how many of its feed's expected files this batch itself still lacks,
     to rank the oldest gaps first.
 
-    The missing count comes from reconciling each open batch alone, so a file that
-    only another open batch delivered still counts as missing here.
+    The missing count reconciles each open batch alone, so a file that only another
+    open batch delivered still counts as missing here. It is the feed's manifest
+    rows minus those matched by the batch's distinct received manifest keys, so no
+    (batch, manifest entry) pairs are formed: a feed with many open batches and a
+    long manifest costs its receipts and manifest, not their product.
     """
-    per_batch = C.open_batch_status_per_batch(manifest, receipts, batches, codes)
-    missing = per_batch.groupBy(BATCH).agg(F.count_if(~F.col("file_rcvd")).alias("missing_files"))
     open_keys = (
         C.open_batches(batches, codes)
         .filter(F.col(BATCH).isNotNull())
         .groupBy(FEED, BATCH)
         .agg(F.max("batch_txn_wndw_end_dt").alias("wndw_end"))
     )
+    per_entry = manifest.filter(F.col(FEED).isNotNull()).groupBy(FEED, ENTRY).agg(F.count(F.lit(1)).alias("rows"))
+    per_feed = per_entry.groupBy(FEED).agg(F.sum("rows").alias("expected"))
+    matched = (
+        receipts.filter(F.col(ENTRY).isNotNull())
+        .join(open_keys.select(BATCH, FEED), [BATCH, FEED], "left_semi")
+        .select(BATCH, FEED, ENTRY)
+        .distinct()
+        .join(per_entry.filter(F.col(ENTRY).isNotNull()), [FEED, ENTRY], "inner")
+        .groupBy(BATCH, FEED)
+        .agg(F.sum("rows").alias("matched"))
+    )
+    missing = (
+        open_keys.select(BATCH, FEED)
+        .join(per_feed, FEED, "inner")
+        .join(matched, [BATCH, FEED], "left")
+        .groupBy(BATCH)
+        .agg(F.sum(F.col("expected") - F.coalesce(F.col("matched"), F.lit(0))).alias("missing_files"))
+    )
     return (
         open_keys.join(missing, BATCH, "left")
         .select(
