@@ -91,6 +91,13 @@ def count_field(doc: Column, key: str) -> Column:
     return F.when(usable, F.try_variant_get(v, "$", "bigint"))
 
 
+def text_field(doc: Column, key: str) -> Column:
+    """The top-level ``key`` of a parsed document as text when it is a JSON string,
+    else NULL (other types, absent keys, documents that are not objects)."""
+    v = F.variant_get(doc, _path(key), "variant")
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 class Value:
     """A JSON value under test: the variant and the derived columns rules read. Any
     derived column not given is computed from the variant."""

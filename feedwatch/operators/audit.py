@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_CODES, MonitorCodes
-from feedwatch.functions.jsonschema import count_field, parse_document
+from feedwatch.functions.jsonschema import count_field, parse_document, text_field
 from feedwatch.operators import completeness as C
 from feedwatch.operators import lateness as L
 from feedwatch.session import as_of_literal
@@ -51,6 +51,37 @@ def duplicate_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
+def receipt_checksum_conflicts(receipts: DataFrame) -> DataFrame:
+    """(batch, manifest key) pairs received more than once, with the payload checksums
+    of the copies: ``checksums``, the number of distinct ``checksum_md5`` texts among
+    them, ``unreadable``, copies without one (missing key, other type, broken
+    payload), and ``conflicting``, true when the copies carry different checksums:
+    the file was corrected and sent again rather than replayed.
+
+    Distinct counts are planned as two aggregation levels, so one busy pair is
+    combined map-side like any other.
+    """
+    copies = receipts.filter(F.col(ENTRY).isNotNull()).select(
+        BATCH, ENTRY, FEED, RECEIPT,
+        text_field(parse_document(F.col("batch_txn_json_dtl")), "checksum_md5").alias("_checksum"),
+    )
+    return (
+        copies.groupBy(BATCH, ENTRY)
+        .agg(
+            F.min(FEED).alias(FEED),
+            F.count(F.lit(1)).alias("receipt_rows"),
+            F.countDistinct(RECEIPT).alias("distinct_receipts"),
+            F.countDistinct("_checksum").alias("checksums"),
+            F.count_if(F.col("_checksum").isNull()).alias("unreadable"),
+        )
+        .filter(F.col("receipt_rows") > 1)
+        .select(
+            BATCH, ENTRY, FEED, "receipt_rows", "distinct_receipts", "checksums", "unreadable",
+            (F.col("checksums") > 1).alias("conflicting"),
+        )
+    )
+
+
 def unexpected_receipts(receipts: DataFrame, manifest: DataFrame) -> DataFrame:
     """Distinct receipts whose file no manifest entry of their feed expects."""
     expected = manifest.filter(F.col(ENTRY).isNotNull()).select(FEED, ENTRY).distinct()

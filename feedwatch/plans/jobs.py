@@ -500,6 +500,12 @@ def receipt_lateness_by_week(spark, root):
     return A.receipt_lateness_by_week(read_table(spark, root, "batch_txn"), read_table(spark, root, "batch_txn_dtl"))
 
 
+def receipt_checksum_conflicts(spark, root):
+    """Expected files a batch received more than once, with whether the copies'
+    payload checksums differ."""
+    return A.receipt_checksum_conflicts(read_table(spark, root, "batch_txn_dtl"))
+
+
 def receipt_payload_checks(spark, root):
     """Every receipt's payload record count and size beside its file's typical
     values, with a flag for loads that look truncated."""

@@ -131,3 +131,61 @@ def test_payload_checks_on_odd_tables(spark):
         " OR (batch_config_dtl_sk IS NULL AND typical_record_count IS NOT NULL)"
     )
     assert bad.count() == 0
+
+
+def checksum_of(text):
+    try:
+        doc = json.loads(text) if text is not None else None
+    except ValueError:
+        return None
+    v = doc.get("checksum_md5") if isinstance(doc, dict) else None
+    return v if isinstance(v, str) else None
+
+
+COPIES = [
+    # Replayed: one receipt twice, same checksum.
+    (1, 10, 1, 11, payload(5, 50, checksum_md5="a" * 32)),
+    (1, 10, 1, 11, payload(5, 50, checksum_md5="a" * 32)),
+    # Sent again corrected: new receipt key, new checksum, plus a copy without one.
+    (2, 10, 1, 12, payload(5, 50, checksum_md5="b" * 32)),
+    (3, 10, 1, 12, payload(6, 60, checksum_md5="c" * 32)),
+    (4, 10, 1, 12, payload(6, 60, checksum=("c" * 32))),
+    # Sent again unchanged, one copy's payload broken.
+    (5, 11, 2, 21, payload(1, 1, checksum_md5="d" * 32)),
+    (6, 11, 2, 21, '{"checksum_md5": "' + "d" * 16),
+    (7, 11, 2, 21, payload(1, 1, checksum_md5=7)),
+    # Received once, and a receipt without a manifest key: not reported.
+    (8, 12, 2, 22, payload(1, 1, checksum_md5="e" * 32)),
+    (9, 12, 2, None, payload(1, 1, checksum_md5="e" * 32)),
+    (10, 12, 2, None, payload(1, 1, checksum_md5="f" * 32)),
+]
+
+
+def test_checksum_conflicts_match_plain_rules(spark):
+    got = {(r["batch_txn_sk"], r["batch_config_dtl_sk"]): r.asDict()
+           for r in A.receipt_checksum_conflicts(spark.createDataFrame(COPIES, SCHEMA)).collect()}
+    groups = {}
+    for receipt, batch, feed, entry, text in COPIES:
+        if entry is not None:
+            groups.setdefault((batch, entry), []).append((receipt, feed, checksum_of(text)))
+    want = {}
+    for key, rows in groups.items():
+        if len(rows) > 1:
+            sums = {c for _, _, c in rows if c is not None}
+            want[key] = {
+                "batch_txn_sk": key[0], "batch_config_dtl_sk": key[1], "batch_config_sk": min(f for _, f, _ in rows),
+                "receipt_rows": len(rows), "distinct_receipts": len({r for r, _, _ in rows}),
+                "checksums": len(sums), "unreadable": sum(c is None for _, _, c in rows),
+                "conflicting": len(sums) > 1,
+            }
+    assert got == want
+    assert {k for k, v in got.items() if v["conflicting"]} == {(10, 12)}
+
+
+def test_checksum_conflicts_cover_duplicate_receipts(spark):
+    root = data_dir("odd")
+    got = jobs.receipt_checksum_conflicts(spark, root)
+    dup = jobs.duplicate_receipts(spark, root)
+    cols = ["batch_txn_sk", "batch_config_dtl_sk", "batch_config_sk", "receipt_rows", "distinct_receipts"]
+    assert sorted(got.select(*cols).collect()) == sorted(dup.select(*cols).collect())
+    assert got.filter("checksums + unreadable > receipt_rows OR (conflicting AND checksums < 2)").count() == 0
