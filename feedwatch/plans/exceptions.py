@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from feedwatch.codes import CONTROL_TARGET
 from feedwatch.functions.envelope import envelope, envelope_json, random_id
 from feedwatch.functions.text import NONE_TEXT, event_time_text
-from feedwatch.schemas import ENVELOPE_FIELDS
 from feedwatch.session import as_of_literal
 
 FILLED = (
