@@ -51,7 +51,7 @@ def start_monitor_stream(
     grace_days: int = DEFAULT_GRACE_DAYS,
     codes: MonitorCodes = DEFAULT_CODES,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
     on_tick: Callable[[str, DataFrame], None] | None = None,
     sender_factory=None,
     deliveries_path: str | None = None,
@@ -63,7 +63,9 @@ def start_monitor_stream(
     sent in one job and recorded under one partition per tick, and a tick whose
     deliveries are recorded (a replayed micro-batch) is not sent again.
     ``on_tick(tick, stored_rows)`` is called for each tick after the micro-batch's
-    alerts are stored and sent.
+    alerts are stored and sent. ``max_files_per_trigger`` (100 by default, None
+    for no limit) bounds how many tick files, and so ticks, one micro-batch
+    evaluates, for instance when catching up after an outage.
     """
     reader = spark.readStream.schema(schemas.MONITOR_TICKS)
     if max_files_per_trigger:
