@@ -157,3 +157,27 @@ def test_sum_before_matches_plain_counts(spark, points, probes, inclusive):
         else:
             want[i] = sum(w for pt, w in points if pt is not None and (pt <= t if inclusive else pt < t))
     assert got == want
+
+
+def brute_open_batch_missing(manifest, batches, receipts):
+    """Per open batch key: manifest rows of each of its feeds that no receipt of that
+    batch and feed matched, summed over the key's feeds."""
+    pairs = {(k, f) for k, f, s, d, w in batches if s == OPEN and k is not None}
+    out = Counter()
+    for k, f in pairs:
+        got = {e for e, b, rf in receipts if b == k and rf == f and e is not None}
+        out[k] += sum(1 for e, mf, n in manifest if mf == f and (e is None or e not in got))
+    return out
+
+
+@SETTINGS
+@given(feeds_st, manifest_st, batches_st, receipts_st)
+def test_open_batch_age_missing_match_rule(spark, feeds, manifest, batches, receipts):
+    from feedwatch.operators import audit as A
+
+    t = build(spark, feeds, manifest, batches, receipts)
+    got = A.open_batch_age(t.batch_config_dtl, t.batch_txn_dtl, t.batch_txn, AS_OF).collect()
+    want = brute_open_batch_missing(manifest, batches, receipts)
+    assert Counter({r["batch_txn_sk"]: r["missing_files"] for r in got if r["missing_files"]}) == +want
+    keys = {(k, f) for k, f, s, d, w in batches if s == OPEN and k is not None}
+    assert sorted((r["batch_txn_sk"], r["batch_config_sk"]) for r in got) == sorted(keys)
