@@ -1,8 +1,9 @@
 """Exact duplicates by sorting texts.
 
-Splitters sampled from the normalised texts range-partition them, an external sort
-places equal texts next to each other, and comparing each with its neighbour gives the
-runs of equal texts. Everything runs as DataFrame operations.
+Sampled splitters range-partition the normalised texts by their first characters (and by
+a hash, where many begin alike), an external sort places equal texts next to each other,
+and comparing each whole text with its neighbour gives the runs of equal ones. Everything
+runs as DataFrame operations.
 
 A text that more than one row in ``HOT_SHARE`` repeats is first dealt over ``PIECES``
 runs, so that no task sorts all its copies; its runs are then merged by their digest.
@@ -19,6 +20,7 @@ from feedwatch.llm.batches import checkpointed
 
 HOT_SHARE = 1024
 PIECES = 64
+HEAD = 32  # characters of a text that splitters hold, so that they stay small
 
 # DuckDB SQL for the result of exact_duplicates over a table ``documents``.
 EXACT_DUPLICATES_SQL = """
@@ -47,8 +49,9 @@ def _runs(docs: DataFrame, id_column: str, text_column: str, keep_rows: bool) ->
     # At most HOT_SHARE digests have more than this share of the rows.
     hot = [r["digest"] for r in rows.groupBy(digest.alias("digest")).count().filter(F.col("count") * HOT_SHARE > total).filter("count > 1").collect()] if total else []
     piece = F.when(digest.isin(hot), F.pmod(F.xxhash64("id"), F.lit(PIECES))).otherwise(0) if hot else F.lit(0).cast("long")
-    sorted_rows = rows.withColumn("piece", piece).repartitionByRange("body", "piece")
-    run = Window.partitionBy("body", "piece").orderBy(F.desc_nulls_last("id"))
+    order = ["head", "digest", "piece"]
+    sorted_rows = rows.withColumns({"head": F.left("body", F.lit(HEAD)), "digest": digest, "piece": piece}).repartitionByRange(*order)
+    run = Window.partitionBy(*order, "body").orderBy(F.desc_nulls_last("id"))
     return sorted_rows.withColumns({"place": F.row_number().over(run), "leader": F.first("id").over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
 
 
@@ -61,9 +64,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     that id, one. A null id counts as the smallest. Other columns are not read.
     """
     marked = checkpointed(_runs(docs, id_column, text_column, keep_rows=False).select("id", "piece", "place", "leader", F.sha2("body", 256).alias("text_sha256")))
-    runs = marked.groupBy("text_sha256").agg(F.max("leader").alias("keep_id"), F.count("*").alias("group_size"))
+    # A hot text stays dealt over its pieces: only its runs, one row for each, meet.
+    text, run = Window.partitionBy("text_sha256"), ["text_sha256", "piece"]
+    runs = marked.groupBy(*run).agg(F.max("leader").alias("best"), F.count("*").alias("copies"))
+    groups = runs.select(*run, F.max("best").over(text).alias("keep_id"), F.sum("copies").over(text).alias("group_size"))
     kept = (F.col("place") == 1) & F.col("leader").eqNullSafe(F.col("keep_id"))
-    return marked.join(runs, "text_sha256").select(F.col("id").alias("doc_id"), "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    return marked.join(groups, run).select(F.col("id").alias("doc_id"), "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
