@@ -154,14 +154,15 @@ def fit_strings(insults: list[str], ordinary: list[str]) -> Model:
     variants = [w[:i] + extra + w[i:] for w in insults for i in range(1, len(w)) for extra in ("x", w[i])]
     strings = [*insults, *variants, *ordinary]
     cut, firsts = windows(strings)
-    vectors = embedded(cut[firsts])
+    cut = cut[firsts]
     toxic = np.arange(len(strings)) < len(insults) + len(variants)
     step = max(1, (~toxic).sum() // LANDMARKS)
-    landmarks = np.concatenate((vectors[: min(len(insults), LANDMARKS)], vectors[~toxic][::step]))
+    landmarks = embedded(np.concatenate((cut[: min(len(insults), LANDMARKS)], cut[~toxic][::step])))
     values, axes = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-4
     root = axes[:, kept] / np.sqrt(values[kept])
-    features = np.column_stack(((vectors @ landmarks.T) @ root, np.ones(len(strings))))
+    kernel = np.concatenate([embedded(cut[i : i + 256]) @ landmarks.T for i in range(0, len(cut), 256)])
+    features = np.column_stack((kernel @ root, np.ones(len(strings))))
     cost = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(strings)
     found = support_vectors(features, toxic, cost)
     weights = (landmarks.T @ (root @ found[:-1])).astype(np.float32)
