@@ -91,7 +91,9 @@ def token_counts(docs: DataFrame, cache: str, id_column: str = "doc_id", text_co
     counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
 
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), content_digest.alias("content"))
-    return rows.join(_stored(spark, cache, version), "content").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    # The counts are dealt anew after they were made distinct: a join of two plain shuffles
+    # can be split where one text has very many copies.
+    return rows.join(_stored(spark, cache, version).hint("rebalance"), "content").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def _stored(spark, cache: str, version: str) -> DataFrame:
