@@ -87,12 +87,15 @@ class CrossParser:
         tables, offset, self.starts = [], 0, []
         for text in texts:
             table = suffix_automaton(self.classes[text].tolist(), self.alphabet)
+            # A last state that nothing goes on from: where a text begins, and where it is
+            # after a letter that the language doesn't have.
+            table = np.concatenate((table, np.full((1, self.alphabet), -1)))
             # A step that breaks the phrase starts the next one with the same character;
             # it is stored as the complement of the state it leads to.
-            fresh = np.where(table[0] >= 0, table[0], 0) + offset
+            fresh = np.where(table[0] >= 0, table[0], len(table) - 1) + offset
             tables.append(np.where(table >= 0, table + offset, ~fresh))
-            self.starts.append(offset)
             offset += len(table)
+            self.starts.append(offset - 1)
         # States are kept as the place of their row, which saves a product for each step.
         table = np.concatenate(tables)
         self.table = np.where(table >= 0, table * self.alphabet, ~(~table * self.alphabet)).astype(np.int32).ravel()
@@ -110,7 +113,7 @@ class CrossParser:
         lengths, begins = lengths[order], begins[order]
         classes = self.classes[np.concatenate([*texts, np.zeros(1, np.uint32)])]
         states = np.repeat(np.array(self.starts, np.int32)[:, None] * self.alphabet, len(order), axis=1).astype(np.int32)
-        counts = np.ones(states.shape, np.int32)
+        counts = np.zeros(states.shape, np.int32)
         active = np.searchsorted(-lengths, -np.arange(STRETCH), side="left")
         for step in range(STRETCH):
             left = int(active[step])  # the stretches that have another character
