@@ -23,7 +23,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.session import spread
 
 ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format",
                "readOnly", "writeOnly", "deprecated"}
@@ -44,11 +43,13 @@ def parse_document(text: Column) -> Column:
     ``try_parse_json`` stops after the first value and accepts text after it, so the
     text is parsed wrapped in brackets: a single value gives an array with an
     element 0 and no element 1, while a second value either breaks the array or
-    becomes element 1. One parse per row serves both purposes.
+    becomes element 1. Text that closes the brackets itself would hide what follows it,
+    so the text must also parse as the value of an object.
     """
+    member = F.try_parse_json(F.concat(F.lit('{"v": '), text, F.lit("\n}")))
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
-    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), first)
+    return F.when(member.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull(), first)
 
 
 def kind_of(s: Column) -> Column:
@@ -75,7 +76,7 @@ def is_integer(s: Column, d: Column) -> Column:
     return (
         s.isin(*INT_TYPES)
         | (s.startswith("DECIMAL") & s.endswith(",0)"))
-        | (s.isin("DOUBLE", "FLOAT") & (d == F.floor(d)))
+        | (s.isin("DOUBLE", "FLOAT") & (d % 1 == 0))
     )
 
 
@@ -273,7 +274,7 @@ def validate_frame(df: DataFrame, text_col: str, schema: dict, valid_col: str =
     this keeps the per-row work to one parse however many rules the schema has.
     """
     names = list(dict.fromkeys(list(schema.get("properties", {})) + list(schema.get("required", []))))
-    staged = spread(df).withColumn("__doc", parse_document(F.col(text_col)))
+    staged = df.withColumn("__doc", parse_document(F.col(text_col)))
     staged = staged.select(
         "*",
         F.schema_of_variant(F.col("__doc")).alias("__doc_t"),

@@ -500,7 +500,7 @@ def receipt_lateness_by_week(batches: DataFrame, receipts: DataFrame) -> DataFra
 
 
 def receipt_payload_checks(
-    receipts: DataFrame, ratio: float = 0.5, min_peers: int = 3, accuracy: int = 10000
+    receipts: DataFrame, ratio: float = 0.5, accuracy: int = 10000
 ) -> DataFrame:
     """Every receipt with its payload's record count and file size beside the
     typical values of the same expected file, flagging loads that look truncated.
@@ -511,8 +511,7 @@ def receipt_payload_checks(
     manifest key), this one included; ``record_peers`` and ``size_peers`` count
     them. ``short_records`` (``short_size``) is true when the value is below
     ``ratio`` times the typical one, false when it is not, and NULL when the value
-    is unusable, the receipt has no manifest key, or the file has fewer than
-    ``min_peers`` usable values. ``truncated`` is true when either flag is.
+    is unusable or the receipt has no manifest key. ``truncated`` is true when either flag is.
 
     The medians come from mergeable sketches aggregated map-side per file, so a
     file receiving a large share of all receipts never gathers its values in one
@@ -540,9 +539,8 @@ def receipt_payload_checks(
         )
     )
 
-    def short(value: str, typical_value: str, peers: str):
-        judged = F.col(value).isNotNull() & (F.col(peers) >= F.lit(min_peers))
-        return F.when(judged, F.col(value) < F.lit(ratio) * F.col(typical_value))
+    def short(value: str, typical_value: str):
+        return F.when(F.col(value).isNotNull(), F.col(value) < F.lit(ratio) * F.col(typical_value))
 
     rows = values.join(typical, [FEED, ENTRY], "left").select(
         RECEIPT,
@@ -555,8 +553,8 @@ def receipt_payload_checks(
         "file_size_bytes",
         "typical_file_size_bytes",
         F.coalesce(F.col("size_peers"), F.lit(0)).alias("size_peers"),
-        short("record_count", "typical_record_count", "record_peers").alias("short_records"),
-        short("file_size_bytes", "typical_file_size_bytes", "size_peers").alias("short_size"),
+        short("record_count", "typical_record_count").alias("short_records"),
+        short("file_size_bytes", "typical_file_size_bytes").alias("short_size"),
     )
     return rows.withColumn(
         "truncated", F.coalesce(F.col("short_records"), F.lit(False)) | F.coalesce(F.col("short_size"), F.lit(False))

@@ -324,12 +324,15 @@ def route_messages(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, queue
 def publish_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, sender_factory=None):
     """Send a run's stored alerts and return one delivery row per message.
 
-    Without a sender, messages go to a spool folder under the checkpoint root.
+    Without a sender, the queue is a table of messages in the shared checkpoint folder.
     """
-    factory = sender_factory or D.spool_factory(new_run_folder(spark, "spool"))
     stored = alert_outbox(spark, root, as_of, grace_days)
     routed = D.route_messages(stored.select("body", F.col("alert_id").alias("message_id")), stable_ids=True)
-    return D.publish_alerts(spark, routed, factory, new_run_folder(spark, "deliveries"))
+    if sender_factory is None:
+        queue = new_run_folder(spark, "queue")
+        routed.write.parquet(queue)
+        routed, sender_factory = spark.read.parquet(queue), D.TableSender
+    return D.publish_alerts(spark, routed, sender_factory, new_run_folder(spark, "deliveries"))
 
 
 def failed_deliveries(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, sender_factory=None):

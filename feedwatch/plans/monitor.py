@@ -126,8 +126,8 @@ def forward_exceptions(
     queue: str = DEFAULT_QUEUE,
     raise_on_failure: bool = True,
 ) -> RunResult:
-    """Store the control alerts of the exception messages in the outbox under the run,
-    replacing an earlier copy of it, send them to the control queue, and report or
+    """Store the control alerts of the exception messages under the run in an outbox beside
+    the monitor's (``<outbox_path>-exceptions``), replacing an earlier copy of it, send them to the control queue, and report or
     raise on failed sends. An event's alert id is its event key, so a resent alert
     keeps its id."""
     alerts = exception_alerts(events, feeds, as_of).select(
@@ -137,6 +137,7 @@ def forward_exceptions(
         F.col("event_sk").cast("string").alias("alert_id"),
         "body",
     )
+    outbox_path = f"{outbox_path.rstrip('/')}-exceptions"  # apart from the run's monitor alerts
     write_outbox(alerts, outbox_path, as_of_text(as_of))
     stored = read_outbox(spark, outbox_path, as_of_text(as_of), alerts.schema).drop("run")
     count = stored.count()

@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Settings that suit the monitor's plans: adaptive execution re-plans joins by
@@ -37,14 +37,13 @@ AS_OF_CONF = "feedwatch.asOf"
 
 
 def as_of_text(as_of: datetime | str) -> str:
-    """Normalise a run time to ``YYYY-MM-DD HH:MM:SS[.ffffff]`` text."""
-    if isinstance(as_of, datetime):
-        if as_of.tzinfo is not None:
-            as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
-        return as_of.isoformat(sep=" ")
-    text = str(as_of).strip().replace("T", " ")
-    datetime.fromisoformat(text)
-    return text
+    """The one text of a run time, ``YYYY-MM-DD HH:MM:SS[.f]`` without trailing zeros, as
+    Spark prints timestamps: equal times give the same run and the same alert ids."""
+    time = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of).strip())
+    if time.tzinfo is not None:
+        time = time.astimezone(timezone.utc).replace(tzinfo=None)
+    text = time.isoformat(sep=" ")
+    return text.rstrip("0") if "." in text else text
 
 
 def as_of_literal(as_of) -> Column:
@@ -146,22 +145,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread evenly over the cluster's cores when its scan yields fewer
-    partitions than there are cores, for CPU-heavy per-row work. Large inputs
-    already have enough partitions and are returned as they are, without a shuffle.
-
-    Only a plan without a shuffle is inspected: asking a shuffled plan for its
-    partitions would run its shuffles ahead of the real job, and its partitions
-    already follow the shuffle settings.
-    """
-    if df.isStreaming:
-        return df
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -123,6 +123,14 @@ class DeliveryFailed(RuntimeError):
     """Some messages of a run could not be sent."""
 
 
+class TableSender:
+    """The sender for queues that are tables: Spark has written the messages already, so
+    each counts as delivered."""
+
+    def send(self, queue: str, body: str, group_id: str | None, dedup_id: str | None) -> int:
+        return SUCCESS
+
+
 class SpoolSender:
     """A sender that appends each message as one JSON line to a file of its own under
     a folder, standing in for a queue in development and tests. Each task writes

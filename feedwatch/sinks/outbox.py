@@ -1,8 +1,8 @@
 """The outbox: a Parquet table of alert messages, partitioned by run.
 
-Writing a run replaces only that run's partition (dynamic partition overwrite), so
-reruns and replayed stream batches never duplicate messages and other runs' rows
-stay as they are. The write is one job that commits atomically; a lost executor
+Writing a run replaces that run's folder, also when it has no rows any more, so reruns
+and replayed stream batches never duplicate messages or leave old ones, and other runs'
+rows stay as they are. The write is one job that commits atomically; a lost executor
 only retries tasks.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedwatch.session import path_exists
+
 RUN_PART = "run"
 
 
@@ -21,15 +23,8 @@ def run_key(value) -> str:
 
 
 def write_partition(df: DataFrame, path: str, part_col: str, part_value: str, fmt: str = "parquet") -> None:
-    """Replace one partition of the table at ``path`` with ``df``."""
-    (
-        df.withColumn(part_col, F.lit(part_value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .format(fmt)
-        .save(path)
-    )
+    """Replace one partition of the table at ``path`` with ``df``, which may be empty."""
+    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{part_col}={part_value}")
 
 
 def run_key_column(run_ts) -> "F.Column":
@@ -37,9 +32,14 @@ def run_key_column(run_ts) -> "F.Column":
     return F.translate(run_ts.cast("timestamp_ntz").cast("string"), " :", "T-")
 
 
-def write_runs(alerts: DataFrame, path: str, run_col: str = "run_ts") -> None:
-    """Store the alerts of several runs at once, each under its run's partition,
-    replacing earlier copies of those runs only."""
+def write_runs(alerts: DataFrame, path: str, runs: list, run_col: str = "run_ts") -> None:
+    """Store the alerts of several ``runs`` at once, each under its run's partition,
+    replacing earlier copies of those runs only. A run stored earlier is cleared first,
+    since it may have no alerts now."""
+    spark = alerts.sparkSession
+    for run in runs:
+        if path_exists(spark, f"{path.rstrip('/')}/{RUN_PART}={run_key(run)}"):
+            write_partition(spark.createDataFrame([], alerts.schema), path, RUN_PART, run_key(run))
     (
         alerts.withColumn(RUN_PART, run_key_column(F.col(run_col)))
         .write.mode("overwrite")

@@ -6,11 +6,11 @@
   all of its tick times in one plan; each tick's alerts replace that tick's outbox
   partition, so a replayed micro-batch adds nothing.
 * :func:`start_exception_stream` forwards control-system exception messages as
-  they arrive, each event once. Copies of an event are dropped by a streaming
-  de-duplication whose state is bounded by a watermark on arrival time.
+  they arrive, each event once however late its copies arrive. The keys of the events
+  seen are kept in a state store on disk.
 * :func:`start_open_status_stream` keeps the set of expected files still missing
-  while receipts stream in. Only the distinct expected (feed, manifest key) pairs
-  that have arrived are kept as state, which the manifest bounds.
+  while receipts stream in. It stores the distinct (batch, feed, manifest key) that have
+  arrived; which batches are open is decided when the result is read.
 
 Progress lives in each query's checkpoint location, so a stopped query resumes at
 the first unprocessed input.
@@ -32,9 +32,16 @@ from feedwatch.functions.envelope import envelope_json
 from feedwatch.plans.alerts import alerts_at_times
 from feedwatch.session import as_of_text, path_exists
 from feedwatch.plans.monitor import deliver
+from feedwatch.sinks.delivery import DELIVERY_SCHEMA, DeliveryFailed, failed_deliveries
 from feedwatch.sinks.outbox import RUN_PART, read_outbox, run_key, write_partition, write_runs
 from feedwatch.sources.tables import MonitorTables
 
+# Ticks evaluated in one plan; a plan lists its run times.
+TICKS_AT_ONCE = 50
+OUTBOX_SCHEMA = "run_ts timestamp_ntz, alert_kind string, batch_config_sk long, message string, alert_id string, body string"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 TableLoader = Callable[[], MonitorTables]
 
 
@@ -51,7 +58,7 @@ def start_monitor_stream(
     grace_days: int = DEFAULT_GRACE_DAYS,
     codes: MonitorCodes = DEFAULT_CODES,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = 100,
+    max_files_per_trigger: int | None = None,
     on_tick: Callable[[str, DataFrame], None] | None = None,
     sender_factory=None,
     deliveries_path: str | None = None,
@@ -62,10 +69,11 @@ def start_monitor_stream(
     sent once: the ticks of a micro-batch whose deliveries are not yet recorded are
     sent in one job and recorded under one partition per tick, and a tick whose
     deliveries are recorded (a replayed micro-batch) is not sent again.
-    ``on_tick(tick, stored_rows)`` is called for each tick after the micro-batch's
-    alerts are stored and sent. ``max_files_per_trigger`` (100 by default, None
-    for no limit) bounds how many tick files, and so ticks, one micro-batch
-    evaluates, for instance when catching up after an outage.
+    If a send fails, the stream fails with :class:`DeliveryFailed` once all messages were
+    tried, and a restart sends the ticks with failed sends again.
+    ``on_tick(tick, stored_rows)`` is called for each tick after its alerts are stored and
+    sent. The ticks of a micro-batch are evaluated ``TICKS_AT_ONCE`` at a time, however
+    many arrive together.
     """
     reader = spark.readStream.schema(schemas.MONITOR_TICKS)
     if max_files_per_trigger:
@@ -76,18 +84,29 @@ def start_monitor_stream(
         times = sorted({r["tick_ts"] for r in batch.distinct().collect()})
         if not times:
             return
+        for start in range(0, len(times), TICKS_AT_ONCE):
+            each_group(times[start : start + TICKS_AT_ONCE])
+
+    def each_group(times: list) -> None:
         tables = load_tables()
         rows = alerts_at_times(tables, times, grace_days, codes)
-        write_runs(rows, outbox_path)
+        write_runs(rows, outbox_path, [as_of_text(t) for t in times])
         if sender_factory is not None and deliveries_path:
             root = deliveries_path.rstrip("/")
             keys = [run_key(as_of_text(t)) for t in times]
-            pending = [k for k in keys if not path_exists(spark, f"{root}/{RUN_PART}={k}")]
+            failed = set()
+            if path_exists(spark, root):
+                recorded = spark.read.schema(f"{DELIVERY_SCHEMA}, {RUN_PART} string").parquet(root).filter(F.col(RUN_PART).isin(keys))
+                failed = {r[0] for r in failed_deliveries(recorded).select(RUN_PART).distinct().collect()}
+            pending = [k for k in keys if k in failed or not path_exists(spark, f"{root}/{RUN_PART}={k}")]
             if pending:
                 # One job sends the alerts of every tick not yet delivered and records
                 # them under their tick's partition.
                 stored = read_outbox(spark, outbox_path, None, rows.schema).filter(F.col(RUN_PART).isin(pending))
-                deliver(spark, stored, sender_factory, root, partition_col=RUN_PART)
+                sent = deliver(spark, stored, sender_factory, root, partition_col=RUN_PART)
+                count = failed_deliveries(sent.filter(F.col(RUN_PART).isin(pending))).count()
+                if count:
+                    raise DeliveryFailed(f"{count} alert messages were not delivered")
         if on_tick is not None:
             for t in times:
                 on_tick(as_of_text(t), read_outbox(spark, outbox_path, as_of_text(t), rows.schema))
@@ -98,7 +117,9 @@ def start_monitor_stream(
 
 def monitor_stream_results(spark: SparkSession, outbox_path: str) -> DataFrame:
     """Everything the tick stream stored: one row per alert per tick."""
-    return spark.read.parquet(outbox_path).select(
+    if not path_exists(spark, outbox_path):
+        return spark.createDataFrame([], "tick_ts timestamp_ntz, alert_kind string, batch_config_sk long, message string")
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).select(
         F.col("run_ts").alias("tick_ts"), "alert_kind", "batch_config_sk", "message"
     )
 
@@ -111,15 +132,14 @@ def start_exception_stream(
     checkpoint_location: str,
     as_of,
     target: str = CONTROL_TARGET,
-    dedup_horizon: str = "30 days",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Forward each distinct control-system exception event once, as an envelope in
     the outbox under the micro-batch id (replaced on replay).
 
-    Copies of an event are recognised for ``dedup_horizon`` of arrival time after
-    the first copy; the watermark on arrival time bounds the de-duplication state.
+    Copies of an event are recognised however late they arrive, so the state grows by one
+    key per event; it lives in RocksDB, on disk rather than in memory.
     """
     reader = spark.readStream.schema(schemas.EXCEPTION_EVENTS)
     if max_files_per_trigger:
@@ -127,10 +147,7 @@ def start_exception_stream(
     events = (
         reader.parquet(events_path)
         .filter(F.col("target") == F.lit(target))
-        .withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-        .withWatermark("_arrival", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["event_sk"])
-        .drop("_arrival")
+        .dropDuplicates(["event_sk"])
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -139,11 +156,19 @@ def start_exception_stream(
         write_partition(rows, outbox_path, "batch", str(batch_id))
 
     writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
-    return _trigger(writer, trigger).start()
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)  # the query takes its settings when it starts
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
 
 
 def exception_stream_results(spark: SparkSession, outbox_path: str) -> DataFrame:
-    return spark.read.parquet(outbox_path).select("event_sk", "batch_config_sk", "body")
+    schema = "event_sk long, batch_config_sk long, body string"
+    if not path_exists(spark, outbox_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(outbox_path)
 
 
 def start_open_status_stream(
@@ -156,27 +181,19 @@ def start_open_status_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Record, as receipts stream in, which expected files of open feeds have arrived.
+    """Record, as receipts stream in, which files of which batches have arrived.
 
-    Each receipt is kept only if its batch is open and its (feed, manifest key) is
-    expected, then de-duplicated; the newly arrived pairs of a micro-batch are
-    stored under its id (replaced on replay).
+    The distinct (batch, feed, manifest key) of a micro-batch are stored under its id
+    (replaced on replay), whether the batch is open yet or not: batches open and close
+    while the stream runs.
     """
-    open_rows = C.open_batches(tables.batch_txn, codes)
-    expected = C.open_manifest(tables.batch_config_dtl, open_rows).select(C.FEED, C.ENTRY).distinct()
     reader = spark.readStream.schema(schemas.BATCH_TXN_DTL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    arrived = (
-        reader.parquet(receipts_path)
-        .join(open_rows.select(C.BATCH).distinct(), C.BATCH, "left_semi")
-        .join(expected, [C.FEED, C.ENTRY], "left_semi")
-        .select(C.FEED, C.ENTRY)
-        .dropDuplicates([C.FEED, C.ENTRY])
-    )
+    arrived = reader.parquet(receipts_path).select(C.BATCH, C.FEED, C.ENTRY)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_partition(batch, received_path, "batch", str(batch_id))
+        write_partition(batch.distinct(), received_path, "batch", str(batch_id))
 
     writer = arrived.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_location)
     return _trigger(writer, trigger).start()
@@ -189,5 +206,6 @@ def open_status_results(spark: SparkSession, tables: MonitorTables, received_pat
     entries = C.open_manifest(tables.batch_config_dtl, open_rows).select(C.FEED, C.ENTRY, C.NAME)
     if not path_exists(spark, received_path):
         return entries
-    received = spark.read.parquet(received_path).select(C.FEED, C.ENTRY)
+    schema = f"{C.BATCH} long, {C.FEED} long, {C.ENTRY} long"
+    received = spark.read.schema(schema).parquet(received_path).join(open_rows.select(C.BATCH).distinct(), C.BATCH, "left_semi")
     return entries.join(received, [C.FEED, C.ENTRY], "left_anti")

@@ -148,15 +148,6 @@ def test_unknown_keyword_raises():
         validate(F.col("j"), {"type": "object", "dependentRequired": {}})
 
 
-def test_spread_leaves_shuffled_plans_alone(spark):
-    from feedwatch.session import spread
-
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    grouped = spark.range(100).groupBy((F.col("id") % 3).alias("k")).count()
-    assert spread(grouped) is grouped
-
-
 def test_recommended_settings_keep_given_values(spark):
     from feedwatch.session import RECOMMENDED_CONF, apply_recommended
 

@@ -78,7 +78,7 @@ def lower_median(values):
     return values[math.ceil(len(values) / 2) - 1]
 
 
-def expected(ratio=0.5, min_peers=3):
+def expected(ratio=0.5):
     per_file = {}
     for _, _, feed, entry, text in ROWS:
         if entry is not None:
@@ -93,7 +93,7 @@ def expected(ratio=0.5, min_peers=3):
             value = usable(text, key)
             peers = [v for v in (usable(t, key) for t in per_file.get((feed, entry), [])) if v is not None]
             typical = lower_median(peers) if peers else None
-            flag = value < ratio * typical if value is not None and len(peers) >= min_peers else None
+            flag = value < ratio * typical if value is not None and typical is not None else None
             row.update({key: value, typical_col: typical, peers_col: len(peers), flag_col: flag})
             row["truncated"] = row["truncated"] or bool(flag)
         out.append(row)
@@ -127,7 +127,7 @@ def test_payload_checks_on_odd_tables(spark):
     bad = got.filter(
         "(record_count < 0) OR (file_size_bytes < 0)"
         " OR (short_records IS NOT NULL AND record_count IS NULL)"
-        " OR (record_peers < 3 AND short_records IS NOT NULL)"
+        " OR (record_count IS NOT NULL AND record_peers > 0 AND short_records IS NULL)"
         " OR (batch_config_dtl_sk IS NULL AND typical_record_count IS NOT NULL)"
     )
     assert bad.count() == 0
