@@ -34,7 +34,7 @@ def scan_table(
     Values outside the bounds are still read: they only set the split points.
     """
     table = f"{schema_name}.{name}" if schema_name else name
-    reader = spark.read.format("jdbc").options(**options).option("dbtable", table)
+    reader = spark.read.format("jdbc").option("preferTimestampNTZ", "true").options(**options).option("dbtable", table)
     if bounds is not None and num_partitions > 1:
         reader = (
             reader.option("partitionColumn", PARTITION_KEYS[name])
@@ -82,7 +82,7 @@ def scan_query(
     A partitioned read wraps the query as a derived table, since the JDBC source
     allows a split only on ``dbtable``.
     """
-    reader = spark.read.format("jdbc").options(**options)
+    reader = spark.read.format("jdbc").option("preferTimestampNTZ", "true").options(**options)
     text = query.strip().rstrip(";")
     if partition_column and bounds is not None and num_partitions > 1:
         reader = (
