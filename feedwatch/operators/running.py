@@ -58,3 +58,24 @@ def sum_before(points: DataFrame, probes: DataFrame, weights: Sequence[str], inc
         .select(TIME, *[(F.col(w) + F.col(f"_before_{w}")).cast("bigint").alias(w) for w in weights])
     )
     return probes.join(at_probes, TIME, "left")
+
+
+def extremes_before(rows: DataFrame, group: str, order, block, columns: dict[str, str], smallest: bool = False) -> DataFrame:
+    """``rows`` with new ``columns`` (name: source column): the largest value, or with
+    ``smallest`` the smallest, that the source has in rows of the same ``group`` with a
+    smaller ``order``; NULL where there is none.
+
+    ``order`` is distinct within a group, and ``block`` a value that never falls as
+    ``order`` grows. A group's blocks are summed up first, so no task orders more than a
+    block, or one row for each block.
+    """
+    extreme, combine = (F.min, F.least) if smallest else (F.max, F.greatest)
+    before = (Window.unboundedPreceding, -1)
+    cut = rows.withColumns({"_order": F.col(order) if isinstance(order, str) else order, "_block": block})
+    blocks = cut.groupBy(F.col(group).alias("_group"), F.col("_block").alias("_of")).agg(*[extreme(source).alias(f"_all_{name}") for name, source in columns.items()])
+    over_blocks = Window.partitionBy("_group").orderBy("_of").rowsBetween(*before)
+    blocks = blocks.select("_group", "_of", *[extreme(f"_all_{name}").over(over_blocks).alias(f"_far_{name}") for name in columns])
+    in_block = Window.partitionBy(group, "_block").orderBy("_order").rowsBetween(*before)
+    near = cut.withColumns({f"_near_{name}": extreme(source).over(in_block) for name, source in columns.items()})
+    joined = near.join(blocks, near[group].eqNullSafe(blocks["_group"]) & (near["_block"] == blocks["_of"]))
+    return joined.select(*rows.columns, *[combine(f"_near_{name}", f"_far_{name}").alias(name) for name in columns])

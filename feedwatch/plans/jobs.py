@@ -18,6 +18,7 @@ from feedwatch.functions.envelope import envelope_json, random_id
 from feedwatch.functions.jsonschema import RECEIPT_PAYLOAD_SCHEMA, RECEIPT_PAYLOAD_VALID_SQL, validate_frame
 from feedwatch.operators import audit as A
 from feedwatch.operators import completeness as C
+from feedwatch.operators import history as H
 from feedwatch.operators import lateness as L
 from feedwatch.plans import alerts as AL
 from feedwatch.plans import exceptions as EX
@@ -36,6 +37,8 @@ from feedwatch.sources.tables import (
     table_row_counts,
     TABLE_ROW_COUNTS_SQL,
 )
+from feedwatch import schemas
+from feedwatch.streaming import derived as DT
 from feedwatch.streaming import monitor as S
 
 
@@ -515,6 +518,37 @@ def receipt_payload_checks(spark, root):
     return A.receipt_payload_checks(read_table(spark, root, "batch_txn_dtl"))
 
 
+# History ---------------------------------------------------------------------------
+
+
+def batch_window_gaps(spark, root):
+    """Periods of each feed's data that no completed batch loaded."""
+    return H.batch_window_gaps(read_table(spark, root, "batch_txn"))
+
+
+def delay_incident_report(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
+    """Delayed feeds with the exceptions reported about them since their last load."""
+    t = _tables(spark, root)
+    return H.delay_incident_report(t.batch_config, t.batch_txn, read_table(spark, root, "exception_events"),
+                                   _as_of(spark, root, as_of), grace_days)
+
+
+def grace_period_impact(spark, root, as_of=None):
+    """Delay alerts that each possible grace period would have raised."""
+    t = _tables(spark, root)
+    return H.grace_period_impact(t.batch_config, t.batch_txn, _as_of(spark, root, as_of))
+
+
+def sla_attainment(spark, root, as_of=None):
+    """Per feed and month, batches completed in time, late or never."""
+    return H.sla_attainment(read_table(spark, root, "batch_txn_log"), _as_of(spark, root, as_of))
+
+
+def forecast_missed_deadlines(spark, root, cutoff="2026-05-01 00:00:00"):
+    """How likely each batch opened since ``cutoff`` is to miss its deadline."""
+    return H.forecast_missed_deadlines(read_table(spark, root, "batch_txn_log"), cutoff)
+
+
 # Ticks -----------------------------------------------------------------------------
 
 
@@ -576,6 +610,34 @@ def open_status_stream(spark, root, received_path=None, checkpoint_location=None
     return S.open_status_results(spark, t, received_path)
 
 
+def sync_batch_table(spark, root, table_path=None, checkpoint_location=None):
+    """Stream the batch changes until caught up, then return the current batch table.
+
+    Batch keys are serial, so a table part is a range of keys and new changes touch few."""
+    folder = new_run_folder(spark, "batch-table")
+    table_path = table_path or f"{folder}/batches"
+    part = F.coalesce(F.floor(F.col("batch_txn_sk") / (1 << 20)), F.lit(-1))
+    DT.start_derived_table(spark, stream_path(root, "batch_txn_log"), schemas.BATCH_TXN_LOG, part, H.latest_changes,
+                           table_path, checkpoint_location or f"{folder}/checkpoint").awaitTermination()
+    schema = ("batch_txn_sk long, batch_config_sk long, batch_txn_sts_sk int, batch_txn_data_extract_dt timestamp_ntz, "
+              "batch_txn_wndw_bgn_dt timestamp_ntz, batch_txn_wndw_end_dt timestamp_ntz, batch_txn_max_wait_hours int, "
+              "change_sk long, deleted boolean")
+    return DT.read_derived_table(spark, table_path, schema).filter(~F.col("deleted")).drop("deleted")
+
+
+def exception_incidents_stream(spark, root, gap_hours=24, table_path=None, checkpoint_location=None):
+    """Stream the exception messages until caught up, then return the incidents they form."""
+    folder = new_run_folder(spark, "incidents")
+    table_path = table_path or f"{folder}/incidents"
+    part = F.pmod(F.xxhash64("batch_config_sk"), F.lit(64))
+    DT.start_derived_table(spark, stream_path(root, "exception_events"), schemas.EXCEPTION_EVENTS, part,
+                           lambda events: H.exception_incidents(events, gap_hours), table_path,
+                           checkpoint_location or f"{folder}/checkpoint").awaitTermination()
+    schema = ("batch_config_sk long, first_event_ts timestamp_ntz, last_event_ts timestamp_ntz, events long, "
+              "exception_types array<string>")
+    return DT.read_derived_table(spark, table_path, schema)
+
+
 # Reference SQL of each job whose result SQL can state, in the DuckDB dialect with
 # the tables as views under their own names; fill it with feedwatch.sqltext.fill_sql.
 REFERENCE_SQL = {
@@ -625,4 +687,10 @@ REFERENCE_SQL = {
     "receipt_lateness_by_week": A.RECEIPT_LATENESS_BY_WEEK_SQL,
     "alert_counts_by_tick": TK.ALERT_COUNTS_BY_TICK_SQL,
     "delay_alert_changes": TK.DELAY_ALERT_CHANGES_SQL,
+    "batch_window_gaps": H.BATCH_WINDOW_GAPS_SQL,
+    "delay_incident_report": H.DELAY_INCIDENT_REPORT_SQL,
+    "grace_period_impact": H.GRACE_PERIOD_IMPACT_SQL,
+    "sla_attainment": H.SLA_ATTAINMENT_SQL,
+    "sync_batch_table": H.CURRENT_BATCHES_SQL,
+    "exception_incidents_stream": H.EXCEPTION_INCIDENTS_SQL,
 }

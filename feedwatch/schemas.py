@@ -98,6 +98,21 @@ EXCEPTION_EVENTS = _table(
     audit=False,
 )
 
+BATCH_TXN_LOG = _table(
+    ("change_sk", LONG),
+    ("change_op", STR),
+    ("change_ts", TS),
+    ("batch_txn_sk", LONG),
+    ("batch_config_sk", LONG),
+    ("batch_txn_sts_sk", INT),
+    ("batch_txn_data_extract_dt", TS),
+    ("batch_txn_wndw_bgn_dt", TS),
+    ("batch_txn_wndw_end_dt", TS),
+    ("batch_txn_max_wait_hours", INT),
+    ("received_ts", TS),
+    audit=False,
+)
+
 MONITOR_TICKS = _table(("tick_sk", LONG), ("tick_ts", TS), audit=False)
 
 # Declared schema of every table the library reads, by table name.
@@ -109,6 +124,7 @@ TABLES: dict[str, T.StructType] = {
     "look_up_typ_cd": LOOK_UP_TYP_CD,
     "look_up_typ_val": LOOK_UP_TYP_VAL,
     "exception_events": EXCEPTION_EVENTS,
+    "batch_txn_log": BATCH_TXN_LOG,
     "monitor_ticks": MONITOR_TICKS,
 }
 

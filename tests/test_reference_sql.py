@@ -9,7 +9,7 @@ from feedwatch.sqltext import fill_sql
 
 AS_OF = "2026-07-01 00:00:00"
 TABLES = ("batch_config", "batch_config_dtl", "batch_txn", "batch_txn_dtl", "look_up_typ_val", "monitor_ticks",
-          "exception_events")
+          "exception_events", "batch_txn_log")
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
