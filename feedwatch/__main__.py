@@ -11,6 +11,7 @@ jobs of :mod:`feedwatch.plans.jobs` to a Parquet folder.
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from pyspark.sql import SparkSession
@@ -22,13 +23,21 @@ from feedwatch.sinks.delivery import DeliveryFailed, spool_factory
 from feedwatch.sources.tables import load_tables
 
 
+def named_function(name: str):
+    """The function that ``module:function`` names."""
+    module, _, function = name.partition(":")
+    return getattr(importlib.import_module(module), function)
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="feedwatch")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="one monitor run")
     run.add_argument("--tables", required=True, help="folder holding the control tables")
     run.add_argument("--outbox", required=True, help="outbox table folder")
-    run.add_argument("--spool", required=True, help="folder the spool sender writes messages to; on a cluster, a mount shared "
+    target = run.add_mutually_exclusive_group(required=True)
+    target.add_argument("--sender", help="where to find the function that makes the queue's sender, as module:function; the executors need the module too")
+    target.add_argument("--spool", help="folder the spool sender writes messages to; on a cluster, a mount shared "
                      "by every executor")
     run.add_argument("--as-of", default=None, help="run time, YYYY-MM-DD HH:MM:SS (default: now)")
     run.add_argument("--grace-days", type=int, default=65)
@@ -41,8 +50,9 @@ def main(argv=None) -> int:
     spark = apply_recommended(SparkSession.builder.appName(f"feedwatch-{args.command}").getOrCreate())
     if args.command == "run":
         as_of = resolve_as_of(spark, None, args.as_of)
+        sender = named_function(args.sender) if args.sender else spool_factory(args.spool)
         try:
-            result = run_monitor(spark, load_tables(spark, args.tables), args.outbox, spool_factory(args.spool),
+            result = run_monitor(spark, load_tables(spark, args.tables), args.outbox, sender,
                                  as_of, grace_days=args.grace_days, run_rows_only=True)
         except DeliveryFailed as exc:
             print(f"feedwatch: {exc}", file=sys.stderr)

@@ -124,10 +124,10 @@ def forecast_missed_deadlines(changes: DataFrame, cutoff, weight: float = 20.0,
     missed = F.sum(F.coalesce(F.col("done") > F.col("deadline"), F.lit(True)).cast("int"))
     per_feed = past.groupBy(FEED, wait).agg(missed.alias("missed"), F.count("*").alias("n"))
     per_wait = per_feed.groupBy(wait).agg(F.sum("missed").alias("wait_missed"), F.sum("n").alias("wait_n"))
-    overall = per_wait.agg(F.coalesce(F.sum("wait_missed") / F.sum("wait_n"), F.lit(0.5)).alias("overall"))  # one row
+    overall = per_wait.agg(F.coalesce(F.sum("wait_missed") / F.sum("wait_n"), F.lit(0.5)).alias("overall")).scalar()
     share = lambda missed, n, wider: (F.coalesce(missed, F.lit(0)) + weight * wider) / (F.coalesce(n, F.lit(0)) + weight)
-    new = batches.filter(F.col("change_ts") >= start).join(per_wait, wait, "left").join(per_feed, [FEED, wait], "left").join(F.broadcast(overall))
-    by_wait = share(F.col("wait_missed"), F.col("wait_n"), F.col("overall"))
+    new = batches.filter(F.col("change_ts") >= start).join(per_wait, wait, "left").join(per_feed, [FEED, wait], "left")
+    by_wait = share(F.col("wait_missed"), F.col("wait_n"), overall)
     return new.select(BATCH, FEED, "deadline", share(F.col("missed"), F.col("n"), by_wait).alias("miss_probability"))
 
 

@@ -88,49 +88,18 @@ def rank_batches(batches: DataFrame, block: int = RANK_BLOCK) -> DataFrame:
     come strictly earlier in key order, highest key first and NULL keys before all.
 
     Equivalent to ``rank()`` over the feed ordered by key descending with NULLs
-    first, computed so that no task holds a whole feed: rows are counted per
-    (feed, key), the counts are summed per key block, and the window runs first
-    over a feed's blocks and then within one block at a time.
+    first, computed so that no task holds a whole feed: rows are ranked within one key
+    block at a time, and each block adds the number of rows in the feed's higher blocks.
     """
-    counts = batches.groupBy(FEED, KEY).agg(F.count(F.lit(1)).alias("n"))
-    nulls = counts.filter(F.col(KEY).isNull()).select(FEED, F.col("n").alias("null_rows"))
-    keyed = counts.filter(F.col(KEY).isNotNull()).withColumn(
-        "blk", F.floor(F.col(KEY) / F.lit(block)).cast("bigint")
-    )
-    blocks = keyed.groupBy(FEED, "blk").agg(F.sum("n").alias("blk_rows"))
-    by_feed = Window.partitionBy(FEED).orderBy(F.col("blk").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn("higher_blocks", F.coalesce(F.sum("blk_rows").over(by_feed), F.lit(0)))
-    in_block = Window.partitionBy(FEED, "blk").orderBy(F.col(KEY).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = (
-        keyed.withColumn("higher_in_block", F.coalesce(F.sum("n").over(in_block), F.lit(0)))
-        .join(blocks.select(FEED, "blk", "higher_blocks"), [FEED, "blk"])
-        .join(nulls, FEED, "left")
-        .select(
-            FEED,
-            KEY,
-            (
-                F.lit(1)
-                + F.coalesce(F.col("null_rows"), F.lit(0))
-                + F.col("higher_blocks")
-                + F.col("higher_in_block")
-            )
-            .cast("int")
-            .alias("batch_rank"),
-        )
-    )
-    null_ranks = nulls.select(FEED, F.lit(None).cast("bigint").alias(KEY), F.lit(1).alias("batch_rank"))
-    ranks = ranked.unionByName(null_ranks)
-    b = batches.alias("b")
-    r = ranks.alias("r")
-    return b.join(
-        r,
-        (F.col(f"b.{FEED}") == F.col(f"r.{FEED}")) & F.col(f"b.{KEY}").eqNullSafe(F.col(f"r.{KEY}")),
-        "inner",
-    ).select("b.*", "r.batch_rank")
+    # Feed and block as one value: NULLs match, and ranking and join share one shuffle.
+    place = F.struct(F.col(FEED).alias("feed"), F.floor(F.col(KEY) / F.lit(block)).alias("block"))
+    rows = batches.withColumn("_place", place)
+    higher = Window.partitionBy("_of.feed").orderBy(F.col("_of.block").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(F.col("_place").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.select("_of", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_higher"))
+    ranked = rows.withColumn("_rank", F.rank().over(Window.partitionBy("_place").orderBy(F.col(KEY).desc())))
+    return ranked.join(blocks, F.col("_place") == F.col("_of")).select(
+        *batches.columns, (F.col("_rank") + F.col("_higher")).cast("int").alias("batch_rank"))
 
 
 def monitored_feeds(feeds: DataFrame, codes: MonitorCodes = DEFAULT_CODES) -> DataFrame:

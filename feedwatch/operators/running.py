@@ -71,11 +71,13 @@ def extremes_before(rows: DataFrame, group: str, order, block, columns: dict[str
     """
     extreme, combine = (F.min, F.least) if smallest else (F.max, F.greatest)
     before = (Window.unboundedPreceding, -1)
-    cut = rows.withColumns({"_order": F.col(order) if isinstance(order, str) else order, "_block": block})
-    blocks = cut.groupBy(F.col(group).alias("_group"), F.col("_block").alias("_of")).agg(*[extreme(source).alias(f"_all_{name}") for name, source in columns.items()])
-    over_blocks = Window.partitionBy("_group").orderBy("_of").rowsBetween(*before)
-    blocks = blocks.select("_group", "_of", *[extreme(f"_all_{name}").over(over_blocks).alias(f"_far_{name}") for name in columns])
-    in_block = Window.partitionBy(group, "_block").orderBy("_order").rowsBetween(*before)
+    # Group and block as one value: NULLs match, and ordering and join share one shuffle.
+    place = F.struct(F.col(group).alias("group"), block.alias("block"))
+    cut = rows.withColumns({"_order": F.col(order) if isinstance(order, str) else order, "_place": place})
+    blocks = cut.groupBy(F.col("_place").alias("_of")).agg(*[extreme(source).alias(f"_all_{name}") for name, source in columns.items()])
+    over_blocks = Window.partitionBy("_of.group").orderBy("_of.block").rowsBetween(*before)
+    blocks = blocks.select("_of", *[extreme(f"_all_{name}").over(over_blocks).alias(f"_far_{name}") for name in columns])
+    in_block = Window.partitionBy("_place").orderBy("_order").rowsBetween(*before)
     near = cut.withColumns({f"_near_{name}": extreme(source).over(in_block) for name, source in columns.items()})
-    joined = near.join(blocks, near[group].eqNullSafe(blocks["_group"]) & (near["_block"] == blocks["_of"]))
+    joined = near.join(blocks, F.col("_place") == F.col("_of"))
     return joined.select(*rows.columns, *[combine(f"_near_{name}", f"_far_{name}").alias(name) for name in columns])

@@ -255,16 +255,17 @@ def delay_message(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     return AL.delayed_alert_rows(t, _as_of(spark, root, as_of), grace_days).select("batch_config_sk", "message")
 
 
-def open_batch_alerts(spark, root, as_of=None):
-    """One alert per feed with an open batch."""
+def open_batch_alerts(spark, root, as_of=None, sender_factory=None):
+    """One alert per feed with an open batch, stored and sent."""
     t = _tables(spark, root)
-    return AL.open_batch_alerts(t, _as_of(spark, root, as_of))
+    return MON.store_and_send(spark, AL.open_batch_alerts(t, _as_of(spark, root, as_of)), "alert_json", sender_factory)
 
 
-def delayed_batch_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
-    """One alert per delayed latest batch row."""
+def delayed_batch_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, sender_factory=None):
+    """One alert per delayed latest batch row, stored and sent."""
     t = _tables(spark, root)
-    return AL.delayed_batch_alerts(t, _as_of(spark, root, as_of), grace_days)
+    return MON.store_and_send(spark, AL.delayed_batch_alerts(t, _as_of(spark, root, as_of), grace_days), "alert_json",
+                              sender_factory)
 
 
 def union_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
@@ -299,10 +300,12 @@ def stable_alert_ids(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     return AL.with_alert_id(AL.union_alerts(t, a, grace_days), a).select("alert_kind", "batch_config_sk", "alert_id")
 
 
-def run_monitor(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
-    """Every alert of one run, on one staged snapshot, as (kind, feed, sentence, body)."""
-    snap = stage_snapshot(spark, _tables(spark, root), run_rows_only=True)
-    return AL.run_alerts(snap, _as_of(spark, root, as_of), grace_days)
+def run_monitor(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, outbox_path=None, sender_factory=None):
+    """One complete run: every alert, found on one staged snapshot, stored and sent, as
+    (kind, feed, sentence, body). Failed sends fail the run."""
+    result = MON.run_monitor(spark, _tables(spark, root), outbox_path or new_run_folder(spark, "outbox"), sender_factory,
+                             _as_of(spark, root, as_of), grace_days, run_rows_only=True, random_ids=True)
+    return result.alerts.select("alert_kind", "batch_config_sk", "message", "body")
 
 
 def load_monitor_tables(spark, root):
@@ -330,12 +333,7 @@ def publish_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, sende
     Without a sender, the queue is a table of messages in the shared checkpoint folder.
     """
     stored = alert_outbox(spark, root, as_of, grace_days)
-    routed = D.route_messages(stored.select("body", F.col("alert_id").alias("message_id")), stable_ids=True)
-    if sender_factory is None:
-        queue = new_run_folder(spark, "queue")
-        routed.write.parquet(queue)
-        routed, sender_factory = spark.read.parquet(queue), D.TableSender
-    return D.publish_alerts(spark, routed, sender_factory, new_run_folder(spark, "deliveries"))
+    return MON.deliver(spark, stored, sender_factory, new_run_folder(spark, "deliveries"))
 
 
 def failed_deliveries(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, sender_factory=None):
@@ -370,11 +368,13 @@ def exception_envelope(spark, root, as_of=None):
     return EX.exception_envelope_columns(events, feeds, _as_of(spark, root, as_of))
 
 
-def exception_alerts(spark, root, as_of=None):
-    """One control alert per distinct control-system exception event."""
+def exception_alerts(spark, root, as_of=None, outbox_path=None, sender_factory=None):
+    """One control alert per distinct control-system exception event, stored and sent."""
     events = read_table(spark, root, "exception_events")
     feeds = read_table(spark, root, "batch_config")
-    return EX.exception_alerts(events, feeds, _as_of(spark, root, as_of))
+    result = MON.forward_exceptions(spark, events, feeds, outbox_path or new_run_folder(spark, "outbox"), sender_factory,
+                                    _as_of(spark, root, as_of))
+    return result.alerts.select("event_sk", "batch_config_sk", "body")
 
 
 # Validation ----------------------------------------------------------------------
@@ -565,9 +565,10 @@ def delay_alert_changes(spark, root, grace_days=DEFAULT_GRACE_DAYS):
 # Streams -------------------------------------------------------------------------------
 
 
-def monitor_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, outbox_path=None, checkpoint_location=None):
+def monitor_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, outbox_path=None, checkpoint_location=None,
+                   sender_factory=None, deliveries_path=None):
     """Run the tick-driven monitor stream over the tick table until it is caught up,
-    then return everything it stored."""
+    then return everything it stored and sent."""
     folder = new_run_folder(spark, "monitor-stream")
     outbox_path = outbox_path or f"{folder}/outbox"
     q = S.start_monitor_stream(
@@ -577,6 +578,8 @@ def monitor_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, outbox_path=None,
         outbox_path,
         checkpoint_location or f"{folder}/checkpoint",
         grace_days,
+        sender_factory=sender_factory,
+        deliveries_path=deliveries_path or f"{folder}/deliveries",
     )
     q.awaitTermination()
     return S.monitor_stream_results(spark, outbox_path)

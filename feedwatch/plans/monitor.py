@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_CODES, DEFAULT_FIFO_QUEUES, DEFAULT_GRACE_DAYS, DEFAULT_QUEUE, MonitorCodes
-from feedwatch.plans.alerts import run_alerts
+from feedwatch.functions.envelope import stable_id
+from feedwatch.plans.alerts import run_alerts, with_alert_id
 from feedwatch.plans.exceptions import exception_alerts
-from feedwatch.session import as_of_literal, as_of_text, new_run_folder
-from feedwatch.sinks.delivery import DeliveryFailed, Sender, failed_deliveries, publish_alerts, route_messages
+from feedwatch.session import as_of_literal, as_of_text, new_run_folder, temporary_run_folder
+from feedwatch.sinks.delivery import DeliveryFailed, Sender, TableSender, failed_deliveries, publish_alerts, route_messages
 from feedwatch.sinks.outbox import read_outbox, write_outbox
 from feedwatch.sources.tables import MonitorTables, stage_snapshot
 
@@ -34,16 +35,20 @@ OUTBOX_COLUMNS = ("run_ts", "alert_kind", "batch_config_sk", "message", "alert_i
 
 
 def outbox_rows(tables: MonitorTables, as_of, grace_days: int = DEFAULT_GRACE_DAYS,
-                codes: MonitorCodes = DEFAULT_CODES) -> DataFrame:
-    """A run's alerts as outbox rows; the envelope's uuid is the alert's stable id."""
-    alerts = run_alerts(tables, as_of, grace_days, codes, stable_ids=True)
+                codes: MonitorCodes = DEFAULT_CODES, random_ids: bool = False) -> DataFrame:
+    """A run's alerts as outbox rows; the envelope's uuid is the alert's stable id, or
+    with ``random_ids`` a random one for each alert."""
+    alerts = run_alerts(tables, as_of, grace_days, codes, stable_ids=not random_ids)
+    if random_ids:
+        alerts = with_alert_id(alerts, as_of)
     return alerts.select(as_of_literal(as_of).alias("run_ts"), *OUTBOX_COLUMNS[1:])
 
 
 def store_run(spark: SparkSession, tables: MonitorTables, outbox_path: str, as_of,
-              grace_days: int = DEFAULT_GRACE_DAYS, codes: MonitorCodes = DEFAULT_CODES) -> DataFrame:
+              grace_days: int = DEFAULT_GRACE_DAYS, codes: MonitorCodes = DEFAULT_CODES,
+              random_ids: bool = False) -> DataFrame:
     """Write a run's alerts to the outbox (replacing that run) and return the stored rows."""
-    rows = outbox_rows(tables, as_of, grace_days, codes)
+    rows = outbox_rows(tables, as_of, grace_days, codes, random_ids)
     write_outbox(rows, outbox_path, as_of_text(as_of))
     return read_outbox(spark, outbox_path, as_of_text(as_of), rows.schema).select(*OUTBOX_COLUMNS)
 
@@ -61,7 +66,7 @@ def run_monitor(
     spark: SparkSession,
     tables: MonitorTables,
     outbox_path: str,
-    sender_factory: Callable[[], Sender],
+    sender_factory: Callable[[], Sender] | None,
     as_of,
     grace_days: int = DEFAULT_GRACE_DAYS,
     codes: MonitorCodes = DEFAULT_CODES,
@@ -70,22 +75,20 @@ def run_monitor(
     stage: bool = True,
     raise_on_failure: bool = True,
     run_rows_only: bool = False,
+    random_ids: bool = False,
 ) -> RunResult:
     """Run both checks on one snapshot, store the alerts, send them and report failures.
 
     ``run_rows_only`` stages only the batch rows the checks read (see
     :func:`feedwatch.sources.tables.stage_snapshot`); use it for tables read from
     files. Raises :class:`DeliveryFailed` after trying every message if any send
-    failed.
+    failed. The staged copy is removed once the alerts are stored.
     """
-    snap = (
-        stage_snapshot(
-            spark, tables, open_receipts_only=True, open_status=codes.batch_open, run_rows_only=run_rows_only
-        )
-        if stage
-        else tables
-    )
-    stored = store_run(spark, snap, outbox_path, as_of, grace_days, codes)
+    with temporary_run_folder(spark, "snapshots") as folder:
+        if stage:
+            tables = stage_snapshot(spark, tables, open_receipts_only=True, open_status=codes.batch_open,
+                                    run_rows_only=run_rows_only, folder=folder)
+        stored = store_run(spark, tables, outbox_path, as_of, grace_days, codes, random_ids)
     count = stored.count()
     if count == 0:
         return RunResult(stored, None, None, 0, 0)
@@ -100,7 +103,7 @@ def run_monitor(
 def deliver(
     spark: SparkSession,
     stored: DataFrame,
-    sender_factory: Callable[[], Sender],
+    sender_factory: Callable[[], Sender] | None,
     results_path: str,
     queue: str = DEFAULT_QUEUE,
     fifo_queues=DEFAULT_FIFO_QUEUES,
@@ -109,19 +112,37 @@ def deliver(
     """Send stored outbox rows (``body`` and ``alert_id``) and store a delivery row per
     message at ``results_path``; returns the stored deliveries. With
     ``partition_col`` the deliveries are stored partitioned by that column of
-    ``stored`` (see :func:`feedwatch.sinks.delivery.publish_alerts`)."""
+    ``stored`` (see :func:`feedwatch.sinks.delivery.publish_alerts`). Without a sender,
+    the queue is a table of messages in the shared checkpoint folder."""
     extra = [partition_col] if partition_col is not None else []
     routed = route_messages(stored.select("body", F.col("alert_id").alias("message_id"), *extra), queue,
                             fifo_queues, stable_ids=True)
+    if sender_factory is None:
+        messages = new_run_folder(spark, "queue")
+        routed.write.parquet(messages)
+        routed, sender_factory = spark.read.schema(routed.schema).parquet(messages), TableSender
     return publish_alerts(spark, routed, sender_factory, results_path, partition_col=partition_col)
 
 
+def store_and_send(spark: SparkSession, alerts: DataFrame, body: str, sender_factory: Callable[[], Sender] | None = None) -> DataFrame:
+    """Store ``alerts``, send the message in their column ``body`` and return the stored
+    rows. Raises :class:`DeliveryFailed` after trying every message if any send failed."""
+    path = new_run_folder(spark, "outbox")
+    alerts.write.parquet(path)
+    stored = spark.read.schema(alerts.schema).parquet(path)
+    messages = stored.select(F.col(body).alias("body"), stable_id(F.col(body)).alias("alert_id"))
+    count = failed_deliveries(deliver(spark, messages, sender_factory, new_run_folder(spark, "deliveries"))).count()
+    if count:
+        raise DeliveryFailed(f"{count} alert messages were not delivered")
+    return stored
+
+
 def forward_exceptions(
     spark: SparkSession,
     events: DataFrame,
     feeds: DataFrame,
     outbox_path: str,
-    sender_factory: Callable[[], Sender],
+    sender_factory: Callable[[], Sender] | None,
     as_of,
     queue: str = DEFAULT_QUEUE,
     raise_on_failure: bool = True,

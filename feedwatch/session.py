@@ -6,6 +6,8 @@ both checks and every alert of the run agree on "now".
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -139,6 +141,17 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark)}/feedwatch/{kind}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_run_folder(spark: SparkSession, kind: str) -> Iterator[str]:
+    """A fresh folder as :func:`new_run_folder` names it, removed again at the end."""
+    folder = new_run_folder(spark, kind)
+    try:
+        yield folder
+    finally:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -126,8 +126,9 @@ def stage_snapshot(
     open_receipts_only: bool = False,
     open_status: int = 100011,
     run_rows_only: bool = False,
+    folder: str | None = None,
 ) -> MonitorTables:
-    """Write the tables once to a fresh folder under ``spark.checkpoint.dir`` and read
+    """Write the tables once to ``folder``, by default a fresh one under ``spark.checkpoint.dir``, and read
     them back, so every check of a run sees the same rows even when the source keeps
     changing (a live database read through JDBC, a folder that receives files).
 
@@ -145,7 +146,7 @@ def stage_snapshot(
     gives the same files to every read (its listing is taken once), a live database
     may not, so keep the full copy there.
     """
-    folder = new_run_folder(spark, "snapshots")
+    folder = folder or new_run_folder(spark, "snapshots")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         if prune:

@@ -65,10 +65,11 @@ def start_monitor_stream(
 ) -> StreamingQuery:
     """Run the monitor at every distinct tick time arriving at ``ticks_path``.
 
-    With ``sender_factory`` and ``deliveries_path``, each tick's stored alerts are
+    With ``deliveries_path``, each tick's stored alerts are
     sent once: the ticks of a micro-batch whose deliveries are not yet recorded are
     sent in one job and recorded under one partition per tick, and a tick whose
     deliveries are recorded (a replayed micro-batch) is not sent again.
+    Without ``sender_factory`` the queue is a table (see :func:`feedwatch.plans.monitor.deliver`).
     If a send fails, the stream fails with :class:`DeliveryFailed` once all messages were
     tried, and a restart sends the ticks with failed sends again.
     ``on_tick(tick, stored_rows)`` is called for each tick after its alerts are stored and
@@ -91,7 +92,7 @@ def start_monitor_stream(
         tables = load_tables()
         rows = alerts_at_times(tables, times, grace_days, codes)
         write_runs(rows, outbox_path, [as_of_text(t) for t in times])
-        if sender_factory is not None and deliveries_path:
+        if deliveries_path:
             root = deliveries_path.rstrip("/")
             keys = [run_key(as_of_text(t)) for t in times]
             failed = set()
@@ -168,7 +169,7 @@ def exception_stream_results(spark: SparkSession, outbox_path: str) -> DataFrame
     schema = "event_sk long, batch_config_sk long, body string"
     if not path_exists(spark, outbox_path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(outbox_path)
+    return spark.read.schema(schema).parquet(outbox_path).drop("batch")
 
 
 def start_open_status_stream(

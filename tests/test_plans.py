@@ -6,7 +6,7 @@ from conftest import data_dir
 from feedwatch.plans import jobs
 
 PLANNED = ["run_monitor", "open_batch_status", "delayed_batches", "missing_summary", "rank_batches",
-           "feed_status_report", "exception_alerts", "validate_json", "late_receipts", "alert_counts_by_tick"]
+           "feed_status_report", "exception_alerts", "union_alerts", "exception_envelope", "validate_json", "late_receipts", "alert_counts_by_tick"]
 
 
 def plan_text(df):
@@ -16,7 +16,7 @@ def plan_text(df):
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_or_cartesian(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"), **({"as_of": "2026-07-01 00:00:00"} if name in (
-        "run_monitor", "delayed_batches", "feed_status_report", "exception_alerts") else {}))
+        "run_monitor", "delayed_batches", "feed_status_report", "exception_alerts", "union_alerts", "exception_envelope") else {}))
     text = plan_text(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name}: {bad}"

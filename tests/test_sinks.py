@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir
 from feedwatch.plans import alerts as AL
+from feedwatch.plans import jobs
 from feedwatch.plans import monitor as MON
 from feedwatch.sinks import delivery as D
 from feedwatch.sinks.outbox import read_outbox
@@ -104,3 +105,12 @@ def test_staged_run_on_tables(spark):
                              functools.partial(FolderSender, sent), "2026-07-01 00:00:00")
     assert result.alert_count == AL.union_alerts(tables, "2026-07-01 00:00:00").count() > 0
     assert len(sent_messages(sent)) == result.alert_count
+
+
+@pytest.mark.parametrize("job, body", [("run_monitor", "body"), ("open_batch_alerts", "alert_json"), ("delayed_batch_alerts", "alert_json"), ("exception_alerts", "body")])
+def test_jobs_send_what_they_return_and_report_failures(spark, tmp_path, job, body):
+    folder, run = str(tmp_path / "queue"), getattr(jobs, job)
+    rows = run(spark, data_dir("odd"), as_of="2026-07-01 00:00:00", sender_factory=lambda: FolderSender(folder)).collect()
+    assert rows and sorted(r[body] for r in rows) == sorted(m["body"] for m in sent_messages(folder))
+    with pytest.raises(D.DeliveryFailed):
+        run(spark, data_dir("odd"), as_of="2026-07-01 00:00:00", sender_factory=RaisingSender)
