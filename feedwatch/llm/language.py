@@ -2,7 +2,9 @@
 
 A suffix automaton per language holds labelled text of that language. Reading a text
 through it cuts the text into phrases, each the longest match with the language's text
-from where the last one ended. The language that needs the fewest phrases wins.
+from where the last one ended. A phrase costs as many bits as it takes to name a place in
+that text, so languages with little and with much labelled text compare fairly. The
+language that needs the fewest bits wins.
 
 All automata are one transition table, and a worker reads many stretches of text through
 all languages at once, one character of each at a time.
@@ -99,7 +101,8 @@ class CrossParser:
         # States are kept as the place of their row, which saves a product for each step.
         table = np.concatenate(tables)
         self.table = np.where(table >= 0, table * self.alphabet, ~(~table * self.alphabet)).astype(np.int32).ravel()
-        self.phrase_bits = np.log2([max(2, len(text)) for text in texts])
+        # At least the bits of a letter, or a sample of a few letters would win every text.
+        self.phrase_bits = np.log2([max(32, len(text)) for text in texts])
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """The number of phrases per text and language. Texts are code points."""
@@ -133,7 +136,7 @@ class CrossParser:
         codes = [code_points(text) for text in texts]
         phrases = self.phrases(codes)
         bits = phrases * self.phrase_bits
-        best = np.lexsort((bits, phrases), axis=1)[:, 0] if len(texts) else np.zeros(0, np.int64)
+        best = np.lexsort((phrases, bits), axis=1)[:, 0] if len(texts) else np.zeros(0, np.int64)
         weights = np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)) if len(texts) else bits
         score = weights[np.arange(len(texts)), best] / weights.sum(axis=1)
         known = np.array([bool((code != 32).any()) for code in codes], np.bool_)

@@ -151,6 +151,18 @@ def test_languages(docs):
     assert {r["lang_pred"] for r in language.predict_languages(docs, {}).collect()} == {"und"}
 
 
+def test_languages_with_little_labelled_text():
+    rng = random.Random(7)
+    parts = ["ta", "re", "no", "li", "su", "at", "er", "on", "il", "us"]
+    words = {x: ["".join(rng.choices(parts, k=rng.randrange(1, 4))) for _ in range(60)] for x in ("aa", "bb")}  # made-up languages
+    text = lambda x, n: " ".join(rng.choices(words[x], k=n))
+    texts = [(x, text(x, 40)) for x in words for _ in range(30)]
+    for short in (text("bb", 30), "o"):
+        parser = language.CrossParser({"aa": text("aa", 4000), "bb": short})
+        found = parser.predict([t for _, t in texts])[0]
+        assert found == [x if len(short) > 1 else "aa" for x, _ in texts]
+
+
 def test_chat_windows_read_back(spark):
     rng = random.Random(2)
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n<\\|turn|>", None, "", "long " * 1200, "a b c"]
