@@ -144,9 +144,9 @@ class CrossParser:
 
 
 def language_samples(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict[str, str]:
-    """Text of each language to learn from: excerpts of up to ``EXCERPTS`` of its texts,
-    picked by a hash. Rows without text or language are passed over."""
-    rows = labelled.select(labelled[language_column].alias("language"), F.substring(labelled[text_column], 1, EXCERPT_CHARS).alias("excerpt")).filter("language IS NOT NULL AND excerpt IS NOT NULL")
+    """Text of each language to learn from: up to ``EXCERPTS`` different excerpts of
+    its texts, picked by a hash. Rows without text or language are passed over."""
+    rows = labelled.select(labelled[language_column].alias("language"), F.substring(labelled[text_column], 1, EXCERPT_CHARS).alias("excerpt")).filter("language IS NOT NULL AND excerpt IS NOT NULL").distinct()
     picked = rows.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("excerpt"), "excerpt"))).filter(F.col("place") <= EXCERPTS)
     samples = {r["language"]: " ".join(r["excerpts"]) for r in picked.groupBy("language").agg(F.sort_array(F.collect_list("excerpt")).alias("excerpts")).collect()}
     return {language: text[:SAMPLE_CHARS] for language, text in samples.items()}

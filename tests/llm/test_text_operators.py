@@ -163,6 +163,12 @@ def test_languages_with_little_labelled_text():
         assert found == [x if len(short) > 1 else "aa" for x, _ in texts]
 
 
+def test_copies_of_a_text_are_learned_from_once(spark):
+    texts = [f"text {i}" for i in range(30)]
+    labelled = spark.createDataFrame([(t, "en") for t in texts + texts[:20] * 100], "text string, lang string")
+    assert language.language_samples(labelled) == {"en": " ".join(sorted(texts))}
+
+
 def test_chat_windows_read_back(spark):
     rng = random.Random(2)
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n<\\|turn|>", None, "", "long " * 1200, "a b c"]
