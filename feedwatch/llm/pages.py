@@ -2,9 +2,9 @@
 
 The first pass judges each block of text by its links, its length and its density of stop
 words; a block inside markup that names its purpose (menus, adverts, forms) is judged by
-that, and one in the page's ``article`` or ``main`` part needs no stop words. Short blocks
-without evidence stay open; the second pass gives them the label of their nearest decided
-neighbours.
+that, and one in the page's ``article`` or ``main`` part needs no stop words. Markup around
+that part is layout, whatever it is called ("no-sidebar"). Short blocks without evidence
+stay open; the second pass gives them the label of their nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -51,17 +51,78 @@ class Block(NamedTuple):
     part: int
 
 
+class Container(NamedTuple):
+    """A container's tag, the number of the container around it, and whether its tag or
+    names tell of a part beside the article."""
+
+    tag: str
+    around: int
+    aside: bool
+
+
+def parts_of(containers: list[Container], layout: set[int]) -> list[int]:
+    """The part, as in :class:`Block`, of each container. The names of those in ``layout``
+    tell nothing."""
+    parts = [0]
+    for number, (tag, around, aside) in enumerate(containers[1:], 1):
+        outer = parts[around]
+        aside = number not in layout and (aside or (tag == "header" and outer <= 0))
+        parts.append(-1 if aside or outer < 0 else 1 if tag in ("article", "main") else outer)
+    return parts
+
+
+def within(containers: list[Container], first: int) -> set[int]:
+    """The numbers of a container and of all inside it."""
+    inside = {first}
+    for number in range(first + 1, len(containers)):
+        if containers[number].around in inside:
+            inside.add(number)
+    return inside
+
+
+def placed(found: list[tuple[str, int, int]], containers: list[Container]) -> list[Block]:
+    """Blocks from texts, their linked characters and the numbers of their containers.
+
+    When each ``main``, or each ``article`` in it, is in a part that passes for one beside
+    the article, the one in the fewest such parts is the page's own and what is around it
+    is layout. But comments and teasers are articles too, so an ``article`` must be longer
+    than the main text found without it.
+    """
+    parts, layout, page = parts_of(containers, set()), set(), {*range(len(containers))}
+    blocks = [Block(text, linked, parts[number]) for text, linked, number in found]
+    depths = [0]
+    for container in containers[1:]:
+        depths.append(depths[container.around] + container.aside)
+    for tag in ("main", "article"):
+        own = [number for number in sorted(page) if containers[number].tag == tag]
+        if not own:
+            continue
+        first = min(own, key=lambda number: (parts[number] < 0, depths[number]))
+        inside = within(containers, first)
+        page = inside if tag == "main" else page
+        if parts[first] > 0:
+            continue
+        if tag == "article" and sum(len(text) - linked for text, linked, number in found if number in inside) <= sum(len(block.text) for block in blocks if first_label(block) > 0):
+            continue
+        while first:
+            layout.add(first)
+            first = containers[first].around
+        parts = parts_of(containers, layout)
+        blocks = [Block(text, linked, parts[number]) for text, linked, number in found]
+    return blocks
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space
     joined."""
     found, own, linked, in_link = [], [], 0, False
-    open_parts: list[tuple[str, int]] = []
+    containers, around = [Container("", 0, False)], [0]  # all, and the numbers of the open ones
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(own)).split())
         if text:
-            found.append(Block(text, linked, open_parts[-1][1] if open_parts else 0))
+            found.append((text, linked, around[-1]))
         own.clear()
         linked = 0
 
@@ -85,17 +146,16 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in CONTAINERS:
             continue
         if match[1]:
-            names = [name for name, _ in open_parts]
+            names = [containers[number].tag for number in around]
             if tag in names:
-                del open_parts[len(names) - 1 - names[::-1].index(tag) :]
+                del around[len(names) - 1 - names[::-1].index(tag) :]
             continue
-        around = open_parts[-1][1] if open_parts else 0
-        aside = tag in ASIDES or (tag == "header" and around <= 0) or (tag != "body" and match[3] and ASIDE_NAMES.search(match[3]))
-        part = -1 if aside or around < 0 else 1 if tag in ("article", "main") else around
-        open_parts.append((tag, part))
+        aside = tag in ASIDES or bool(tag != "body" and match[3] and ASIDE_NAMES.search(match[3]))
+        containers.append(Container(tag, around[-1], aside))
+        around.append(len(containers) - 1)
     own.append(page[at:])
     close()
-    return found
+    return placed(found, containers)
 
 
 def first_label(block: Block) -> int:

@@ -193,6 +193,17 @@ def test_page_text():
     assert [pages.main_text(x) for x in ("", "<", "<p", "<!-- x", "<a title='x>y")] == [""] * 5
 
 
+def test_page_text_inside_layout_with_telling_names():
+    body = "This is the text of a page and it was written with many of the words that are in any text."
+    beside = '<div class="sidebar"><p>Beside</p></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="layout no-sidebar">', "</div>"), ('<form><div id="share-page">', "</div></form>"), ("<main><div class=no-banner>", "</div></main>")):
+        assert pages.main_text(f"{start}{beside}<article><p>{body}</p><form>Search</form></article>{end}<footer>Us</footer>") == body
+    assert pages.main_text(f'<aside><article>Teaser</article></aside><form>{beside}<main class="no-sidebar"><p>One</p></main></form>') == "One"
+    # Comments are articles, but not the page's own.
+    assert pages.main_text(f'<div><p>{body}</p></div><section id="comments"><article>I like it</article></section>') == body
+    assert pages.main_text(f'<main><p>{body}</p><section id="comments"><article>I like it</article></section></main>') == body
+
+
 def test_toxicity_learns_insults_with_inserted_characters(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice(["ta", "re", "no", "li", "su"]) for _ in range(rng.randrange(1, 4))) for _ in range(300)]
