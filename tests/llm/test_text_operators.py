@@ -130,6 +130,13 @@ def test_benchmark_passages_with_edits(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "what is\nthe capital of PERU"), (2, "So: what is the capital of Peru? Lima."), (3, "What is the capital of Perugia?"), (4, "What is the capitol of Peru?")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, "What is the capital of Peru?"), (8, "?!")], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()} == {(1, 9, 0, 27), (2, 9, 0, 30)}
+    assert decontaminate.without_benchmark(docs, items).count() == 4
+
+
 def test_languages(docs):
     samples = {"en": "the cat sat on the mat and the dog was in the house with that man", "de": "der hund ist in dem haus und die katze sitzt auf der matte mit dem mann"}
     parser = language.CrossParser(samples)
