@@ -216,10 +216,10 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     counts = checkpointed(sample.mapInArrow(words, "string string, family long, toxic int").distinct().groupBy("string").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
-    top = lambda column, most: counts.filter(F.col(column) > 0).orderBy(F.desc(column), "string").limit(most).collect()
+    top = lambda column, most, test=F.lit(True): counts.filter(F.col(column) > 0).filter(test).orderBy(F.desc(column), "string").limit(most).collect()
     total = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     share = (total[0] or 0) / max(1, (total[0] or 0) + (total[1] or 0))
-    insults = [r["string"] for r in top("toxic", INSULTS) if len(r["string"]) > 2 and stands_out(r["toxic"], r["clean"], share, total[2])]
+    insults = [r["string"] for r in top("toxic", INSULTS, (F.length("string") > 2) & stands_out(F.col("toxic"), F.col("clean"), share, total[2]))]
     ordinary = [r["string"] for r in top("clean", ORDINARY) if r["string"] not in set(insults)]
     model = fit_hard(insults, ordinary) if insults and ordinary else Model(np.zeros(LETTERS**3, np.float32), 0.0, 0.0, 0.0)
 
@@ -237,14 +237,14 @@ def hash_of(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
-def stands_out(toxic: int, clean: int, share: float, strings: int) -> bool:
+def stands_out(toxic: Column, clean: Column, share: float, strings: int) -> Column:
     """Whether a string is at least ten times likelier in toxic text, and that by more
     than chance would give any of so many strings."""
+    if not 0 < share < 1:
+        return F.lit(False)
     total = toxic + clean
-    if not 0 < share < 1 or toxic * (1 - share) < 10 * clean * share:
-        return False
-    surprise = toxic * np.log(toxic / total / share) + (clean * np.log(clean / total / (1 - share)) if clean else 0)
-    return bool(surprise > np.log(strings) + 5)
+    surprise = toxic * F.log(toxic / total / share) + F.when(clean > 0, clean * F.log(clean / total / (1 - share))).otherwise(0.0)
+    return (toxic * (1 - share) >= 10 * clean * share) & (surprise > float(np.log(strings)) + 5)
 
 
 _SCORERS: dict[bytes, Scorer] = {}

@@ -224,6 +224,16 @@ def test_toxicity_learns_insults_with_inserted_characters(spark):
     assert toxicity.without_toxic(docs, model).count() == 302
 
 
+def test_toxicity_learns_insults_rarer_than_common_words(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "INSULTS", 5)
+    rng = random.Random(8)
+    words = ["".join(rng.choice(["ta", "re", "no", "li", "su"]) for _ in range(3)) for _ in range(30)]
+    made = [(i, " ".join([*rng.choices(words, k=60), *(["grimbozzle"] if i % 8 == 0 else [])]), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert toxicity.Scorer(model).scores(["you grimbozzle", " ".join(words)]).round().tolist() == [1, 0]
+
+
 def test_secrets(spark):
     rng = random.Random(6)
     text = lambda i: f'some words token = "{rng.getrandbits(160):040x}" here' if i % 2 else f"see commit {rng.getrandbits(160):040x} for more"
