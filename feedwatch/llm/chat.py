@@ -93,22 +93,23 @@ def chat_windows(conversations: DataFrame, tokenizer: str | None = None, budget:
 
     Turns go by their number; rows that share one are all kept, sorted by role and text.
     Null roles and texts count as empty; a null conversation id is a conversation of its
-    own. A turn over the budget gets a window to itself, with the system turn. A
-    conversation is streamed through one task, which holds a window at a time.
+    own. A turn over the budget gets a window to itself, with the system turn. Tokens are
+    counted wherever the turns are; then a conversation is streamed through one task, which
+    holds a window at a time.
     """
     shared = conversations.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
+        for part in text_slices(batches, "text"):
+            roles, texts = (part.column(name).to_pylist() for name in ("role", "text"))
+            lengths = encoder.encode([f"{TURN}{escape_role(r)}\n{escape(t)}{END}\n" for r, t in zip(roles, texts, strict=True)])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(map(len, lengths), pa.int64())], names=[*part.schema.names, "tokens"])
 
-        def rows() -> Iterator[tuple]:
-            for part in text_slices(batches, "text"):
-                ids, roles, texts = (part.column(name).to_pylist() for name in ("conv_id", "role", "text"))
-                lengths = encoder.encode([f"{TURN}{escape_role(r)}\n{escape(t)}{END}\n" for r, t in zip(roles, texts, strict=True)])
-                yield from zip(ids, roles, texts, map(len, lengths), strict=True)
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for part in text_slices(batches, "text") for row in zip(*(part.column(name).to_pylist() for name in ("conv_id", "role", "text", "tokens")), strict=True))
         out, size = [], 0
-        for conversation, own in groupby(rows(), key=lambda row: row[0]):
+        for conversation, own in groupby(rows, key=lambda row: row[0]):
             for number, (turns, repeated) in enumerate(windows_of((row[1:] for row in own), budget, history)):
                 text, loss = formatted(turns, repeated)
                 out.append((conversation, number, text, repeated, loss, sum(turn[2] for turn in turns)))
@@ -120,7 +121,8 @@ def chat_windows(conversations: DataFrame, tokenizer: str | None = None, budget:
 
     empty = lambda name: F.coalesce(conversations[name], F.lit("")).alias(name)
     turns = conversations.select(conversations["conv_id"].cast("long").alias("conv_id"), conversations["turn"].cast("long").alias("turn"), empty("role"), empty("text"))
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(run, WINDOWS)
+    counted = turns.mapInArrow(count, "conv_id long, turn long, role string, text string, tokens long")
+    return counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(run, WINDOWS)
 
 
 def _batch(rows: list[tuple], types: list[pa.DataType], schema: str) -> pa.RecordBatch:

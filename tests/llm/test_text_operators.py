@@ -190,6 +190,12 @@ def test_chat_windows_read_back(spark):
     assert windows.filter(F.col("n_tokens") > chat.BUDGET).count() > 0  # a turn over the budget stays whole
 
 
+def test_chat_tokens_are_counted_before_turns_are_gathered(spark):
+    windows = chat.chat_windows(spark.createDataFrame([(1, 0, "user", "Hi")], "conv_id long, turn long, role string, text string"))
+    gathered = windows._jdf.queryExecution().analyzed().toString().split("RepartitionByExpression")[1]
+    assert "MapInArrow" in gathered and "tokens" in gathered
+
+
 def test_page_text():
     page = """<nav><a href=x>Home</a></nav><header>Site</header><div class="cookie-notice">We use cookies</div>
       <article><h1>Title</h1><p>One &amp; two<br>three</p><script>var t="</p>";</script><div class="ad">Buy</div><p>x</p></article>
