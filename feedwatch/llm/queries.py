@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import bpe, decontaminate, exactdedup, language, pages, simhash, tokencount, toxicity
+from feedwatch.llm import bpe, clusters, decontaminate, exactdedup, language, pages, simhash, tokencount, topk, toxicity
 from feedwatch.session import new_run_folder
 
 
@@ -68,3 +68,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is."""
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
     return toxicity.toxicity_scores(table(spark, root, "documents"), toxicity_model(spark, root), extra={"held_out": held_out})
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors most like every fiftieth one."""
+    return topk.highest_scores(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of all vectors."""
+    return clusters.cluster_vectors(table(spark, root, "embeddings"))
