@@ -20,6 +20,7 @@ from feedwatch.operators import audit as A
 from feedwatch.operators import completeness as C
 from feedwatch.operators import history as H
 from feedwatch.operators import lateness as L
+from feedwatch.operators import moments as M
 from feedwatch.plans import alerts as AL
 from feedwatch.plans import exceptions as EX
 from feedwatch.plans import monitor as MON
@@ -562,6 +563,13 @@ def delay_alert_changes(spark, root, grace_days=DEFAULT_GRACE_DAYS):
     return TK.delay_alert_changes(spark, _tables(spark, root), read_table(spark, root, "monitor_ticks"), grace_days)
 
 
+def delay_history(spark, root, grace_days=DEFAULT_GRACE_DAYS):
+    """When each feed became delayed and when its delay ended, by the batches as they stood
+    at each tick."""
+    return M.delay_history(read_table(spark, root, "batch_config"), read_table(spark, root, "batch_txn_log"),
+                           read_table(spark, root, "monitor_ticks"), grace_days)
+
+
 # Streams -------------------------------------------------------------------------------
 
 
@@ -585,6 +593,20 @@ def monitor_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, outbox_path=None,
     return S.monitor_stream_results(spark, outbox_path)
 
 
+def deliver_alerts_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, sender_factory=None, max_attempts=3,
+                          outbox_path=None, checkpoint_location=None, deliveries_path=None):
+    """Run the tick-driven monitor stream until it is caught up and return what became of
+    each alert: how often it was sent, the last answer and whether it was delivered."""
+    folder = new_run_folder(spark, "deliver-alerts")
+    outbox_path, deliveries_path = outbox_path or f"{folder}/outbox", deliveries_path or f"{folder}/deliveries"
+    S.start_monitor_stream(
+        spark, stream_path(root, "monitor_ticks"), lambda: load_tables(spark, root), outbox_path,
+        checkpoint_location or f"{folder}/checkpoint", grace_days, sender_factory=sender_factory,
+        deliveries_path=deliveries_path, max_attempts=max_attempts,
+    ).awaitTermination()
+    return S.delivery_results(spark, outbox_path, deliveries_path)
+
+
 def exception_alerts_stream(spark, root, as_of=None, outbox_path=None, checkpoint_location=None):
     """Run the exception stream until caught up, then return the forwarded alerts."""
     folder = new_run_folder(spark, "exception-stream")
@@ -694,6 +716,7 @@ REFERENCE_SQL = {
     "delay_incident_report": H.DELAY_INCIDENT_REPORT_SQL,
     "grace_period_impact": H.GRACE_PERIOD_IMPACT_SQL,
     "sla_attainment": H.SLA_ATTAINMENT_SQL,
+    "delay_history": M.DELAY_HISTORY_SQL,
     "sync_batch_table": H.CURRENT_BATCHES_SQL,
     "exception_incidents_stream": H.EXCEPTION_INCIDENTS_SQL,
 }

@@ -27,7 +27,15 @@ from feedwatch.functions.envelope import stable_id
 from feedwatch.plans.alerts import run_alerts, with_alert_id
 from feedwatch.plans.exceptions import exception_alerts
 from feedwatch.session import as_of_literal, as_of_text, new_run_folder, temporary_run_folder
-from feedwatch.sinks.delivery import DeliveryFailed, Sender, TableSender, failed_deliveries, publish_alerts, route_messages
+from feedwatch.sinks.delivery import (
+    ABOUT_COLUMNS,
+    DeliveryFailed,
+    Sender,
+    as_table_queue,
+    failed_deliveries,
+    publish_alerts,
+    route_messages,
+)
 from feedwatch.sinks.outbox import read_outbox, write_outbox
 from feedwatch.sources.tables import MonitorTables, stage_snapshot
 
@@ -93,10 +101,7 @@ def run_monitor(
     if count == 0:
         return RunResult(stored, None, None, 0, 0)
     results = deliver(spark, stored, sender_factory, new_run_folder(spark, "deliveries"), queue, fifo_queues)
-    failures = failed_deliveries(results)
-    failure_count = failures.count()
-    if failure_count and raise_on_failure:
-        raise DeliveryFailed(f"{failure_count} of {count} alert messages were not delivered")
+    failures, failure_count = check_deliveries(results, count, raise_on_failure)
     return RunResult(stored, results, failures, count, failure_count)
 
 
@@ -107,21 +112,26 @@ def deliver(
     results_path: str,
     queue: str = DEFAULT_QUEUE,
     fifo_queues=DEFAULT_FIFO_QUEUES,
-    partition_col: str | None = None,
 ) -> DataFrame:
     """Send stored outbox rows (``body`` and ``alert_id``) and store a delivery row per
-    message at ``results_path``; returns the stored deliveries. With
-    ``partition_col`` the deliveries are stored partitioned by that column of
-    ``stored`` (see :func:`feedwatch.sinks.delivery.publish_alerts`). Without a sender,
-    the queue is a table of messages in the shared checkpoint folder."""
-    extra = [partition_col] if partition_col is not None else []
-    routed = route_messages(stored.select("body", F.col("alert_id").alias("message_id"), *extra), queue,
+    message at ``results_path``, with the columns that tell which alert it was; returns
+    the stored deliveries. Without a sender, the queue is a table."""
+    about = [name for name in ABOUT_COLUMNS if name in stored.columns]
+    routed = route_messages(stored.select("body", F.col("alert_id").alias("message_id"), *about), queue,
                             fifo_queues, stable_ids=True)
     if sender_factory is None:
-        messages = new_run_folder(spark, "queue")
-        routed.write.parquet(messages)
-        routed, sender_factory = spark.read.schema(routed.schema).parquet(messages), TableSender
-    return publish_alerts(spark, routed, sender_factory, results_path, partition_col=partition_col)
+        routed, sender_factory = as_table_queue(spark, routed)
+    return publish_alerts(spark, routed, sender_factory, results_path, keep=about)
+
+
+def check_deliveries(deliveries: DataFrame, count: int, raise_on_failure: bool = True) -> tuple[DataFrame, int]:
+    """The failed ones of ``count`` deliveries and their number; raises
+    :class:`DeliveryFailed` with them if there are any."""
+    failures = failed_deliveries(deliveries)
+    failed = failures.count()
+    if failed and raise_on_failure:
+        raise DeliveryFailed(f"{failed} of {count} alert messages were not delivered", failures)
+    return failures, failed
 
 
 def store_and_send(spark: SparkSession, alerts: DataFrame, body: str, sender_factory: Callable[[], Sender] | None = None) -> DataFrame:
@@ -130,10 +140,9 @@ def store_and_send(spark: SparkSession, alerts: DataFrame, body: str, sender_fac
     path = new_run_folder(spark, "outbox")
     alerts.write.parquet(path)
     stored = spark.read.schema(alerts.schema).parquet(path)
-    messages = stored.select(F.col(body).alias("body"), stable_id(F.col(body)).alias("alert_id"))
-    count = failed_deliveries(deliver(spark, messages, sender_factory, new_run_folder(spark, "deliveries"))).count()
-    if count:
-        raise DeliveryFailed(f"{count} alert messages were not delivered")
+    messages = stored.withColumns({"body": F.col(body), "alert_id": stable_id(F.col(body))})
+    deliveries = deliver(spark, messages, sender_factory, new_run_folder(spark, "deliveries"))
+    check_deliveries(deliveries, deliveries.count())
     return stored
 
 
@@ -165,8 +174,5 @@ def forward_exceptions(
     if count == 0:
         return RunResult(stored, None, None, 0, 0)
     results = deliver(spark, stored, sender_factory, new_run_folder(spark, "deliveries"), queue)
-    failures = failed_deliveries(results)
-    failure_count = failures.count()
-    if failure_count and raise_on_failure:
-        raise DeliveryFailed(f"{failure_count} of {count} exception alerts were not delivered")
+    failures, failure_count = check_deliveries(results, count, raise_on_failure)
     return RunResult(stored, results, failures, count, failure_count)

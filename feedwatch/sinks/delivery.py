@@ -10,11 +10,12 @@ repeats.
 
 from __future__ import annotations
 
+import inspect
 import json
 import os
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import pandas as pd
@@ -24,13 +25,17 @@ from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_FIFO_QUEUES, DEFAULT_QUEUE
 from feedwatch.functions.envelope import random_id, stable_id
+from feedwatch.session import new_run_folder
 
 SUCCESS = 200
 
-DELIVERY_SCHEMA = "queue string, message_id string, status int, error string"
-
+# Columns that tell, where a message has them, which alert it is.
+ABOUT_COLUMNS = ("alert_kind", "batch_config_sk", "event_sk", "message")
 
 class Sender(Protocol):
+    """Sends one message and answers with a status. A ``send`` that also takes
+    ``attributes`` gets what is known of the message besides its body, by name."""
+
     def send(self, queue: str, body: str, group_id: str | None, dedup_id: str | None) -> int: ...
 
 
@@ -56,62 +61,57 @@ def route_messages(
     )
 
 
-def _sending(factory: Callable[[], Sender], id_col: str, partition_col: str | None = None):
+def _sending(factory: Callable[[], Sender], keep: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sender = None
         for pdf in batches:
             if sender is None:
                 sender = factory()
+                told = "attributes" in inspect.signature(sender.send).parameters
+            known = pdf[list(keep)].to_dict("records") if told else [None] * len(pdf)
             statuses, errors = [], []
-            for q, body, gid, did in zip(pdf["queue"], pdf["body"], pdf["group_id"], pdf["dedup_id"]):
+            for q, body, gid, did, attributes in zip(pdf["queue"], pdf["body"], pdf["group_id"], pdf["dedup_id"], known):
                 try:
-                    statuses.append(int(sender.send(q, body, gid, did)))
+                    statuses.append(int(sender.send(q, body, gid, did, **({"attributes": attributes} if told else {}))))
                     errors.append(None)
                 except Exception as exc:
                     statuses.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            out = {"queue": pdf["queue"], "message_id": pdf[id_col], "status": statuses, "error": errors}
-            if partition_col is not None:
-                out[partition_col] = pdf[partition_col]
-            yield pd.DataFrame(out).astype({"status": "Int32"})
+            out = pdf[["queue", *keep]].assign(status=statuses, error=errors)
+            yield out.astype({"status": "Int32"})
 
     return run
 
 
+def send_messages(routed: DataFrame, factory: Callable[[], Sender], keep: Sequence[str]) -> DataFrame:
+    """Send every routed message: its ``queue``, ``status``, ``error`` and the columns
+    ``keep``. A sender exception is a failed delivery, and every message is tried. Each
+    evaluation of the result sends again, so write it once and read what was written."""
+    # Ship this module's code with the task, so executors need not have the
+    # package installed to run the send loop.
+    register_pickle_by_value(sys.modules[__name__])
+    kept = [f"{name} {routed.schema[name].dataType.simpleString()}" for name in keep]
+    columns = dict.fromkeys(["queue", "body", "group_id", "dedup_id", *keep])
+    return routed.select(*columns).mapInPandas(_sending(factory, keep), ", ".join(["queue string", *kept, "status int", "error string"]))
+
+
 def publish_alerts(
     spark: SparkSession,
     routed: DataFrame,
     factory: Callable[[], Sender],
     results_path: str,
     id_col: str = "message_id",
-    partition_col: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Send every routed message and store one delivery row per message at
-    ``results_path``; returns the stored rows. A sender exception is recorded as a
-    failed delivery, and every message is tried.
-
-    With ``partition_col`` (a string column of ``routed``), the deliveries are stored
-    partitioned by it, replacing only the partitions this call writes, so the
-    deliveries of several runs can be sent and recorded in one job.
-    """
-    # Ship this module's code with the task, so executors need not have the
-    # package installed to run the send loop.
-    register_pickle_by_value(sys.modules[__name__])
+    ``results_path``, with the columns ``keep`` of ``routed``; returns the stored rows. A
+    sender exception is recorded as a failed delivery, and every message is tried."""
     if id_col not in routed.columns:
         routed = routed.withColumn(id_col, F.coalesce(F.col("dedup_id"), stable_id(F.col("body"))))
-    schema = DELIVERY_SCHEMA
-    columns = ["queue", "body", "group_id", "dedup_id", id_col]
-    if partition_col is not None:
-        schema += f", {partition_col} string"
-        columns.append(partition_col)
-    sent = routed.select(*columns).mapInPandas(_sending(factory, id_col, partition_col), schema)
-    if partition_col is None:
-        sent.write.mode("overwrite").parquet(results_path)
-    else:
-        sent.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(
-            results_path
-        )
-    return spark.read.schema(schema).parquet(results_path)
+    routed = routed.withColumnRenamed(id_col, "message_id")
+    sent = send_messages(routed, factory, ["message_id", *keep]).select("queue", "message_id", "status", "error", *keep)
+    sent.write.mode("overwrite").parquet(results_path)
+    return spark.read.schema(sent.schema).parquet(results_path)
 
 
 def failed_deliveries(results: DataFrame) -> DataFrame:
@@ -120,7 +120,12 @@ def failed_deliveries(results: DataFrame) -> DataFrame:
 
 
 class DeliveryFailed(RuntimeError):
-    """Some messages of a run could not be sent."""
+    """Some messages of a run could not be sent: ``failures`` has a row for each, with its
+    status, the sender's error and the columns that tell which alert it was."""
+
+    def __init__(self, message: str, failures: DataFrame):
+        super().__init__(message)
+        self.failures = failures
 
 
 class TableSender:
@@ -131,6 +136,14 @@ class TableSender:
         return SUCCESS
 
 
+def as_table_queue(spark: SparkSession, routed: DataFrame) -> tuple[DataFrame, Callable[[], Sender]]:
+    """The messages after they were written to a table in the shared checkpoint folder,
+    which stands for the queue, and the sender that says so."""
+    messages = new_run_folder(spark, "queue")
+    routed.write.parquet(messages)
+    return spark.read.schema(routed.schema).parquet(messages), TableSender
+
+
 class SpoolSender:
     """A sender that appends each message as one JSON line to a file of its own under
     a folder, standing in for a queue in development and tests. Each task writes

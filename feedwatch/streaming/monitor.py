@@ -18,6 +18,7 @@ the first unprocessed input.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +32,19 @@ from feedwatch.plans.exceptions import exception_envelope
 from feedwatch.functions.envelope import envelope_json
 from feedwatch.plans.alerts import alerts_at_times
 from feedwatch.session import as_of_text, path_exists
-from feedwatch.plans.monitor import deliver
-from feedwatch.sinks.delivery import DELIVERY_SCHEMA, DeliveryFailed, failed_deliveries
+from feedwatch.sinks.retries import MAX_ATTEMPTS, message_states, send_until_delivered
 from feedwatch.sinks.outbox import RUN_PART, read_outbox, run_key, write_partition, write_runs
 from feedwatch.sources.tables import MonitorTables
 
 # Ticks evaluated in one plan; a plan lists its run times.
 TICKS_AT_ONCE = 50
 OUTBOX_SCHEMA = "run_ts timestamp_ntz, alert_kind string, batch_config_sk long, message string, alert_id string, body string"
+UNDELIVERED_COLUMNS = ("run_ts", "alert_kind", "batch_config_sk", "message", "attempts", "status", "error", "alert_id", "body")
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+LOG = logging.getLogger(__name__)
+
 TableLoader = Callable[[], MonitorTables]
 
 
@@ -62,16 +65,16 @@ def start_monitor_stream(
     on_tick: Callable[[str, DataFrame], None] | None = None,
     sender_factory=None,
     deliveries_path: str | None = None,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> StreamingQuery:
     """Run the monitor at every distinct tick time arriving at ``ticks_path``.
 
-    With ``deliveries_path``, each tick's stored alerts are
-    sent once: the ticks of a micro-batch whose deliveries are not yet recorded are
-    sent in one job and recorded under one partition per tick, and a tick whose
-    deliveries are recorded (a replayed micro-batch) is not sent again.
-    Without ``sender_factory`` the queue is a table (see :func:`feedwatch.plans.monitor.deliver`).
-    If a send fails, the stream fails with :class:`DeliveryFailed` once all messages were
-    tried, and a restart sends the ticks with failed sends again.
+    With ``deliveries_path``, each tick's stored alerts are sent, and failed ones again up to
+    ``max_attempts`` times (see :func:`feedwatch.sinks.retries.send_until_delivered`). Every
+    attempt is recorded there, so an alert that is recorded as delivered is never sent
+    again, however often the stream stops. Alerts that could not be delivered don't stop it:
+    their ticks are logged as failed, and :func:`undelivered_alerts` lists them. Without
+    ``sender_factory`` the queue is a table.
     ``on_tick(tick, stored_rows)`` is called for each tick after its alerts are stored and
     sent. The ticks of a micro-batch are evaluated ``TICKS_AT_ONCE`` at a time, however
     many arrive together.
@@ -93,21 +96,13 @@ def start_monitor_stream(
         rows = alerts_at_times(tables, times, grace_days, codes)
         write_runs(rows, outbox_path, [as_of_text(t) for t in times])
         if deliveries_path:
-            root = deliveries_path.rstrip("/")
             keys = [run_key(as_of_text(t)) for t in times]
-            failed = set()
-            if path_exists(spark, root):
-                recorded = spark.read.schema(f"{DELIVERY_SCHEMA}, {RUN_PART} string").parquet(root).filter(F.col(RUN_PART).isin(keys))
-                failed = {r[0] for r in failed_deliveries(recorded).select(RUN_PART).distinct().collect()}
-            pending = [k for k in keys if k in failed or not path_exists(spark, f"{root}/{RUN_PART}={k}")]
-            if pending:
-                # One job sends the alerts of every tick not yet delivered and records
-                # them under their tick's partition.
-                stored = read_outbox(spark, outbox_path, None, rows.schema).filter(F.col(RUN_PART).isin(pending))
-                sent = deliver(spark, stored, sender_factory, root, partition_col=RUN_PART)
-                count = failed_deliveries(sent.filter(F.col(RUN_PART).isin(pending))).count()
-                if count:
-                    raise DeliveryFailed(f"{count} alert messages were not delivered")
+            stored = read_outbox(spark, outbox_path, None, rows.schema).filter(F.col(RUN_PART).isin(keys))
+            sent = send_until_delivered(spark, stored, sender_factory, deliveries_path, max_attempts, keys)
+            failed = sent.filter(~F.col("delivered")).select(*UNDELIVERED_COLUMNS)
+            write_runs(failed, undelivered_path(deliveries_path), [as_of_text(t) for t in times])
+            for tick, count in undelivered_alerts(spark, deliveries_path).filter(F.col("tick_ts").isin(times)).groupBy("tick_ts").count().collect():
+                LOG.error("run at %s failed: %d alerts were not delivered", tick, count)
         if on_tick is not None:
             for t in times:
                 on_tick(as_of_text(t), read_outbox(spark, outbox_path, as_of_text(t), rows.schema))
@@ -125,6 +120,29 @@ def monitor_stream_results(spark: SparkSession, outbox_path: str) -> DataFrame:
     )
 
 
+def delivery_results(spark: SparkSession, outbox_path: str, deliveries_path: str) -> DataFrame:
+    """Every alert of every tick with how often it was sent, the last answer and whether it
+    was delivered."""
+    stored = spark.createDataFrame([], f"{OUTBOX_SCHEMA}, {RUN_PART} string")
+    if path_exists(spark, outbox_path):
+        stored = read_outbox(spark, outbox_path, None, spark.createDataFrame([], OUTBOX_SCHEMA).schema)
+    return message_states(spark, stored, deliveries_path).select(
+        F.col("run_ts").alias("tick_ts"), "alert_kind", "batch_config_sk", "message", "attempts", "status", "delivered"
+    )
+
+
+def undelivered_path(deliveries_path: str) -> str:
+    return f"{deliveries_path.rstrip('/')}-undelivered"
+
+
+def undelivered_alerts(spark: SparkSession, deliveries_path: str) -> DataFrame:
+    """The alerts of the tick stream that could not be delivered, with the last error."""
+    schema = "run_ts timestamp_ntz, alert_kind string, batch_config_sk long, message string, attempts int, status int, error string, alert_id string, body string"
+    path = undelivered_path(deliveries_path)
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.withColumnRenamed("run_ts", "tick_ts")
+
+
 def start_exception_stream(
     spark: SparkSession,
     events_path: str,

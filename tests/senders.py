@@ -27,6 +27,18 @@ class RaisingSender:
         raise ConnectionError("queue unreachable")
 
 
+class FlakySender(FolderSender):
+    """Fails for good for feeds ending in 0, at a message's first attempt for those ending
+    in 1 or 2, and leaves a note of every attempt."""
+
+    def send(self, queue, body, group_id, dedup_id, attributes):
+        super().send(queue, json.dumps(attributes), group_id, dedup_id)
+        digit = abs(attributes["batch_config_sk"]) % 10
+        if digit == 0:
+            raise ConnectionError("no such queue")
+        return 500 if digit < 3 and attributes["attempt"] == 1 else 200
+
+
 def sent_messages(folder):
     if not os.path.isdir(folder):
         return []
