@@ -43,8 +43,8 @@ def test_delays_appear_and_clear_as_batches_come_and_go(spark):
             op = "I" if n == 0 else "D" if rng.random() < 0.2 else "U"
             # Commit times may fall behind those of earlier changes.
             at = START + timedelta(hours=opened + n * rng.randrange(-5, 60))
-            wait = None if rng.random() < 0.05 else rng.randrange(50)
-            changes.append((key, op, at, batch, feed, START + timedelta(hours=opened - rng.randrange(100)), wait))
+            wait = None if rng.random() < 0.05 else rng.randrange(120)
+            changes.append((key, op, at, batch, feed, START + timedelta(hours=opened - rng.randrange(20)), wait))
     changes += changes[:20]
     rng.shuffle(changes)
     feeds = spark.createDataFrame([(f, 100003 if f else 100004, "Y") for f in range(8)], "batch_config_sk long, batch_config_sts_sk int, batch_config_excp_chk_ind string")
