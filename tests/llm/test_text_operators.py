@@ -217,6 +217,45 @@ def test_page_text_inside_layout_with_telling_names():
     assert pages.main_text(f'<main><p>{body}</p><section id="comments"><article>I like it</article></section></main>') == body
 
 
+PROSE = "This is the text of a page and it was written with many of the words that are in any text."
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    # Text after an element inside a skipped one is skipped too.
+    (f"<article><p>{PROSE}</p><button><svg></svg> Subscribe now</button><noscript><iframe></iframe>No script</noscript></article>", PROSE),
+    # An element that is never closed takes nothing with it.
+    (f"<article><button>Save<p>{PROSE}</p><button>Send</button></article>", f"Save\n\n{PROSE}"),
+    (f"<article><svg><p>{PROSE}</p></article>", PROSE),
+    # Sections of the article whose names only contain words like "related" and "search".
+    (f'<article><section id="related-work"><p>{PROSE}</p></section><div id="search-trees">Trees</div></article>', f"{PROSE}\n\nTrees"),
+    (f'<article><p>{PROSE}</p><div class="post-comments-list">{PROSE}</div><div class="related-posts">{PROSE}</div></article>', PROSE),
+    # Without an article part: other alphabets, and nothing but short lines.
+    ("<nav><a href=x>Меню</a></nav><div><h1>Река</h1><p>" + "Вода течёт с гор в долину и дальше к морю. " * 3 + "</p></div><footer>Мы</footer>", "Река\n\n" + " ".join(["Вода течёт с гор в долину и дальше к морю."] * 3)),
+    ("<nav><a href=x>目次</a></nav><div><h1>川</h1><p>" + "水は山から谷へ流れ、やがて海に着く。" * 5 + "</p></div><footer>私たち</footer>", "川\n\n" + "水は山から谷へ流れ、やがて海に着く。" * 5),
+    ("<nav><a href=x>Home</a></nav><div>" + "<p>One short line of text.</p>" * 4 + "</div><footer>Us</footer>", "\n\n".join(["One short line of text."] * 4)),
+])
+def test_page_text_weighs_text_and_markup(html, text):
+    assert pages.main_text(html) == text
+
+
+def test_page_text_doesnt_hang_on_the_article_tag(spark):
+    """Most of the text is kept when no tag or name tells where the article is."""
+    import os
+
+    given = [r["html"] for r in spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/pages.parquet").collect()]
+    full = [pages.main_text(html) for html in given]
+    bare = [pages.main_text(html.replace("<article", "<div").replace("</article", "</div")) for html in given]
+    assert sum(len(b) for b in bare) > 0.95 * sum(map(len, full)) and all(set(b.split("\n\n")) <= {*f.split("\n\n"), ""} for b, f in zip(bare, full, strict=True))
+
+
+def test_pages_keep_every_row(spark):
+    long = f"<article>{'<p>word word</p>' * 50_000}</article>"
+    rows = spark.createDataFrame([(1, "u", None, 0), (1, None, "", 0), (None, "v", long, 0)], "page_id long, url string, html string, text int")
+    found = pages.extract_pages(rows)
+    assert sorted((r["n_chars"], len(r["text"])) for r in found.collect()) == [(0, 0), (0, 0), (549_998, 549_998)]
+    assert pages.extract_pages(rows.limit(0)).count() == 0
+
+
 def test_toxicity_learns_insults_with_inserted_characters(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice(["ta", "re", "no", "li", "su"]) for _ in range(rng.randrange(1, 4))) for _ in range(300)]
@@ -230,6 +269,45 @@ def test_toxicity_learns_insults_with_inserted_characters(spark):
     assert toxicity.without_toxic(docs, model).count() == 302
 
 
+PROSE = "This is the text of a page and it was written with many of the words that are in any text."
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    # Text after an element inside a skipped one is skipped too.
+    (f"<article><p>{PROSE}</p><button><svg></svg> Subscribe now</button><noscript><iframe></iframe>No script</noscript></article>", PROSE),
+    # An element that is never closed takes nothing with it.
+    (f"<article><button>Save<p>{PROSE}</p><button>Send</button></article>", f"Save\n\n{PROSE}"),
+    (f"<article><svg><p>{PROSE}</p></article>", PROSE),
+    # Sections of the article whose names only contain words like "related" and "search".
+    (f'<article><section id="related-work"><p>{PROSE}</p></section><div id="search-trees">Trees</div></article>', f"{PROSE}\n\nTrees"),
+    (f'<article><p>{PROSE}</p><div class="post-comments-list">{PROSE}</div><div class="related-posts">{PROSE}</div></article>', PROSE),
+    # Without an article part: other alphabets, and nothing but short lines.
+    ("<nav><a href=x>Меню</a></nav><div><h1>Река</h1><p>" + "Вода течёт с гор в долину и дальше к морю. " * 3 + "</p></div><footer>Мы</footer>", "Река\n\n" + " ".join(["Вода течёт с гор в долину и дальше к морю."] * 3)),
+    ("<nav><a href=x>目次</a></nav><div><h1>川</h1><p>" + "水は山から谷へ流れ、やがて海に着く。" * 5 + "</p></div><footer>私たち</footer>", "川\n\n" + "水は山から谷へ流れ、やがて海に着く。" * 5),
+    ("<nav><a href=x>Home</a></nav><div>" + "<p>One short line of text.</p>" * 4 + "</div><footer>Us</footer>", "\n\n".join(["One short line of text."] * 4)),
+])
+def test_page_text_weighs_text_and_markup(html, text):
+    assert pages.main_text(html) == text
+
+
+def test_page_text_doesnt_hang_on_the_article_tag(spark):
+    """Most of the text is kept when no tag or name tells where the article is."""
+    import os
+
+    given = [r["html"] for r in spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/pages.parquet").collect()]
+    full = [pages.main_text(html) for html in given]
+    bare = [pages.main_text(html.replace("<article", "<div").replace("</article", "</div")) for html in given]
+    assert sum(len(b) for b in bare) > 0.95 * sum(map(len, full)) and all(set(b.split("\n\n")) <= {*f.split("\n\n"), ""} for b, f in zip(bare, full, strict=True))
+
+
+def test_pages_keep_every_row(spark):
+    long = f"<article>{'<p>word word</p>' * 50_000}</article>"
+    rows = spark.createDataFrame([(1, "u", None, 0), (1, None, "", 0), (None, "v", long, 0)], "page_id long, url string, html string, text int")
+    found = pages.extract_pages(rows)
+    assert sorted((r["n_chars"], len(r["text"])) for r in found.collect()) == [(0, 0), (0, 0), (549_998, 549_998)]
+    assert pages.extract_pages(rows.limit(0)).count() == 0
+
+
 def test_toxicity_learns_insults_rarer_than_common_words(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "INSULTS", 5)
     rng = random.Random(8)
