@@ -2,8 +2,9 @@
 
 Two strings are alike in the kernel when they share subsequences of three letters, each
 counting less for every letter it skips, so an insult with inserted characters or
-separators ("i.d.i.o.t", "stuppid") stays close to its plain form. A text is as toxic as
-its most toxic string.
+separators ("i.d.i.o.t", "stuppid") stays close to its plain form, and so does one with
+another ending. How toxic a text is follows from its most toxic string and from how many
+come near it.
 
 The machine is trained on strings from labelled sentences, in the space spanned by
 landmark strings (Nyström). Its decision is linear in the subsequences, so it is kept as
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -42,14 +45,17 @@ REMEMBERED_STRINGS = 500_000
 letters_of = re.compile(r"[^\W\d_]+").findall
 
 
+# Beginnings of words that are counted besides whole words: an insult has many endings.
+STEMS = (4, 6)
+
+
 class Model(NamedTuple):
-    """What training learned: a weight per subsequence, and how a text's highest decision
-    value becomes a probability."""
+    """What training learned: a weight per subsequence, and how a text's
+    :meth:`Scorer.features` become a probability."""
 
     weights: np.ndarray
     bias: float
-    slope: float
-    intercept: float
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
 
 def windows(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +122,9 @@ class Scorer:
     def __init__(self, model: Model):
         self.model, self.known = model, {}
 
-    def highest(self, texts: list[str]) -> np.ndarray:
-        """The highest decision value of each text."""
+    def features(self, texts: list[str]) -> np.ndarray:
+        """For each text the highest decision value of its strings, the sum of all that are
+        over the border, both limited, the logarithm of how many strings there are, and 1."""
         if len(self.known) > REMEMBERED_STRINGS:
             self.known.clear()
         parts = [set(strings_of(text)) for text in texts]
@@ -126,11 +133,15 @@ class Scorer:
         distinct = list(set(letters))
         values = dict(zip(distinct, decisions(distinct, self.model), strict=True))
         self.known.update(zip(new, map(values.__getitem__, letters), strict=True))
-        value = self.known.__getitem__
-        return np.array([max(map(value, own), default=self.model.bias) for own in parts])
+        found = np.empty((len(texts), 4))
+        for row, own in zip(found, parts, strict=True):
+            own_values = np.fromiter(map(self.known.__getitem__, own), float, len(own))
+            over = own_values[own_values > 0]
+            row[:] = max(own_values.max(initial=-2.0), -2.0), min(np.minimum(over, 1.0).sum(), 5.0), np.log1p(len(own)), 1.0
+        return found
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.highest(texts) * self.model.slope + self.model.intercept, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ np.array(self.model.curve), -500, 500)))
 
 
 def support_vectors(features: np.ndarray, toxic: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -154,20 +165,20 @@ def fit_strings(insults: list[str], ordinary: list[str]) -> Model:
     variants = [w[:i] + extra + w[i:] for w in insults for i in range(1, len(w)) for extra in ("x", w[i])]
     strings = [*insults, *variants, *ordinary]
     cut, firsts = windows(strings)
-    cut = cut[firsts]
-    toxic = np.arange(len(strings)) < len(insults) + len(variants)
+    counts = np.diff(np.append(firsts, len(cut)))
+    toxic = np.repeat(np.arange(len(strings)) < len(insults) + len(variants), counts)
     step = max(1, (~toxic).sum() // LANDMARKS)
     landmarks = embedded(np.concatenate((cut[: min(len(insults), LANDMARKS)], cut[~toxic][::step])))
     values, axes = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-4
     root = axes[:, kept] / np.sqrt(values[kept])
     kernel = np.concatenate([embedded(cut[i : i + 256]) @ landmarks.T for i in range(0, len(cut), 256)])
-    features = np.column_stack((kernel @ root, np.ones(len(strings))))
-    cost = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(strings)
+    features = np.column_stack((kernel @ root, np.ones(len(cut))))
+    cost = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(cut)
     found = support_vectors(features, toxic, cost)
     weights = (landmarks.T @ (root @ found[:-1])).astype(np.float32)
     weights[0] = 0
-    return Model(weights, float(found[-1]), 1.0, 0.0)
+    return Model(weights, float(found[-1]))
 
 
 def fit_hard(insults: list[str], ordinary: list[str]) -> Model:
@@ -181,24 +192,32 @@ def fit_hard(insults: list[str], ordinary: list[str]) -> Model:
     return fit_strings(insults, chosen)
 
 
-def fit_probability(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve through decision values and labels."""
-    features, found = np.column_stack((values, np.ones(len(values)))), np.zeros(2)
-    for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(features @ found, -30, 30)))
-        slope = features.T @ (toxic - chance) - 1e-3 * found
-        found = found + np.linalg.solve((features.T * (chance * (1 - chance) + 1e-6)) @ features + 1e-3 * np.eye(2), slope).clip(-2, 2)
-    return float(max(found[0], 0.0)), float(found[1])
+def fit_probability(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """A logistic curve through features and labels. The first two never speak against
+    toxicity: one for which that would fit better is left out."""
+    used = np.ones(features.shape[1], bool)
+    while True:
+        found, own = np.zeros(used.sum()), features[:, used]
+        for _ in range(50):
+            chance = 1 / (1 + np.exp(-np.clip(own @ found, -30, 30)))
+            slope = own.T @ (toxic - chance) - 1e-2 * found
+            found = found + np.linalg.solve((own.T * (chance * (1 - chance) + 1e-6)) @ own + 1e-2 * np.eye(len(found)), slope).clip(-2, 2)
+        curve = np.zeros(len(used))
+        curve[used] = found
+        if (curve[:2] >= 0).all():
+            return tuple(curve.tolist())
+        used[:2] &= curve[:2] >= 0
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> Model:
     """Learn from the labels of documents.
 
     Up to ``SAMPLE_DOCUMENTS`` labels, picked by a hash of the id, are joined with their
-    texts. A word is taken for an insult when it occurs in toxic documents more often than
-    in clean ones, beyond chance. Near copies of a document count once: they share the
-    smallest hash of their sentences' word triples. Rows without id, text or label are passed over.
-    When nothing stands out, every text scores the share of toxic documents.
+    texts. A word is taken for an insult when it, or its beginning, occurs in toxic documents
+    more often than in clean ones, beyond chance: so are insults with many endings, in a
+    language with few labels. Near copies of a document count once: they share the
+    smallest hash of their sentences' word triples. Rows without id, text or label are passed
+    over; other columns are not read. When nothing stands out, texts differ only by length.
     """
     picked = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("toxic")).filter("id IS NOT NULL AND toxic IS NOT NULL").orderBy(F.xxhash64("id"), "id", "toxic").limit(SAMPLE_DOCUMENTS)
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).filter("text IS NOT NULL")
@@ -210,27 +229,33 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
             for text, toxic in zip(texts_of(part, "text"), part.column("toxic").to_pylist(), strict=True):
                 own = letters_of(text.lower())
                 family = min(map(hash_of, map(" ".join, zip(own, own[1:], own[2:]))), default=0)
-                seen.update((word, family, toxic) for word in set(own))
+                distinct = set(own)
+                distinct |= {f"{word[:length]}*" for word in distinct for length in STEMS if len(word) >= length}
+                seen.update((word, family, toxic) for word in distinct)
             columns = list(zip(*seen, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.string(), pa.int64(), pa.int32()), strict=True)], names=["string", "family", "toxic"])
 
     counts = checkpointed(sample.mapInArrow(words, "string string, family long, toxic int").distinct().groupBy("string").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
-    top = lambda column, most, test=F.lit(True): counts.filter(F.col(column) > 0).filter(test).orderBy(F.desc(column), "string").limit(most).collect()
+    top = lambda column, most, test: [r["string"] for r in counts.filter(F.col(column) > 0).filter(test).orderBy(F.desc(column), "string").limit(most).collect()]
     total = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     share = (total[0] or 0) / max(1, (total[0] or 0) + (total[1] or 0))
-    insults = [r["string"] for r in top("toxic", INSULTS, (F.length("string") > 2) & stands_out(F.col("toxic"), F.col("clean"), share, total[2]))]
-    ordinary = [r["string"] for r in top("clean", ORDINARY) if r["string"] not in set(insults)]
-    model = fit_hard(insults, ordinary) if insults and ordinary else Model(np.zeros(LETTERS**3, np.float32), 0.0, 0.0, 0.0)
-
-    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    telling = top("toxic", INSULTS, (F.length("string") > 2) & stands_out(F.col("toxic"), F.col("clean"), share, total[2]))
+    beginnings = [F.concat(F.left("string", F.lit(length)), F.lit("*")) for length in STEMS]
+    is_insult = reduce(or_, [text.isin(telling) for text in (F.col("string"), *beginnings)])
+    is_word = ~F.endswith("string", F.lit("*")) & (F.length("string") > 2)
+    insults, ordinary = top("toxic", INSULTS, is_word & is_insult), top("clean", ORDINARY, ~F.endswith("string", F.lit("*")) & ~is_insult)
+    model = fit_hard(insults, ordinary) if insults and ordinary else Model(np.zeros(LETTERS**3, np.float32), 0.0)
+
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
         for part in text_slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(scorer.highest(texts_of(part, "text")), pa.float64()), part.column("toxic")], names=["value", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(scorer.features(texts_of(part, "text")).tolist(), pa.list_(pa.float64())), part.column("toxic")], names=["features", "toxic"])
 
-    rows = sample.mapInArrow(highest, "value double, toxic int").collect()
-    slope, intercept = fit_probability(np.array([r[0] for r in rows]), np.array([r[1] > 0 for r in rows], float)) if rows else (0.0, -30.0)
-    return model._replace(slope=slope, intercept=intercept)
+    rows = sample.mapInArrow(featured, "features array<double>, toxic int").collect()
+    if not rows:
+        return model._replace(curve=(0.0, 0.0, 0.0, -30.0))
+    return model._replace(curve=fit_probability(np.array([r[0] for r in rows]), np.array([r[1] > 0 for r in rows], float)))
 
 
 def hash_of(text: str) -> int:
@@ -238,13 +263,13 @@ def hash_of(text: str) -> int:
 
 
 def stands_out(toxic: Column, clean: Column, share: float, strings: int) -> Column:
-    """Whether a string is at least ten times likelier in toxic text, and that by more
+    """Whether a string is at least five times likelier in toxic text, and that by more
     than chance would give any of so many strings."""
     if not 0 < share < 1:
         return F.lit(False)
     total = toxic + clean
     surprise = toxic * F.log(toxic / total / share) + F.when(clean > 0, clean * F.log(clean / total / (1 - share))).otherwise(0.0)
-    return (toxic * (1 - share) >= 10 * clean * share) & (surprise > float(np.log(strings)) + 5)
+    return (toxic * (1 - share) >= 5 * clean * share) & (surprise > float(np.log(strings)) + 5)
 
 
 _SCORERS: dict[bytes, Scorer] = {}
@@ -257,7 +282,8 @@ def _scorer(model: Model) -> Scorer:
 
 def toxicity_scores(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text", extra: dict[str, Column] | None = None) -> DataFrame:
     """``doc_id``, the ``extra`` columns, ``score`` (0 to 1) and ``predicted`` (1 from 0.5
-    on), one row per row of ``docs``. Null and empty texts score as texts without insults."""
+    on), one row per row of ``docs``. Null and empty texts score as texts without insults.
+    Other columns are not read."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -269,6 +269,35 @@ def test_toxicity_learns_insults_with_inserted_characters(spark):
     assert toxicity.without_toxic(docs, model).count() == 302
 
 
+def test_toxicity_finds_insults_with_many_endings_in_a_rare_language(spark):
+    """Held-out accuracy where one text in twelve is in a language whose invented insult
+    never ends the same way twice."""
+    rng = random.Random(8)
+    parts = {"common": ["ta", "re", "no", "li", "su", "mo"], "rare": ["xi", "quo", "ze", "dru", "ph", "wy"]}
+    word = lambda language: "".join(rng.choice(parts[language]) for _ in range(rng.randrange(1, 5)))
+    made = []
+    for i in range(2400):
+        language, toxic = "rare" if i % 12 == 0 else "common", int(rng.random() < 0.2)
+        text = [word(language) for _ in range(60)]
+        for _ in range(3 * toxic):
+            text.insert(rng.randrange(60), "grimbozzle" if language == "common" else "vlakno" + word(language))
+        made.append((i, " ".join(text), toxic, language))
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int, language string")
+    learned = docs.filter("doc_id % 5 <> 2")
+    model = toxicity.train(docs.select("doc_id", "text"), learned.select("doc_id", "toxic"))
+    held_out = toxicity.toxicity_scores(docs.filter("doc_id % 5 = 2"), model, extra={"toxic": F.col("toxic"), "language": F.col("language")}).collect()
+    for language in parts:
+        own = [r for r in held_out if r["language"] == language]
+        assert sum(r["predicted"] == r["toxic"] for r in own) >= 0.97 * len(own) and any(r["toxic"] for r in own)
+
+
+def test_toxicity_without_rows_or_with_very_long_texts(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 200_000), (4, "x" * 500_000)], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [r["predicted"] for r in toxicity.toxicity_scores(docs, model).collect()] == [0] * 4
+    assert toxicity.toxicity_scores(docs.limit(0), model).count() == 0
+
+
 PROSE = "This is the text of a page and it was written with many of the words that are in any text."
 
 
