@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwatch.session import checkpoint_root
 
@@ -38,6 +39,15 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
+def hashed_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """At most ``size`` of the rows, the same ones every time: those with the smallest hashes
+    of ``columns``. Only about as many are sorted, however many there are."""
+    place = F.pmod(F.xxhash64(*columns), F.lit(2**40)) / 2.0**40
+    share = size / max(1, rows.count()) * (1 + 6 / size**0.5)  # a few more, since hashes scatter
+    few = rows.filter(place < share) if share < 1 else rows
+    return few.orderBy(place, *columns).limit(size)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so that neither
     its lineage nor an executor's loss makes later steps compute it again."""

@@ -5,10 +5,9 @@ k + 1 pieces, at least one piece of such an occurrence is unchanged. An Aho-Cora
 automaton finds the exact pieces in every text, and Myers' bit-parallel algorithm
 measures the edit distance of the item around each hit.
 
-Short items are found only as they are, as whole words.
-
 Texts are compared as their words in lower case, joined by single spaces, so case,
-punctuation and line breaks don't hide a passage.
+punctuation and line breaks don't hide a passage. The spaces around an item belong to it:
+an item too short for any edit is found as whole words only.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ from pyspark.sql import functions as F
 from feedwatch.llm.batches import text_slices, texts_of
 
 ERROR_RATE = 0.06
-# Items with fewer characters say too little to tell a leak from chance: they match without
-# edits only, and no document is dropped for them.
-LEAST_CHARS = 40
 # Characters of test items that are searched for in one pass over the documents.
 BLOCK_CHARS = 1_000_000
 
@@ -72,15 +68,13 @@ class Matcher:
     """Finds a block of test items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items, self.budgets, pieces = items, [int(len(text) * error_rate) if len(text) >= LEAST_CHARS else 0 for _, text in items], {}
-        for number, ((_, text), budget) in enumerate(zip(items, self.budgets, strict=True)):
-            if len(text) < LEAST_CHARS:
-                pieces.setdefault(f" {text} ", []).append((number, len(text) + 1))
-                continue
-            cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
+        self.items, self.budgets, pieces = items, [int(len(text) * error_rate) for _, text in items], {}
+        patterns = [f" {text} " for _, text in items]
+        for number, (pattern, budget) in enumerate(zip(patterns, self.budgets, strict=True)):
+            cuts = [len(pattern) * i // (budget + 1) for i in range(budget + 2)]
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-                pieces.setdefault(text[start:stop], []).append((number, stop))
-        self.places = [letter_places(text) for _, text in items]
+                pieces.setdefault(pattern[start:stop], []).append((number, stop))
+        self.places = [letter_places(pattern) for pattern in patterns]
         self.automaton = ahocorasick.Automaton()
         for piece, uses in pieces.items():
             self.automaton.add_word(piece, uses)
@@ -89,31 +83,31 @@ class Matcher:
     def found(self, text: str) -> dict[int, tuple[int, int]]:
         """Per item in the text (by its number): the edit distance and the end of the
         closest occurrence in the plain text."""
-        text, found, tried = plain(text), {}, set()
-        for end, uses in self.automaton.iter(f" {text} "):
+        text, found, tried = f" {plain(text)} ", {}, set()
+        for end, uses in self.automaton.iter(text):
             for number, stop in uses:
-                start = end - stop  # of the whole item, if nothing was inserted
+                start = end + 1 - stop  # of the whole item, if nothing was inserted
                 if (number, start) in tried or found.get(number, (1,))[0] == 0:
                     continue
                 tried.add((number, start))
-                length, budget = len(self.items[number][1]), self.budgets[number]
+                length, budget = len(self.items[number][1]) + 2, self.budgets[number]
                 begin = max(0, start - budget)
                 distance, at = edit_distance_within(self.places[number], length, text[begin : start + length + budget])
                 if distance <= budget and distance < found.get(number, (budget + 1,))[0]:
-                    found[number] = distance, begin + at
+                    found[number] = distance, max(0, begin + at - 2)  # without the spaces
         return found
 
 
 def _matchers(benchmark: DataFrame, id_column: str, text_column: str, error_rate: float, least_chars: int) -> Iterator:
-    """For each block of test items of at least ``least_chars`` characters, a function that
-    gives a worker its matcher."""
+    """For each block of test items that have a word and at least ``least_chars``
+    characters, a function that gives a worker its matcher."""
     items = benchmark.select(benchmark[id_column].cast("long").alias("item_id"), benchmark[text_column].alias("text")).filter("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_CHARS
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         texts = [(r["item_id"], plain(r["text"])) for r in rows]
-        shared = benchmark.sparkSession.sparkContext.broadcast([x for x in texts if len(x[1]) >= least_chars])
+        shared = benchmark.sparkSession.sparkContext.broadcast([x for x in texts if len(x[1]) >= max(1, least_chars)])
         built: list[Matcher] = []
 
         def matcher(shared=shared, built=built) -> Matcher:
@@ -130,14 +124,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     and ``match_end`` (in the plain text), one row for each document and item.
 
     Test items are read in blocks of bounded size, each searched for in all texts. Null
-    and empty texts match nothing; items under ``LEAST_CHARS`` characters match as whole
-    words without edits. Of rows that repeat an id the closest match counts; null ids are
-    kept as null.
+    and empty texts match nothing, and neither do items without a word. Of rows that repeat
+    an id the closest match counts; null ids are kept as null. Other columns are not read.
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     schema = "doc_id long, item_id long, distance int, match_end long"
     hits = docs.sparkSession.createDataFrame([], schema)
-    for matcher in _matchers(benchmark, item_column, item_text_column, error_rate, 1):
+    for matcher in _matchers(benchmark, item_column, item_text_column, error_rate, 0):
 
         def run(batches: Iterator[pa.RecordBatch], matcher=matcher) -> Iterator[pa.RecordBatch]:
             own = matcher()
@@ -151,10 +144,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     return hits.groupBy("doc_id", "item_id").agg(closest).select("doc_id", "item_id", "closest.*")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", error_rate: float = ERROR_RATE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that hold none of the test items of at least
-    ``LEAST_CHARS`` characters."""
-    for matcher in _matchers(benchmark, item_column, item_text_column, error_rate, LEAST_CHARS):
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", error_rate: float = ERROR_RATE, least_chars: int = 0) -> DataFrame:
+    """The rows of ``docs``, unchanged, that hold none of the test items. A corpus whose
+    benchmark has items that also occur by chance, such as single words, can leave those
+    under ``least_chars`` characters out."""
+    for matcher in _matchers(benchmark, item_column, item_text_column, error_rate, least_chars):
 
         def run(batches: Iterator[pa.RecordBatch], matcher=matcher) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches, text_column):

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwatch.llm.batches import checkpointed, hashed_sample
+
 # The bounded sample that a forest is trained on, and its dictionary.
 SAMPLE_FINDINGS, DICTIONARY_WORDS = 20_000, 300
 
@@ -31,9 +33,13 @@ HARMLESS_WORDS = r"(?i)sha-?\d*|md5|commit|checksum|hash|digest|uuid|guid|versio
 HARMLESS_PATHS = r"(?i)(^|[/._-])(tests?|fixtures?|examples?|samples?|docs?|mocks?|vendor|lock)([/._-]|$)"
 FEATURES = ["length", "digits", "capitals", "transitions", "repeated", "covered", "harmless_path", "credential_words", "harmless_words", "quoted"]
 
+FINDINGS = "doc_id long, place int, preview string, n_chars int, value_sha256 string, score double, is_secret boolean"
+
 
 class SecretModel(NamedTuple):
-    forest: RandomForestClassificationModel
+    """The forest, None if there was nothing to learn from, and its dictionary."""
+
+    forest: RandomForestClassificationModel | None
     dictionary: list[str]
 
 
@@ -77,16 +83,19 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def train_secrets(findings: DataFrame, trees: int = 40, depth: int = 8) -> SecretModel:
     """Train on labelled findings: ``path``, ``text`` around one candidate, ``is_secret``.
 
-    Up to ``SAMPLE_FINDINGS`` of them are used, picked by a hash of the text; rows without
-    text or label are passed over. The dictionary is the most frequent longer words of
-    their texts.
+    Up to ``SAMPLE_FINDINGS`` distinct ones are used, picked by a hash of the text; rows
+    without text or label are passed over and other columns not read. The dictionary is the
+    most frequent longer words of their texts.
     """
-    labelled = findings.select("path", "text", F.col("is_secret").cast("double").alias("label")).filter("text IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_FINDINGS)
+    rows = findings.select(findings["path"].cast("string").alias("path"), "text", findings["is_secret"].cast("double").alias("label"))
+    labelled = checkpointed(hashed_sample(rows.filter("text IS NOT NULL AND label IS NOT NULL").distinct(), SAMPLE_FINDINGS, "text", "path", "label"))
     words = labelled.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w+/=-])[a-z]{4,12}(?![\w+/=-])"), F.lit(0))).alias("word"))
     dictionary = [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
-    rows = with_features(candidates(labelled), dictionary)
+    judged = with_features(candidates(labelled), dictionary)
+    if judged.isEmpty():
+        return SecretModel(None, [])
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featuresCol="features", labelCol="label")
-    return SecretModel(forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)), sorted(dictionary, key=lambda w: (-len(w), w)))
+    return SecretModel(forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(judged)), sorted(dictionary, key=lambda w: (-len(w), w)))
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None) -> DataFrame:
@@ -95,8 +104,11 @@ def scan_secrets(docs: DataFrame, model: SecretModel, id_column: str = "doc_id",
     ``score`` (how likely a secret) and ``is_secret`` (from 0.5 on).
 
     Values themselves are not returned. Null and empty texts have no candidates; repeated
-    rows give repeated findings; null ids and paths are allowed.
+    rows give repeated findings; null ids and paths are allowed. Other columns are not read.
+    Without anything learned, no candidate can be judged and there are no findings.
     """
+    if model.forest is None:
+        return docs.sparkSession.createDataFrame([], FINDINGS)
     path = docs[path_column].cast("string") if path_column else F.lit(None).cast("string")
     found = candidates(docs.select(docs[id_column].cast("long").alias("doc_id"), path.alias("path"), docs[text_column].alias("text")))
     judged = model.forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(found, model.dictionary)))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.llm.batches import checkpointed, text_slices, texts_of
+from feedwatch.llm.batches import checkpointed, hashed_sample, text_slices, texts_of
 
 # The bounded sample to learn from: labelled documents, insults and ordinary strings
 # found in them, landmarks.
@@ -219,7 +219,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     smallest hash of their sentences' word triples. Rows without id, text or label are passed
     over; other columns are not read. When nothing stands out, texts differ only by length.
     """
-    picked = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("toxic")).filter("id IS NOT NULL AND toxic IS NOT NULL").orderBy(F.xxhash64("id"), "id", "toxic").limit(SAMPLE_DOCUMENTS)
+    labelled = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("toxic")).filter("id IS NOT NULL AND toxic IS NOT NULL")
+    picked = hashed_sample(labelled, SAMPLE_DOCUMENTS, "id", "toxic")
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).filter("text IS NOT NULL")
     sample = texts.join(F.broadcast(picked), "id").select("text", "toxic")  # at most SAMPLE_DOCUMENTS small rows
 

@@ -130,11 +130,40 @@ def test_benchmark_passages_with_edits(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
-def test_short_benchmark_items_match_as_whole_words(spark):
-    docs = spark.createDataFrame([(1, "what is\nthe capital of PERU"), (2, "So: what is the capital of Peru? Lima."), (3, "What is the capital of Perugia?"), (4, "What is the capitol of Peru?")], "doc_id long, text string")
-    items = spark.createDataFrame([(9, "What is the capital of Peru?"), (8, "?!")], "item_id long, text string")
-    assert {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()} == {(1, 9, 0, 27), (2, 9, 0, 30)}
-    assert decontaminate.without_benchmark(docs, items).count() == 4
+def test_benchmark_matches_equal_a_search_of_all_pairs(spark):
+    """Items of every length, those too short for an edit included."""
+    rng, letters = random.Random(2), ["ab", "ba", "a", "bb", "abba", "c"]
+    items = [(i, " ".join(rng.choices(letters, k=rng.choice([1, 2, 4, 9, 20])))) for i in range(40)] + [(90, "?!"), (91, ""), (92, None)]
+    docs = [(900, None), (901, ""), (902, "ab " * 3000)]
+    for i in range(60):
+        passage = list(rng.choice(items[:40])[1])
+        for _ in range(rng.randrange(4)):
+            passage[rng.randrange(len(passage))] = rng.choice(["", "a", "b", " c"])
+        docs.append((i, f"{' '.join(rng.choices(letters, k=rng.randrange(4)))} {''.join(passage)}.\n{' '.join(rng.choices(letters, k=3)).upper()}"))
+
+    def distance(item, text):
+        row = np.zeros(len(text) + 1, int)
+        for i, letter in enumerate(item, 1):
+            new = np.minimum(row[1:] + 1, row[:-1] + np.array([letter != other for other in text]))
+            new = np.concatenate(([i], new))
+            row = np.minimum.accumulate(new - np.arange(len(new))) + np.arange(len(new))
+        return int(row.min())
+
+    plain = decontaminate.plain
+    want = {(d, i, found) for d, text in docs for i, item in items if plain(item or "") and plain(text or "")
+            and (found := distance(f" {plain(item)} ", f" {plain(text)} ")) <= int(decontaminate.ERROR_RATE * len(plain(item)))}
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["distance"]) for r in decontaminate.benchmark_matches(*tables).collect()} == want
+    assert {r["doc_id"] for r in decontaminate.without_benchmark(*tables).collect()} == {d for d, _ in docs} - {d for d, _, _ in want}
+    assert {d for _, _, d in want} >= {0, 1, 2}
+
+
+def test_short_benchmark_items(spark):
+    docs = spark.createDataFrame([(1, "what is\nthe capital of PERU"), (2, "So: is it so? Yes."), (3, "Is it some?")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, "What is the capital of Peru?"), (8, "Is it so?")], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()} == {(1, 9, 0, 27), (2, 8, 0, 11)}
+    assert [r["doc_id"] for r in decontaminate.without_benchmark(docs, items).collect()] == [3]
+    assert decontaminate.without_benchmark(docs, items, least_chars=10).count() == 2
 
 
 def test_languages(docs):
@@ -355,3 +384,49 @@ def test_secrets(spark):
     docs = spark.createDataFrame([(1, text(1)), (2, text(2)), (3, None), (4, ""), (5, text(1) + " " + text(2))], "doc_id long, text string")
     found = secrets.scan_secrets(docs, model).collect()
     assert sorted((r["doc_id"], r["place"], r["is_secret"]) for r in found) == [(1, 0, True), (2, 0, False), (5, 0, True), (5, 1, False)]
+
+
+# Made-up findings by kind; the first five kinds are secrets.
+def hexes(rng, n):
+    return f"{rng.getrandbits(4 * n):0{n}x}"
+
+
+def mixed(rng, n):
+    return "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=n))
+
+
+KINDS = [
+    lambda rng: f'token = "{hexes(rng, 40)}"',
+    lambda rng: f"api_key: {mixed(rng, 32)}",
+    lambda rng: f"password={mixed(rng, 12)}",
+    lambda rng: f"Authorization: Bearer {mixed(rng, 40)}",
+    lambda rng: f'client_secret = "{mixed(rng, 24)}"',
+    lambda rng: f"commit {hexes(rng, 40)}",
+    lambda rng: f"md5 checksum {hexes(rng, 32)}",
+    lambda rng: f"uuid {hexes(rng, 8)}-{hexes(rng, 4)}-{hexes(rng, 4)}-{hexes(rng, 12)}",
+    lambda rng: f"see version-{rng.randrange(9)}/with/some/words/page-{rng.randrange(99)}",
+    lambda rng: 'password = "example-password-1"',
+]
+
+
+def test_secrets_of_kinds_that_training_never_saw(spark):
+    """Recall and false alarms on one kind of secret and one of harmless string at a time,
+    each left out of training."""
+    rng = random.Random(9)
+    words = "some more words of text that stand here and there with other words around them".split()
+    text = lambda kind: " ".join([*rng.choices(words, k=6), KINDS[kind](rng), *rng.choices(words, k=6)])
+    caught = alarms = 0
+    for out in range(5):
+        rows = [("src/a.py", text(kind), kind < 5) for kind in range(10) if kind % 5 != out for _ in range(40)]
+        model = secrets.train_secrets(spark.createDataFrame(rows, "path string, text string, is_secret boolean"), trees=20)
+        docs = spark.createDataFrame([(kind, text(kind)) for kind in (out, out + 5) for _ in range(20)], "doc_id long, text string")
+        found = secrets.scan_secrets(docs, model).filter("is_secret").select("doc_id").collect()
+        caught += sum(r["doc_id"] < 5 for r in found)
+        alarms += sum(r["doc_id"] >= 5 for r in found)
+    assert caught >= 80 and alarms <= 20, (caught, alarms)
+
+
+def test_secrets_without_findings_or_documents(spark):
+    model = secrets.train_secrets(spark.createDataFrame([], "path string, text string, is_secret boolean"))
+    docs = spark.createDataFrame([(1, 'token = "0123456789abcdef0123"', "x")], "doc_id long, text string, value string")
+    assert secrets.scan_secrets(docs, model).count() == 0
