@@ -399,14 +399,6 @@ SELECT r.batch_config_sk, count(DISTINCT r.batch_txn_dtl_sk) AS late_receipts,
 FROM batch_txn_dtl r JOIN d ON r.batch_txn_sk = d.batch_txn_sk
 WHERE r.crt_dttm > d.deadline GROUP BY r.batch_config_sk
 """
-WAIT_HOURS_SQL = """
-WITH e AS (SELECT batch_txn_sk, max(batch_txn_wndw_end_dt) AS wndw_end FROM batch_txn
-           WHERE batch_txn_sk IS NOT NULL GROUP BY batch_txn_sk)
-SELECT r.batch_config_sk, count(*) AS receipts,
-       quantile_disc((epoch_us(r.crt_dttm) - epoch_us(e.wndw_end)) / 3600000000.0, 0.5) AS p50_hours,
-       quantile_disc((epoch_us(r.crt_dttm) - epoch_us(e.wndw_end)) / 3600000000.0, 0.95) AS p95_hours
-FROM batch_txn_dtl r JOIN e ON r.batch_txn_sk = e.batch_txn_sk GROUP BY r.batch_config_sk
-"""
 
 # The next two build on the delay check's reference SQL.
 DELAY_ALERT_RECIPIENTS_SQL = L.LATEST_MONITORED_CTES + """

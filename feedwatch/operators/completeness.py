@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_CODES, MonitorCodes
+from feedwatch.operators.joins import left_join
 from feedwatch.session import as_of_literal
 
 FEED = "batch_config_sk"
@@ -239,7 +240,7 @@ def header_from_summary(summary: DataFrame, batches: DataFrame, feeds: DataFrame
         .withColumnRenamed(BATCH, "newest_batch")
     )
     return (
-        summary.join(extract, "newest_batch", "left")
+        left_join(summary, extract, "newest_batch", spread_by=FEED)
         .join(feeds.select(FEED, "batch_config_nm", "batch_config_trgt_scrpt", "batch_config_trgt_app"), FEED, "left")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedwatch.codes import CONTROL_TARGET
 from feedwatch.functions.envelope import envelope, envelope_json, random_id
 from feedwatch.functions.text import NONE_TEXT, event_time_text
+from feedwatch.operators.joins import left_join
 from feedwatch.session import as_of_literal
 
 FILLED = (
@@ -31,7 +32,7 @@ def with_feed(events: DataFrame, feeds: DataFrame) -> DataFrame:
     """Events with their feed's name and target object; NULL for a NULL or unknown
     feed key."""
     f = feeds.select("batch_config_sk", "batch_config_nm", "batch_config_trgt_obj_nm")
-    return events.join(f, "batch_config_sk", "left")
+    return left_join(events, f, "batch_config_sk", spread_by="event_sk")
 
 
 def exception_envelope(events: DataFrame, feeds: DataFrame, as_of, target: str = CONTROL_TARGET) -> DataFrame:

@@ -36,6 +36,7 @@ from feedwatch.sources.tables import (
     stream_path,
     table_path,
     table_row_counts,
+    with_run_batches,
     TABLE_ROW_COUNTS_SQL,
 )
 from feedwatch import schemas
@@ -47,6 +48,10 @@ def _tables(spark: SparkSession, root: str) -> TableFolder:
     return TableFolder(spark, root)
 
 
+def _run_tables(spark: SparkSession, root: str) -> MonitorTables:
+    return with_run_batches(spark, _tables(spark, root))
+
+
 def _as_of(spark: SparkSession, root: str, as_of):
     if as_of is not None or spark.conf.get("feedwatch.asOf", None):
         return resolve_as_of(spark, None, as_of)
@@ -137,7 +142,7 @@ def attach_feed(spark, root):
 
 def open_batch_status(spark, root):
     """Arrival status of every expected file of every feed with an open batch."""
-    t = _tables(spark, root)
+    t = _run_tables(spark, root)
     return C.open_batch_status(t.batch_config_dtl, t.batch_txn_dtl, t.batch_txn, t.batch_config)
 
 
@@ -271,19 +276,19 @@ def delayed_batch_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS,
 
 def union_alerts(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     """Both kinds of alert in one bag."""
-    t = _tables(spark, root)
+    t = _run_tables(spark, root)
     return AL.union_alerts(t, _as_of(spark, root, as_of), grace_days).select("alert_kind", "batch_config_sk", "message")
 
 
 def alert_envelope(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     """Every alert's sixteen envelope fields."""
-    t = _tables(spark, root)
+    t = _run_tables(spark, root)
     return AL.alert_envelope(t, _as_of(spark, root, as_of), grace_days)
 
 
 def envelope_json_bodies(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     """Every alert's envelope as a JSON body."""
-    t = _tables(spark, root)
+    t = _run_tables(spark, root)
     rows = AL.union_alerts(t, _as_of(spark, root, as_of), grace_days)
     body = envelope_json(AL.alert_envelope_column(_as_of(spark, root, as_of), random_id()))
     return rows.select("alert_kind", "batch_config_sk", body.alias("body"))
@@ -296,7 +301,7 @@ def event_id(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
 
 def stable_alert_ids(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     """A repeatable identifier per alert."""
-    t = _tables(spark, root)
+    t = _run_tables(spark, root)
     a = _as_of(spark, root, as_of)
     return AL.with_alert_id(AL.union_alerts(t, a, grace_days), a).select("alert_kind", "batch_config_sk", "alert_id")
 
@@ -345,11 +350,12 @@ def failed_deliveries(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS, se
 def scan_query(spark, root, query=None):
     """Run a caller's SELECT over the control tables and return its rows.
 
-    The tables are registered as temporary views under their own names; the default
-    query lists open batches with their feed names.
+    The tables are temporary views under their own names, in a session of their own, so
+    the caller's views stay as they are; the default query lists open batches with their
+    feed names.
     """
-    t = _tables(spark, root)
-    for name, df in t.items():
+    spark = spark.newSession()
+    for name, df in _tables(spark, root).items():
         df.createOrReplaceTempView(name)
     query = query or (
         "SELECT b.batch_txn_sk, b.batch_config_sk, c.batch_config_nm, b.batch_txn_wndw_end_dt "
@@ -387,25 +393,16 @@ def validate_json(spark, root):
     return validate_frame(receipts, "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA).select("batch_txn_dtl_sk", "is_valid")
 
 
-def validate_receipt_payloads(spark, root, validated_path=None, quarantine_path=None):
+def validate_receipt_payloads(spark, root, path=None):
     """Receipts split into a validated table and a quarantine with the failed rule.
 
-    Both tables are written from one checked copy, so every receipt lands in exactly
-    one of them; the returned rows are read back from the two tables.
+    One write deals every receipt to one of them: ``<path>/is_valid=true`` and
+    ``<path>/is_valid=false``. The returned rows are read back from both.
     """
-    receipts = read_table(spark, root, "batch_txn_dtl")
-    checked_path = new_run_folder(spark, "validation")
-    checked = validate_frame(receipts, "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA)
-    checked.write.partitionBy("is_valid").parquet(checked_path)
-    checked = spark.read.schema(checked.schema).parquet(checked_path)
-    validated_path = validated_path or new_run_folder(spark, "validated")
-    quarantine_path = quarantine_path or new_run_folder(spark, "quarantine")
-    checked.filter(F.col("is_valid")).drop("error").write.mode("error").parquet(validated_path)
-    checked.filter(~F.col("is_valid")).write.mode("error").parquet(quarantine_path)
-    good = spark.read.parquet(validated_path).select("batch_txn_dtl_sk", F.lit(True).alias("is_valid"),
-                                                     F.lit(None).cast("string").alias("error"))
-    bad = spark.read.parquet(quarantine_path).select("batch_txn_dtl_sk", F.lit(False).alias("is_valid"), "error")
-    return good.unionByName(bad)
+    path = path or new_run_folder(spark, "validation")
+    checked = validate_frame(read_table(spark, root, "batch_txn_dtl"), "batch_txn_json_dtl", RECEIPT_PAYLOAD_SCHEMA)
+    checked.write.mode("error").partitionBy("is_valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("batch_txn_dtl_sk", "is_valid", "error")
 
 
 # Reports -----------------------------------------------------------------------
@@ -483,10 +480,10 @@ def delay_alert_recipients(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAY
 
 def feed_status_report(spark, root, as_of=None, grace_days=DEFAULT_GRACE_DAYS):
     """One health line per configured feed."""
-    t = _tables(spark, root)
+    t = _run_tables(spark, root)
     summary = C.missing_summary(t.batch_config_dtl, t.batch_txn_dtl, _open(t))
     delayed = L.delayed_batches(t.batch_config, t.batch_txn, _as_of(spark, root, as_of), grace_days)
-    return A.feed_status_report(t.batch_config, t.batch_txn, summary, delayed)
+    return A.feed_status_report(t.batch_config, read_table(spark, root, "batch_txn"), summary, delayed)
 
 
 def open_batch_alerts_past_window(spark, root, as_of=None):
@@ -555,12 +552,12 @@ def forecast_missed_deadlines(spark, root, cutoff="2026-05-01 00:00:00"):
 
 def alert_counts_by_tick(spark, root, grace_days=DEFAULT_GRACE_DAYS):
     """Open and delayed alert counts at each tick time."""
-    return TK.alert_counts_by_tick(spark, _tables(spark, root), read_table(spark, root, "monitor_ticks"), grace_days)
+    return TK.alert_counts_by_tick(spark, _run_tables(spark, root), read_table(spark, root, "monitor_ticks"), grace_days)
 
 
 def delay_alert_changes(spark, root, grace_days=DEFAULT_GRACE_DAYS):
     """Feeds that became delayed between consecutive ticks."""
-    return TK.delay_alert_changes(spark, _tables(spark, root), read_table(spark, root, "monitor_ticks"), grace_days)
+    return TK.delay_alert_changes(spark, _run_tables(spark, root), read_table(spark, root, "monitor_ticks"), grace_days)
 
 
 def delay_history(spark, root, grace_days=DEFAULT_GRACE_DAYS):

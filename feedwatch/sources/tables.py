@@ -175,6 +175,16 @@ def stage_snapshot(
     return MonitorTables(**staged)
 
 
+def with_run_batches(spark: SparkSession, tables: MonitorTables, open_status: int = 100011) -> MonitorTables:
+    """The tables with the batches cut to the rows that both checks read, written once to
+    the shared checkpoint folder. The checks look at open batches and latest batches in
+    several places; so they read a small copy there, not the whole table each time."""
+    path = f"{new_run_folder(spark, 'run-batches')}/batches"
+    batches = run_batch_rows(tables.batch_txn, open_status)
+    batches.write.parquet(path)
+    return MonitorTables(tables.batch_config, tables.batch_config_dtl, spark.read.schema(batches.schema).parquet(path), tables.batch_txn_dtl)
+
+
 def run_batch_rows(batches: DataFrame, open_status: int = 100011) -> DataFrame:
     """The batch rows both checks read: rows with the open status, every row whose key
     is the key of an open row (the open check takes extract times from them), and

@@ -157,3 +157,28 @@ def test_recommended_settings_keep_given_values(spark):
         if not given.contains(key):
             assert spark.conf.get(key) == value
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_exception_envelope_fields(spark):
+    """Every field of the envelopes of made-up exception messages."""
+    from feedwatch import schemas
+    from feedwatch.plans.exceptions import exception_envelope
+
+    feeds = spark.createDataFrame([(7, "orders", "T_ORDERS")], "batch_config_sk long, batch_config_nm string, batch_config_trgt_obj_nm string")
+    made = [(1, 7, "CTRL", "2026-06-01T00:00:00Z", "System Error", "disk full"), (2, None, "CTRL", None, None, None), (3, 8, "CTRL", "N/A", "Queue Error", "x"),
+            (4, 7, "ctrl", "a", "b", "c"), (5, 7, None, "a", "b", "c"), (5, 7, None, "a", "b", "c")]
+    fields = {"event_sk": 0, "batch_config_sk": 1, "target": 2, "extracttimestamp": 3, "exception_type": 4, "event_message": 5}
+    rows = [tuple(m[fields[f.name]] if f.name in fields else None for f in schemas.EXCEPTION_EVENTS.fields) for m in made]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.EXCEPTION_EVENTS.fields)
+    found = [(r["event_sk"], r["env"].asDict()) for r in exception_envelope(spark.createDataFrame(rows, schema), feeds, "2026-07-01 12:30:00").collect()]
+    assert sorted(k for k, _ in found) == [1, 2, 3, 4, 5, 5]
+    envelopes = dict(found)
+    ids = [env.pop("uuid") for _, env in found[:]]
+    assert len({i for i in ids if i != "None"}) == 3 and ids.count("None") == 3
+    told = ("eventMinor", "entity", "exceptionType", "eventMessage", "exceptionName", "extractStartTimeStamp", "eventTimeStamp")
+    want = {1: ("orders", "T_ORDERS", "System Error", "disk full", "disk full", "2026-06-01T00:00:00Z", "2026-07-01 12:30:00"),
+            2: (None, None, None, None, None, None, "2026-07-01 12:30:00"), 3: (None, None, "Queue Error", "x", "x", "N/A", "2026-07-01 12:30:00"),
+            4: ("None",) * 7, 5: ("None",) * 7}
+    assert {k: tuple(env[name] for name in told) for k, env in envelopes.items()} == want
+    rest = {name: value for name, value in schemas.ENVELOPE_DEFAULTS.items() if name not in (*told, "uuid", "subEntity")}
+    assert all({name: env[name] for name in rest} == rest and env["subEntity"] == {} for env in envelopes.values())
