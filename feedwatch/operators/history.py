@@ -132,11 +132,33 @@ def forecast_missed_deadlines(changes: DataFrame, cutoff, weight: float = 20.0,
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each batch as its latest change left it, deleted ones marked ``deleted``. The change
-    with the highest number counts, whenever it arrived."""
+    """Of each batch the change with the highest number, whenever it arrived: the batch as
+    it stands, with ``change_op`` D if it was deleted. Merging the result with further
+    changes gives the same as taking all changes at once."""
     last = F.max(F.struct("change_sk", "change_op", *[c for c in CURRENT_COLUMNS if c not in (BATCH, "change_sk")])).alias("last")
-    rows = changes.groupBy(BATCH).agg(last)
-    return rows.select(BATCH, *[f"last.{c}" for c in CURRENT_COLUMNS[1:]], F.col("last.change_op").eqNullSafe("D").alias("deleted"))
+    return changes.groupBy(BATCH).agg(last).select(*[BATCH if c == BATCH else f"last.{c}" for c in CURRENT_COLUMNS], "last.change_op")
+
+
+def deadline_facts(changes: DataFrame, completed: int = BATCH_COMPLETED) -> DataFrame:
+    """What a change tells of its batch's deadline, in the form that
+    :func:`merged_deadlines` merges."""
+    done = (F.col("batch_txn_sts_sk") == completed) & ~F.col("change_op").eqNullSafe("D")
+    return changes.select(BATCH, "change_sk", "change_op", FEED, deadline(F.col(END), F.col("batch_txn_max_wait_hours")).alias("deadline"),
+                          F.when(done, F.col("change_ts")).alias("completed_ts"), F.col("change_ts").alias("seen_ts"))
+
+
+def merged_deadlines(facts: DataFrame) -> DataFrame:
+    """One row per batch: feed and deadline of its last change, and when it was first
+    completed. ``seen_ts`` is its latest commit time."""
+    last = F.max(F.struct("change_sk", "change_op", FEED, "deadline")).alias("last")
+    rows = facts.groupBy(BATCH).agg(last, F.min("completed_ts").alias("completed_ts"), F.max("seen_ts").alias("seen_ts"))
+    return rows.select(BATCH, "last.*", "completed_ts", "seen_ts")
+
+
+def missed_by(clock: Column) -> Column:
+    """Whether a row of :func:`merged_deadlines` is a deadline missed before ``clock``."""
+    late = F.col("completed_ts").isNull() | (F.col("completed_ts") > F.col("deadline"))
+    return F.coalesce((F.col("deadline") < clock) & late & ~F.col("change_op").eqNullSafe("D"), F.lit(False))
 
 
 def exception_incidents(events: DataFrame, gap_hours: int = 24, target: str = CONTROL_TARGET) -> DataFrame:
@@ -157,6 +179,14 @@ def exception_incidents(events: DataFrame, gap_hours: int = 24, target: str = CO
 
 # Reference SQL for the results above, in the DuckDB dialect over views named after the tables.
 
+MISSED_DEADLINES_SQL = """
+WITH l AS (SELECT * FROM batch_txn_log QUALIFY row_number() OVER (PARTITION BY batch_txn_sk ORDER BY change_sk DESC) = 1),
+c AS (SELECT batch_txn_sk, min(change_ts) AS completed_ts FROM batch_txn_log
+      WHERE batch_txn_sts_sk = 100012 AND change_op <> 'D' GROUP BY batch_txn_sk)
+SELECT batch_txn_sk, batch_config_sk, batch_txn_wndw_end_dt + batch_txn_max_wait_hours * INTERVAL 1 HOUR AS deadline, completed_ts
+FROM l LEFT JOIN c USING (batch_txn_sk)
+WHERE change_op <> 'D' AND deadline < (SELECT max(change_ts) FROM batch_txn_log) AND (completed_ts IS NULL OR completed_ts > deadline)
+"""
 BATCH_WINDOW_GAPS_SQL = """
 WITH w AS (SELECT * FROM batch_txn WHERE batch_txn_wndw_end_dt > batch_txn_wndw_bgn_dt),
 c AS (SELECT batch_config_sk, batch_txn_wndw_bgn_dt AS gap_end, max(batch_txn_wndw_end_dt) OVER (

@@ -40,6 +40,7 @@ from feedwatch.sources.tables import (
     TABLE_ROW_COUNTS_SQL,
 )
 from feedwatch import schemas
+from feedwatch.streaming import deadlines as DL
 from feedwatch.streaming import derived as DT
 from feedwatch.streaming import monitor as S
 
@@ -638,13 +639,20 @@ def sync_batch_table(spark, root, table_path=None, checkpoint_location=None):
     Batch keys are serial, so a table part is a range of keys and new changes touch few."""
     folder = new_run_folder(spark, "batch-table")
     table_path = table_path or f"{folder}/batches"
-    part = F.coalesce(F.floor(F.col("batch_txn_sk") / (1 << 20)), F.lit(-1))
-    DT.start_derived_table(spark, stream_path(root, "batch_txn_log"), schemas.BATCH_TXN_LOG, part, H.latest_changes,
-                           table_path, checkpoint_location or f"{folder}/checkpoint").awaitTermination()
+    DT.start_merged_table(spark, stream_path(root, "batch_txn_log"), schemas.BATCH_TXN_LOG, lambda changes: changes, DL.key_range("batch_txn_sk"),
+                          H.latest_changes, table_path, checkpoint_location or f"{folder}/checkpoint").awaitTermination()
     schema = ("batch_txn_sk long, batch_config_sk long, batch_txn_sts_sk int, batch_txn_data_extract_dt timestamp_ntz, "
               "batch_txn_wndw_bgn_dt timestamp_ntz, batch_txn_wndw_end_dt timestamp_ntz, batch_txn_max_wait_hours int, "
-              "change_sk long, deleted boolean")
-    return DT.read_derived_table(spark, table_path, schema).filter(~F.col("deleted")).drop("deleted")
+              "change_sk long, change_op string")
+    return DT.read_derived_table(spark, table_path, schema).filter(~F.col("change_op").eqNullSafe("D")).drop("change_op")
+
+
+def deadline_timer_stream(spark, root, table_path=None, checkpoint_location=None):
+    """Stream the batch changes until caught up, then return every missed deadline."""
+    folder = new_run_folder(spark, "deadlines")
+    table_path = table_path or f"{folder}/batches"
+    DL.start_deadline_stream(spark, stream_path(root, "batch_txn_log"), table_path, checkpoint_location or f"{folder}/checkpoint").awaitTermination()
+    return DL.missed_deadlines(spark, table_path)
 
 
 def exception_incidents_stream(spark, root, gap_hours=24, table_path=None, checkpoint_location=None):
@@ -713,6 +721,7 @@ REFERENCE_SQL = {
     "delay_incident_report": H.DELAY_INCIDENT_REPORT_SQL,
     "grace_period_impact": H.GRACE_PERIOD_IMPACT_SQL,
     "sla_attainment": H.SLA_ATTAINMENT_SQL,
+    "deadline_timer_stream": H.MISSED_DEADLINES_SQL,
     "delay_history": M.DELAY_HISTORY_SQL,
     "sync_batch_table": H.CURRENT_BATCHES_SQL,
     "exception_incidents_stream": H.EXCEPTION_INCIDENTS_SQL,

@@ -148,8 +148,13 @@ def temporary_run_folder(spark: SparkSession, kind: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

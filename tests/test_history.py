@@ -4,14 +4,18 @@ All rows built here are made up for the tests."""
 
 from datetime import datetime, timedelta
 
+import pytest
 from compare import bag
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedwatch import schemas
 from feedwatch.operators import history as H
 from feedwatch.plans import jobs
 from feedwatch.sources.tables import read_table
+from feedwatch.streaming import deadlines as DL
+from feedwatch.streaming import derived as DT
 
 START = datetime(2026, 1, 1)
 
@@ -87,3 +91,61 @@ def test_batch_table_of_changes_in_several_runs(spark, tmp_path):
 def test_incidents_of_events_in_several_runs(spark, tmp_path):
     got = landed_in_parts(spark, tmp_path, "exception_events", jobs.exception_incidents_stream)
     assert bag(got.collect()) == bag(jobs.exception_incidents_stream(spark, data_dir("odd")).collect())
+
+
+def test_missed_deadlines_in_any_order_of_arrival(spark, tmp_path):
+    got = landed_in_parts(spark, tmp_path, "batch_txn_log", jobs.deadline_timer_stream)
+    assert bag(got.collect()) == bag(jobs.deadline_timer_stream(spark, data_dir("odd")).collect()) and got.count() > 10
+
+
+CHANGE = "change_sk long, change_op string, change_ts timestamp_ntz, batch_txn_sk long, batch_config_sk long, batch_txn_sts_sk int, batch_txn_wndw_end_dt timestamp_ntz, batch_txn_max_wait_hours int"
+
+
+def land(spark, folder, *changes):
+    """Batch changes as (number, kind, hour, batch, status, hours until the deadline)."""
+    rows = spark.createDataFrame([(sk, op, at(hour), batch, 7, status, at(0), due) for sk, op, hour, batch, status, due in changes], CHANGE)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.BATCH_TXN_LOG.fields if f.name not in rows.columns]
+    rows.select("*", *missing).select(*schemas.BATCH_TXN_LOG.names).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_each_miss_is_reported_once_when_the_clock_passes_it(spark, tmp_path):
+    folder, table, progress = (str(tmp_path / name) for name in ("changes", "table", "progress"))
+    opened, done = 100011, 100012
+    far = 5 << 20  # a batch in another part of the table
+
+    def reports():
+        DL.start_deadline_stream(spark, folder, table, progress).awaitTermination()
+        return sorted((r["batch"], r["batch_txn_sk"]) for r in DL.reported_deadlines(spark, table).collect())
+
+    land(spark, folder, (1, "I", 1, 1, opened, 10), (2, "I", 2, far, opened, 12), (3, "I", 3, 3, opened, 4))
+    assert reports() == []
+    land(spark, folder, (4, "U", 5, 1, done, 10), (5, "I", 6, 5, opened, 99))
+    assert reports() == [(1, 3)]
+    land(spark, folder, (6, "I", 20, 6, opened, 99))  # the batch in the other part sent nothing
+    assert reports() == [(1, 3), (2, far)]
+    land(spark, folder, (7, "U", 3, 3, done, 4), (7, "U", 3, 3, done, 4))  # it was in time after all
+    assert reports() == [(1, 3), (2, far)]
+    assert [r["batch_txn_sk"] for r in DL.missed_deadlines(spark, table).collect()] == [far]
+    land(spark, folder, (8, "U", 21, 1, done, 2))  # a deadline moved to before its completion
+    assert reports() == [(1, 3), (2, far), (4, 1)]
+
+
+def test_a_micro_batch_rewrites_only_the_parts_of_its_rows(spark, tmp_path):
+    folder, table, progress = (str(tmp_path / name) for name in ("changes", "table", "progress"))
+    files = lambda part: sorted(p.name for p in (tmp_path / "table" / f"part={part}").glob("*.parquet"))
+    calls = []
+
+    def start(on_merge=None):
+        return DT.start_merged_table(spark, folder, schemas.BATCH_TXN_LOG, lambda rows: rows, DL.key_range("batch_txn_sk"), H.latest_changes, table, progress, on_merge=on_merge)
+
+    land(spark, folder, *[(i, "I", i, i << 20, 100011, 10) for i in range(4)])
+    start().awaitTermination()
+    before = {part: files(part) for part in range(4)}
+    land(spark, folder, (9, "U", 9, 2 << 20, 100012, 10))
+    # A stop before anything is written: the next start does the same again.
+    with pytest.raises(StreamingQueryException):
+        start(lambda *_: calls.append(1) or 1 / 0).awaitTermination()
+    start(lambda old, new, _: calls.append((old.count(), new.count()))).awaitTermination()
+    assert calls == [1, (1, 1)] and {part for part in range(4) if files(part) != before[part]} == {2}
+    rows = DT.read_derived_table(spark, table, "batch_txn_sk long, change_sk long").collect()
+    assert {r["batch_txn_sk"] >> 20: r["change_sk"] for r in rows} == {0: 0, 1: 1, 2: 9, 3: 3}
