@@ -8,7 +8,7 @@ Steps that follow a feed's rows in order run in blocks (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.codes import BATCH_COMPLETED, CONTROL_TARGET, DEFAULT_CODES, DEFAULT_GRACE_DAYS, MonitorCodes
@@ -106,6 +106,29 @@ def sla_attainment(changes: DataFrame, as_of, completed: int = BATCH_COMPLETED)
     return counts.withColumn("on_time_share", F.col("on_time") / F.col("batches"))
 
 
+def completion_curve(changes: DataFrame, as_of, completed: int = BATCH_COMPLETED) -> DataFrame:
+    """Per feed, the estimated share of batches completed within so many hours of their
+    opening (Kaplan-Meier): one row for each age, in whole hours, at which one completed.
+
+    A batch that is still open, or was deleted first, counts among those ``at_risk`` up to
+    its age, so unfinished batches neither count as failures nor make the others look fast.
+    """
+    now = as_of_literal(as_of)
+    last = F.max(F.struct("change_sk", FEED, "change_op", "change_ts")).alias("last")
+    batches = changes.filter(F.col("change_ts") <= now).groupBy(BATCH).agg(last, F.min("change_ts").alias("opened"), completed_at(completed).alias("done"))
+    end = F.when(F.col("last.change_op").eqNullSafe("D"), F.col("last.change_ts")).otherwise(now)
+    hours = lambda until: F.timestamp_diff("MICROSECOND", F.col("opened"), until) / 3_600_000_000
+    age = F.when(F.col("done").isNotNull(), F.ceil(hours(F.col("done")))).otherwise(F.floor(hours(end)))
+    ages = batches.groupBy(f"last.{FEED}", age.alias("hours")).agg(F.count("*").alias("n"), F.count("done").alias("completed"))
+    # From here on a feed has one row for each whole hour at most.
+    feed = Window.partitionBy(FEED)
+    counts = ages.withColumn("at_risk", F.sum("n").over(feed.orderBy(F.desc("hours")))).filter("completed > 0")
+    so_far = feed.orderBy("hours")
+    all_done = F.max(F.col("completed") == F.col("at_risk")).over(so_far)
+    left = F.exp(F.sum(F.log(1 - F.col("completed") / F.col("at_risk"))).over(so_far))
+    return counts.select(FEED, "hours", "at_risk", "completed", F.when(all_done, 1.0).otherwise(1 - left).alias("share_completed"))
+
+
 def forecast_missed_deadlines(changes: DataFrame, cutoff, weight: float = 20.0, completed: int = BATCH_COMPLETED) -> DataFrame:
     """How likely each batch opened from ``cutoff`` on is to miss its deadline.
 
@@ -179,6 +202,20 @@ def exception_incidents(events: DataFrame, gap_hours: int = 24, target: str = CO
 
 # Reference SQL for the results above, in the DuckDB dialect over views named after the tables.
 
+COMPLETION_CURVE_SQL = """
+WITH c AS (SELECT * FROM batch_txn_log WHERE change_ts <= {as_of}),
+b AS (SELECT arg_max(batch_config_sk, change_sk) AS batch_config_sk, min(change_ts) AS opened,
+             min(change_ts) FILTER (batch_txn_sts_sk = 100012 AND change_op <> 'D') AS done,
+             CASE WHEN arg_max(change_op, change_sk) = 'D' THEN arg_max(change_ts, change_sk) ELSE {as_of} END AS stop
+      FROM c GROUP BY batch_txn_sk),
+a AS (SELECT batch_config_sk, done, CAST(CASE WHEN done IS NOT NULL THEN ceil((epoch_us(done) - epoch_us(opened)) / 3600000000.0)
+             ELSE floor((epoch_us(stop) - epoch_us(opened)) / 3600000000.0) END AS BIGINT) AS hours FROM b),
+h AS (SELECT batch_config_sk, hours, count(*) AS completed FROM a WHERE done IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, (SELECT count(*) FROM a WHERE a.batch_config_sk = h.batch_config_sk AND a.hours >= h.hours) AS at_risk FROM h)
+SELECT batch_config_sk, hours, at_risk, completed,
+       1 - (SELECT product(1 - p.completed / p.at_risk) FROM r p WHERE p.batch_config_sk = r.batch_config_sk AND p.hours <= r.hours) AS share_completed
+FROM r
+"""
 MISSED_DEADLINES_SQL = """
 WITH l AS (SELECT * FROM batch_txn_log QUALIFY row_number() OVER (PARTITION BY batch_txn_sk ORDER BY change_sk DESC) = 1),
 c AS (SELECT batch_txn_sk, min(change_ts) AS completed_ts FROM batch_txn_log

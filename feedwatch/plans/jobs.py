@@ -543,6 +543,11 @@ def sla_attainment(spark, root, as_of=None):
     return H.sla_attainment(read_table(spark, root, "batch_txn_log"), _as_of(spark, root, as_of))
 
 
+def completion_curve(spark, root, as_of=None):
+    """Per feed, the share of batches completed within so many hours, open ones included."""
+    return H.completion_curve(read_table(spark, root, "batch_txn_log"), _as_of(spark, root, as_of))
+
+
 def forecast_missed_deadlines(spark, root, cutoff="2026-05-01 00:00:00"):
     """How likely each batch opened since ``cutoff`` is to miss its deadline."""
     return H.forecast_missed_deadlines(read_table(spark, root, "batch_txn_log"), cutoff)
@@ -722,6 +727,7 @@ REFERENCE_SQL = {
     "grace_period_impact": H.GRACE_PERIOD_IMPACT_SQL,
     "sla_attainment": H.SLA_ATTAINMENT_SQL,
     "deadline_timer_stream": H.MISSED_DEADLINES_SQL,
+    "completion_curve": H.COMPLETION_CURVE_SQL,
     "delay_history": M.DELAY_HISTORY_SQL,
     "sync_batch_table": H.CURRENT_BATCHES_SQL,
     "exception_incidents_stream": H.EXCEPTION_INCIDENTS_SQL,

@@ -71,6 +71,18 @@ def test_forecast_beats_the_overall_share_and_reads_nothing_later(spark):
     assert bag(H.forecast_missed_deadlines(earlier, cutoff).collect()) == bag(found.values())
 
 
+def test_unfinished_batches_lower_no_share(spark):
+    done, opened = 100012, 100011
+    log = [(1, "I", 0, 1, opened), (2, "U", 2, 1, done), (3, "I", 0, 2, opened), (4, "U", 4, 2, done), (5, "I", 0, 3, opened), (5, "I", 0, 3, opened),
+           (6, "I", 0, 4, opened), (7, "D", 3, 4, opened), (8, "U", 30, 3, done)]
+    rows = spark.createDataFrame([(sk, op, at(hour), batch, 7, status) for sk, op, hour, batch, status in log],
+                                 "change_sk long, change_op string, change_ts timestamp_ntz, batch_txn_sk long, batch_config_sk long, batch_txn_sts_sk int")
+    # Of four batches one completes after 2 hours; one is deleted after 3; of two left one completes after 4.
+    assert bag(H.completion_curve(rows, at(10)).collect()) == bag([(7, 2, 4, 1, 0.25), (7, 4, 2, 1, 0.625)])
+    assert bag(H.completion_curve(rows, at(99)).collect()) == bag([(7, 2, 4, 1, 0.25), (7, 4, 2, 1, 0.625), (7, 30, 1, 1, 1.0)])
+    assert H.completion_curve(rows.limit(0), at(10)).count() == 0
+
+
 def landed_in_parts(spark, tmp_path, name, job, parts=3):
     """The job's result after its table arrived in ``parts`` files, newest rows first and
     the first file twice, each read by a run of its own."""
