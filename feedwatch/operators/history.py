@@ -93,14 +93,19 @@ def completed_at(completed: int) -> Column:
     return F.min(F.when(done, F.col("change_ts")))
 
 
-def sla_attainment(changes: DataFrame, as_of, completed: int = BATCH_COMPLETED) -> DataFrame:
-    """Per feed and month of the deadline, how many batches were completed in time, later
-    or not at all. Deleted batches and those not due by ``as_of`` are left out."""
+def due_batches(changes: DataFrame, as_of, completed: int = BATCH_COMPLETED) -> DataFrame:
+    """Feed, deadline (``due``) and first completion (``done``) of each batch that was due
+    before ``as_of``, by the changes until then. Deleted batches are left out."""
     last = F.max(F.struct("change_sk", "change_op", FEED, END, "batch_txn_max_wait_hours")).alias("last")
     batches = changes.filter(F.col("change_ts") <= as_of_literal(as_of)).groupBy(BATCH).agg(last, completed_at(completed).alias("done"))
-    due = batches.filter(~F.col("last.change_op").eqNullSafe("D")).select(
+    return batches.filter(~F.col("last.change_op").eqNullSafe("D")).select(
         f"last.{FEED}", "done", deadline(F.col(f"last.{END}"), F.col("last.batch_txn_max_wait_hours")).alias("due")).filter(F.col("due") < as_of_literal(as_of))
-    counts = due.groupBy(FEED, F.to_date(F.date_trunc("month", "due")).alias("month")).agg(
+
+
+def sla_attainment(changes: DataFrame, as_of, completed: int = BATCH_COMPLETED) -> DataFrame:
+    """Per feed and month of the deadline, how many batches were completed in time, later
+    or not at all. Deleted batches and those not due by ``as_of`` are left out."""
+    counts = due_batches(changes, as_of, completed).groupBy(FEED, F.to_date(F.date_trunc("month", "due")).alias("month")).agg(
         F.count("*").alias("batches"), F.count_if(F.col("done") <= F.col("due")).alias("on_time"),
         F.count_if(F.col("done") > F.col("due")).alias("late"), F.count_if(F.col("done").isNull()).alias("unfinished"))
     return counts.withColumn("on_time_share", F.col("on_time") / F.col("batches"))

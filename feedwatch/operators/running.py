@@ -81,3 +81,24 @@ def extremes_before(rows: DataFrame, group: str, order, block, columns: dict[str
     near = cut.withColumns({f"_near_{name}": extreme(source).over(in_block) for name, source in columns.items()})
     joined = near.join(blocks, F.col("_place") == F.col("_of"))
     return joined.select(*rows.columns, *[combine(f"_near_{name}", f"_far_{name}").alias(name) for name in columns])
+
+
+def medians(rows: DataFrame, group: Sequence[str], value: str, block: int) -> DataFrame:
+    """``group`` and the exact ``median`` of the whole numbers in ``value`` (the mean of the
+    middle two if their number is even). NULL values don't count.
+
+    Equal values are counted first, then blocks of ``block`` neighbouring values. Only the
+    blocks that hold the middle are looked into, so no task orders a whole group.
+    """
+    counts = rows.filter(F.col(value).isNotNull()).groupBy(
+        F.struct(*group).alias("_of"), F.floor(F.col(value) / block).alias("_block"), F.col(value).alias("_value")).agg(F.count("*").alias("_n"))
+    whole = Window.partitionBy("_of")
+    blocks = counts.groupBy("_of", "_block").agg(F.sum("_n").alias("_rows")).withColumns(
+        {"_end": F.sum("_rows").over(whole.orderBy("_block")), "_all": F.sum("_rows").over(whole)})
+    # The ranks of the middle two values; the same rank twice if the number is odd.
+    blocks = blocks.withColumns({"_low": F.expr("(_all + 1) div 2"), "_high": F.expr("_all div 2 + 1")})
+    middle = blocks.filter("_end >= _low AND _end - _rows < _high").select("_of", "_block", "_low", "_high", (F.col("_end") - F.col("_rows")).alias("_before"))
+    in_block = Window.partitionBy("_of", "_block").orderBy("_value")
+    placed = counts.join(middle, ["_of", "_block"]).withColumn("_end", F.col("_before") + F.sum("_n").over(in_block))
+    at = lambda rank: F.max(F.when((F.col("_end") >= F.col(rank)) & (F.col("_end") - F.col("_n") < F.col(rank)), F.col("_value")))
+    return placed.groupBy("_of").agg(((at("_low") + at("_high")) / 2).alias("median")).select("_of.*", "median")

@@ -21,6 +21,8 @@ from feedwatch.operators import completeness as C
 from feedwatch.operators import history as H
 from feedwatch.operators import lateness as L
 from feedwatch.operators import moments as M
+from feedwatch.operators import rhythm as R
+from feedwatch.operators import templates as T
 from feedwatch.plans import alerts as AL
 from feedwatch.plans import exceptions as EX
 from feedwatch.plans import monitor as MON
@@ -553,6 +555,26 @@ def forecast_missed_deadlines(spark, root, cutoff="2026-05-01 00:00:00"):
     return H.forecast_missed_deadlines(read_table(spark, root, "batch_txn_log"), cutoff)
 
 
+def silent_feeds(spark, root, as_of=None):
+    """Monitored feeds that stopped getting batches, judged by their own rhythm."""
+    return R.silent_feeds(read_table(spark, root, "batch_config"), read_table(spark, root, "batch_txn"), _as_of(spark, root, as_of))
+
+
+def arrival_delay_shift(spark, root):
+    """Per feed, the day from which its files arrived later (or sooner) than before."""
+    return R.arrival_delay_shift(read_table(spark, root, "batch_txn"), read_table(spark, root, "batch_txn_dtl"))
+
+
+def feeds_late_together(spark, root, as_of=None, min_days=3, min_share=0.5):
+    """Pairs of feeds that miss their deadlines on the same days."""
+    return R.feeds_late_together(read_table(spark, root, "batch_txn_log"), _as_of(spark, root, as_of), min_days, min_share)
+
+
+def exception_templates(spark, root):
+    """Exception messages that differ only in a name or in numbers, as one template each."""
+    return T.exception_templates(read_table(spark, root, "exception_events"))
+
+
 # Ticks -----------------------------------------------------------------------------
 
 
@@ -728,6 +750,9 @@ REFERENCE_SQL = {
     "sla_attainment": H.SLA_ATTAINMENT_SQL,
     "deadline_timer_stream": H.MISSED_DEADLINES_SQL,
     "completion_curve": H.COMPLETION_CURVE_SQL,
+    "silent_feeds": R.SILENT_FEEDS_SQL,
+    "arrival_delay_shift": R.ARRIVAL_DELAY_SHIFT_SQL,
+    "feeds_late_together": R.FEEDS_LATE_TOGETHER_SQL,
     "delay_history": M.DELAY_HISTORY_SQL,
     "sync_batch_table": H.CURRENT_BATCHES_SQL,
     "exception_incidents_stream": H.EXCEPTION_INCIDENTS_SQL,

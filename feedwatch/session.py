@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings that suit the monitor's plans: adaptive execution re-plans joins by
@@ -136,6 +136,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that neither its
+    lineage nor an executor's loss makes later steps compute it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the checkpoint root for one run's staged data."""
     return f"{checkpoint_root(spark)}/feedwatch/{kind}/{uuid.uuid4().hex}"
