@@ -17,7 +17,7 @@ bounded by its manifest, not by how many files it received.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.codes import DEFAULT_CODES, MonitorCodes
@@ -203,6 +203,13 @@ def entry_status(manifest: DataFrame, receipts: DataFrame, open_rows: DataFrame)
     )
 
 
+def missing_entries(missing: Column) -> tuple[Column, Column]:
+    """Aggregates over manifest entries: ``missing_count`` and ``missing_files``, the number
+    and the names of those that are ``missing``, ordered by manifest key, then name."""
+    names = F.sort_array(F.collect_list(F.when(missing, F.struct(F.col(ENTRY).alias("k"), F.col(NAME).alias("n")))))
+    return F.count_if(missing).alias("missing_count"), F.transform(names, lambda s: s["n"]).alias("missing_files")
+
+
 def missing_summary(manifest: DataFrame, receipts: DataFrame, open_rows: DataFrame) -> DataFrame:
     """Per open feed with a manifest: ``missing_count`` and ``missing_files``, the
     missing entries' names ordered by manifest key (NULL first), then name (NULL
@@ -215,11 +222,7 @@ def missing_summary(manifest: DataFrame, receipts: DataFrame, open_rows: DataFra
     status = entry_status(manifest, receipts, open_rows)
     missing = ~F.col("received")
     return status.groupBy(FEED).agg(
-        F.count_if(missing).alias("missing_count"),
-        F.transform(
-            F.sort_array(F.collect_list(F.when(missing, F.struct(F.col(ENTRY).alias("k"), F.col(NAME).alias("n"))))),
-            lambda s: s["n"],
-        ).alias("missing_files"),
+        *missing_entries(missing),
         F.max("newest_batch").alias("newest_batch"),
     )
 

@@ -45,6 +45,7 @@ from feedwatch import schemas
 from feedwatch.streaming import deadlines as DL
 from feedwatch.streaming import derived as DT
 from feedwatch.streaming import monitor as S
+from feedwatch.streaming import notices as N
 
 
 def _tables(spark: SparkSession, root: str) -> TableFolder:
@@ -632,6 +633,17 @@ def deliver_alerts_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, sender_fac
     return S.delivery_results(spark, outbox_path, deliveries_path)
 
 
+def notify_changes_stream(spark, root, grace_days=DEFAULT_GRACE_DAYS, sender_factory=None, table_path=None, checkpoint_location=None):
+    """Stream the ticks until caught up, sending a notice whenever an alert begins, changes or
+    ends, then return all notices."""
+    folder = new_run_folder(spark, "notices")
+    table_path = table_path or f"{folder}/notices"
+    tables = lambda: {name: read_table(spark, root, name) for name in ("batch_config", "batch_config_dtl", "batch_txn_dtl", "batch_txn_log")}
+    N.start_notice_stream(spark, stream_path(root, "monitor_ticks"), tables, table_path, checkpoint_location or f"{folder}/checkpoint",
+                          grace_days, sender_factory=sender_factory).awaitTermination()
+    return N.notices(spark, table_path).select("tick_ts", "alert_kind", "batch_config_sk", "change", "missing_count")
+
+
 def exception_alerts_stream(spark, root, as_of=None, outbox_path=None, checkpoint_location=None):
     """Run the exception stream until caught up, then return the forwarded alerts."""
     folder = new_run_folder(spark, "exception-stream")
@@ -754,6 +766,7 @@ REFERENCE_SQL = {
     "arrival_delay_shift": R.ARRIVAL_DELAY_SHIFT_SQL,
     "feeds_late_together": R.FEEDS_LATE_TOGETHER_SQL,
     "delay_history": M.DELAY_HISTORY_SQL,
+    "notify_changes_stream": M.ALERT_CHANGES_SQL,
     "sync_batch_table": H.CURRENT_BATCHES_SQL,
     "exception_incidents_stream": H.EXCEPTION_INCIDENTS_SQL,
 }
