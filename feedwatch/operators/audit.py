@@ -82,12 +82,13 @@ def receipt_checksum_conflicts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def unexpected_receipts(receipts: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Distinct receipts whose file no manifest entry of their feed expects."""
+def unexpected_receipts(receipts: DataFrame, manifest: DataFrame, *columns: str) -> DataFrame:
+    """Distinct receipts whose file no manifest entry of their feed expects, with further
+    ``columns`` of theirs if wanted."""
     expected = manifest.filter(F.col(ENTRY).isNotNull()).select(FEED, ENTRY).distinct()
     return (
         receipts.join(expected, [FEED, ENTRY], "left_anti")
-        .select(RECEIPT, BATCH, FEED, ENTRY)
+        .select(RECEIPT, BATCH, FEED, ENTRY, *columns)
         .dropDuplicates([RECEIPT])
     )
 

@@ -21,6 +21,7 @@ from feedwatch.operators import completeness as C
 from feedwatch.operators import history as H
 from feedwatch.operators import lateness as L
 from feedwatch.operators import moments as M
+from feedwatch.operators import renamed as RN
 from feedwatch.operators import rhythm as R
 from feedwatch.operators import templates as T
 from feedwatch.plans import alerts as AL
@@ -422,6 +423,11 @@ def unexpected_receipts(spark, root):
     return A.unexpected_receipts(read_table(spark, root, "batch_txn_dtl"), read_table(spark, root, "batch_config_dtl"))
 
 
+def renamed_files(spark, root):
+    """Each unexpected file with the missing file of its batch that has the most similar name."""
+    return RN.renamed_files(read_table(spark, root, "batch_txn_dtl"), read_table(spark, root, "batch_config_dtl"))
+
+
 def file_count_mismatch(spark, root):
     """Batches whose stored file counter disagrees with their receipts."""
     t = _tables(spark, root)
