@@ -53,7 +53,9 @@ def _one_word_apart(wordings: DataFrame, min_words: int) -> DataFrame:
     hashes = lambda word, place: (F.xxhash64(place, word), F.xxhash64(word, place))
     combined = lambda side: F.aggregate(F.transform("words", lambda word, place: hashes(word, place)[side]), F.lit(0).cast("long"), lambda all, one: all.bitwiseXOR(one))
     long_enough = wordings.select("id", F.split("wording", " ").alias("words")).filter(F.size("words") >= min_words)
-    places = long_enough.select("id", F.size("words").alias("n"), combined(0).alias("x"), combined(1).alias("y"), F.posexplode("words").alias("place", "word"))
+    # In a step of its own, since columns beside an explode are computed for each of its rows.
+    whole = long_enough.select("id", "words", F.size("words").alias("n"), combined(0).alias("x"), combined(1).alias("y"))
+    places = whole.select("id", "n", "x", "y", F.posexplode("words").alias("place", "word"))
     x, y = hashes(F.col("word"), F.col("place"))
     rests = places.select("id", F.struct("n", "place", F.col("x").bitwiseXOR(x).alias("x"), F.col("y").bitwiseXOR(y).alias("y")).alias("rest"))
     shared = rests.groupBy("rest").agg(F.min("id").alias("b"), F.max("id").alias("most")).filter("b <> most").drop("most")
