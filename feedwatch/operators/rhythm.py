@@ -76,31 +76,38 @@ def feeds_late_together(changes: DataFrame, as_of, min_days: int = 3, min_share:
     """Pairs of feeds that missed deadlines on the same days: on ``min_days`` days or more, and
     on at least ``min_share`` of the days on which either was late.
 
-    Feeds are not compared with all others. Two feeds that share enough days also share two
-    days among the first few of each, with the days on which few feeds were late put first;
-    only feeds that meet on such a pair of days are compared.
+    Feeds are not compared with all others. Two feeds that share enough days also share one
+    among the first few of each, with the days on which few feeds were late put first; only
+    feeds that meet on such a day are compared. Each brings all its late days along, so pairs
+    are judged where they meet and never move.
     """
     if min_days < 2:
         raise ValueError("min_days must be at least 2")
     due = due_batches(changes, as_of, completed)
     late = due.filter(F.col("done").isNull() | (F.col("done") > F.col("due"))).select(FEED, F.to_date("due").alias("day")).distinct()
     rarity = late.groupBy("day").agg(F.count("*").alias("feeds"))
-    # A feed has one entry for each calendar day at most.
-    sets = late.join(rarity, "day").groupBy(FEED).agg(F.sort_array(F.collect_list(F.struct("feeds", "day"))).alias("late"))
-    sets = sets.select(FEED, F.col("late.day").alias("days"), F.size("late").alias("n")).filter(F.col("n") >= min_days)
+    # A feed has one entry for each calendar day at most. Its days also set bits of one number.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.unix_date("day"), F.lit(64)))
+    sets = late.join(rarity, "day").groupBy(FEED).agg(F.sort_array(F.collect_list(F.struct("feeds", "day"))).alias("late"), F.bit_or(bit).alias("bits"))
+    sets = sets.select(FEED, F.col("late.day").alias("days"), F.size("late").cast("long").alias("n"), "bits").filter(F.col("n") >= min_days)
     needed = F.greatest(F.lit(min_days), F.ceil(F.col("n") * min_share - 1e-9))
-    first = sets.select(FEED, "n", F.slice("days", F.lit(1), (F.col("n") - needed + 2).cast("int")).alias("first"))
-    pairs = F.flatten(F.transform("first", lambda a, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    keys = first.select(FEED, "n", F.explode(pairs).alias("key"))
-    a, b = (keys.select("key", F.col(FEED).alias(f"feed_{side}"), F.col("n").alias(f"n_{side}")) for side in "ab")
-    sizes_fit = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * min_share - 1e-9
-    met = a.join(b, "key").filter((F.col("feed_a") < F.col("feed_b")) & sizes_fit).select("feed_a", "feed_b").distinct()
-    for side in "ab":
-        met = met.join(sets.select(F.col(FEED).alias(f"feed_{side}"), F.col("days").alias(f"days_{side}"), F.col("n").cast("long").alias(f"late_days_{side}")), f"feed_{side}")
-    counted = met.withColumn("days_together", F.size(F.array_intersect("days_a", "days_b")).cast("long"))
-    share = F.col("days_together") / (F.col("late_days_a") + F.col("late_days_b") - F.col("days_together"))
-    return counted.select("feed_a", "feed_b", "late_days_a", "late_days_b", "days_together", share.alias("share")).filter(
-        (F.col("days_together") >= min_days) & (F.col("share") >= min_share))
+    first = sets.select("*", F.explode(F.slice("days", F.lit(1), (F.col("n") - needed + 1).cast("int"))).alias("day"))
+    # These few bytes make many pairs: with a fixed number, adaptive execution does not merge small partitions.
+    first = first.repartition(int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "day")
+    a, b = (first.select("day", *[F.col(c).alias(f"{c}_{side}") for c in (FEED, "days", "n", "bits")]) for side in "ab")
+    # Each bit that only one feed has stands for a day that the other lacks: most pairs end here.
+    shared = lambda x, y: F.col(f"n_{x}") - F.bit_count(F.col(f"bits_{x}").bitwiseAND(F.bitwise_not(f"bits_{y}")))
+    enough = F.greatest(F.lit(min_days), (F.col("n_a") + F.col("n_b")) * (min_share / (1 + min_share)) - 1e-9)
+    likely = a.join(b, "day").filter((F.col(f"{FEED}_a") < F.col(f"{FEED}_b")) & (F.least(shared("a", "b"), shared("b", "a")) >= enough))
+    # Exploded, the common days are found once for each pair left by the filter above; a plain
+    # column would be computed for each use, and before that filter.
+    met = likely.select("*", F.explode(F.array(F.array_intersect("days_a", "days_b"))).alias("both"))
+    together = F.size("both").cast("long")
+    share = together / (F.col("n_a") + F.col("n_b") - together)
+    # Feeds can meet on several days; the first one counts.
+    return met.filter((F.get("both", F.lit(0)) == F.col("day")) & (together >= min_days) & (share >= min_share)).select(
+        F.col(f"{FEED}_a").alias("feed_a"), F.col(f"{FEED}_b").alias("feed_b"), F.col("n_a").alias("late_days_a"),
+        F.col("n_b").alias("late_days_b"), together.alias("days_together"), share.alias("share"))
 
 
 # Reference SQL for the results above, in the DuckDB dialect over views named after the tables.

@@ -64,25 +64,50 @@ def test_planted_shifts_are_found(spark):
     assert 4 not in got and not got[5][-1] and got[5][3] < 0.1
 
 
-@pytest.mark.parametrize("min_days, min_share", [(2, 0.5), (3, 0.5), (3, 0.3), (4, 0.9)])
-def test_feeds_late_together_equal_all_pairs(spark, min_days, min_share):
+def missed(spark, late, apart=1):
+    """Changes that open a batch for each feed and late day, never completed; days lie ``apart`` days from each other."""
+    rows = [(feed * 100 + day, "I", at(0), feed * 100 + day, feed, 100011, at(24 * day * apart), 1) for feed, days in late.items() for day in days]
+    schema = ("change_sk long, change_op string, change_ts timestamp_ntz, batch_txn_sk long, batch_config_sk long, batch_txn_sts_sk int, "
+              "batch_txn_wndw_end_dt timestamp_ntz, batch_txn_max_wait_hours int")
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("min_days, min_share, apart", [(2, 0.5, 1), (3, 0.5, 1), (3, 0.3, 1), (4, 0.9, 1), (3, 0.5, 9), (3, 0.5, 64)])
+def test_feeds_late_together_equal_all_pairs(spark, min_days, min_share, apart):
     rng = random.Random(7)
     # Groups of feeds with a common cause and days of their own; one day hits every feed.
     causes = [rng.sample(range(60), rng.randint(3, 20)) for _ in range(6)]
     late = {feed: {30} | {d for d in causes[feed % 6] if rng.random() < 0.8} | set(rng.sample(range(60), feed % 5)) for feed in range(50)}
-    rows = [(feed * 100 + day, "I", at(0), feed * 100 + day, feed, 100011, at(24 * day), 1) for feed, days in late.items() for day in days]
-    schema = ("change_sk long, change_op string, change_ts timestamp_ntz, batch_txn_sk long, batch_config_sk long, batch_txn_sts_sk int, "
-              "batch_txn_wndw_end_dt timestamp_ntz, batch_txn_max_wait_hours int")
     want = []
     for a in late:
         for b in range(a + 1, 50):
             both, either = len(late[a] & late[b]), len(late[a] | late[b])
             if both >= min_days and both / either >= min_share:
                 want.append((a, b, len(late[a]), len(late[b]), both, both / either))
-    got = R.feeds_late_together(spark.createDataFrame(rows, schema), at(24 * 90), min_days, min_share)
+    got = R.feeds_late_together(missed(spark, late, apart), at(24 * 90 * apart), min_days, min_share)
     assert bag(got.collect()) == bag(want) and want
 
 
+def shuffled_rows(plan):
+    """Rows that the exchanges of an executed plan have written."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() and "Exchange" in plan.nodeName() else 0
+    return own + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_pairs_of_late_feeds_are_not_shuffled(spark):
+    moved = {}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for feeds in (60, 120):
+            got = R.feeds_late_together(missed(spark, {feed: [1, 2, 3, 4] for feed in range(feeds)}), at(24 * 90))
+            assert len(got.collect()) == feeds * (feeds - 1) // 2
+            moved[feeds] = shuffled_rows(got._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 0 < moved[120] <= 2.1 * moved[60]
+
+
 def test_groups_of_chains_and_stars(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(rng.randint(200, 300), rng.randint(200, 300)) for _ in range(60)]
